@@ -18,7 +18,7 @@ RUPEE = "₹"
 
 def to_money(amount: Column) -> Column:
     """Round half up to two decimals; null when null or it does not fit decimal(10,2)."""
-    return F.try_cast(amount, MONEY.simpleString())
+    return amount.try_cast(MONEY)
 
 
 def zero_sum() -> Column:
