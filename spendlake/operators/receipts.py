@@ -11,6 +11,8 @@ as built-in column expressions.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,6 +24,7 @@ from spendlake.functions.documents import strict_object, trim_ws, unfence, varia
 from spendlake.functions.documents import is_number
 from spendlake.functions.vocabulary import Vocabulary
 from spendlake.operators.ledger import VENDOR_MAX, first_failure, positive, vendor_present
+from spendlake.session import ship_with_tasks
 from spendlake.schemas import MONEY
 from spendlake.sources.files import image_files
 
@@ -218,6 +221,7 @@ def receipt_extract(images: DataFrame, extractor: Extractor, categories: list[st
     failure is kept as ``error`` and does not stop the job. Write the result
     out once and reread it: every action on this DataFrame calls again.
     """
+    ship_with_tasks(sys.modules["spendlake"])
     files = image_files(images).select("receipt_id", "user_id", "path", "content")
     return files.mapInPandas(_call_each(extractor, categories), EXTRACT_SCHEMA)
 

@@ -11,6 +11,8 @@ unchanged into the exported return.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -21,6 +23,7 @@ from pyspark.sql import types as T
 from spendlake.functions.documents import (is_json_object, number_or_zero, strict_object,
                                            trim_ws, unfence, variant_text)
 from spendlake.functions.money import exact_sum
+from spendlake.session import ship_with_tasks
 from spendlake.schemas import MONEY_SUM
 
 SUM_TYPE = MONEY_SUM.simpleString()
@@ -263,6 +266,7 @@ def tax_model_map(templates: DataFrame, tx: DataFrame, mapper: Mapper) -> DataFr
     Users with ledger rows and a template are sent once per run; failures are
     kept as ``error``. Write the result out once and reread it.
     """
+    ship_with_tasks(sys.modules["spendlake"])
     inputs = templates.select("user_id", "template").join(spending_summaries(tx), "user_id")
     return inputs.mapInPandas(_map_each(mapper), MODEL_SCHEMA)
 

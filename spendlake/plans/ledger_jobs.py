@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendlake import schemas
 from spendlake.functions.vocabulary import load_vocabulary
@@ -86,7 +87,7 @@ def ledger_export_by_month(spark: SparkSession, tables_dir: str,
     staged = (tx.withColumn("month", ledger.month_of(F.col("transaction_date")))
               .repartitionByRange("month", "id"))
     staged.write.partitionBy("month").parquet(path)
-    back_schema = schemas.EXPENSES.add("month", "date")
+    back_schema = T.StructType(list(schemas.EXPENSES.fields) + [T.StructField("month", T.DateType())])
     written = spark.read.schema(back_schema).parquet(path)
     return ledger.month_folder_summary(written)
 

@@ -41,3 +41,17 @@ def load_time() -> _dt.datetime:
     guarantee for a recomputed partition.
     """
     return _dt.datetime.now().replace(microsecond=0)
+
+
+def ship_with_tasks(module) -> None:
+    """Send ``module``'s functions to executors by value with each Python task.
+
+    Python code that runs on executors (pandas functions, state handlers,
+    user callables) is normally pickled by reference and must be importable
+    there. Registering the package for by-value pickling lets jobs run on a
+    cluster whose executors do not have it installed; where they do, this
+    only makes each task's closure a little larger.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
