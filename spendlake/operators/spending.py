@@ -138,7 +138,9 @@ def dashboard_kpis_approx(tx: DataFrame, by: list[str] | None = None) -> DataFra
     by = by if by is not None else ["user_id"]
 
     def estimate(col: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)).cast("double")
+        # Sketches skip empty strings; a fixed prefix keeps '' countable and values distinct.
+        value = F.concat(F.lit("#"), F.col(col))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K)).cast("double")
 
     return tx.groupBy(*by).agg(exact_sum(F.col("amount")).alias("total_spent"),
                                F.count(F.lit(1)).alias("n_transactions"),
