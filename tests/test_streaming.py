@@ -76,7 +76,9 @@ def test_budget_stream_ignores_older_late_changes(spark, tmp_path):
     final = budgets_stream.budget_upsert_stream(spark, tables, work, src, 1)
     changes = spark.createDataFrame(parts[0] + parts[1], schemas.BUDGET_CHANGES)
     expected = budgets.budget_upsert(fx.budgets(spark), changes)
-    key = lambda r: (r.user_id, r.category, r.monthly_limit, r.created_at, r.is_new)
+    def key(r):
+        return (r.user_id, r.category, r.monthly_limit, r.created_at, r.is_new)
+
     assert sorted(map(key, final.collect())) == sorted(map(key, expected.collect()))
     again = budgets_stream.budget_upsert_stream(spark, tables, work, src, 1)
     assert sorted(again.collect()) == sorted(final.collect())
@@ -128,7 +130,9 @@ def test_extract_stream_sends_each_file_once(spark, tmp_path):
     # Made-up image bytes.
     images = [(i, 1, f"u1/r{i}.jpg", AT, 3, b"img") for i in range(1, 5)]
     write_part(src, "p0", schemas.RECEIPT_IMAGES, images[:2], 0)
-    extract = lambda content, categories: f"{len(content)} {categories[6]}"
+    def extract(content, categories):
+        return f"{len(content)} {categories[6]}"
+
     receipts_stream.receipt_extract_stream(spark, tables, extract, work_dir=work, source=src,
                                            max_files_per_trigger=1)
     write_part(src, "p1", schemas.RECEIPT_IMAGES, images[1:], 1)
