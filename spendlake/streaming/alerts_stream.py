@@ -1,7 +1,8 @@
 """Budget alerts emitted as ledger rows arrive.
 
-Month-to-date spending per ``(user_id, category, month)`` is kept in Spark's
-state store as a whole number of paise. Rows are processed in id order within
+Month-to-date spending is kept in Spark's state store per ``(user_id,
+category)``, one whole-paise total per calendar month, so a micro-batch makes
+one Python call per budgeted key it touches. Rows are processed in id order within
 each group and micro-batch, every source adds to the spending, and only
 manual entries raise alerts. No watermark is used: back-dated rows count in
 their own month however late they arrive.
@@ -11,17 +12,18 @@ from __future__ import annotations
 
 import sys
 
-import decimal
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spendlake import schemas
-from spendlake.operators.alerts import EXCEEDED, KEYS, NEAR, budgeted_keys, is_manual_entry
+from spendlake.operators.alerts import (EXCEEDED, KEYS, NEAR, alert_percentage, budgeted_keys,
+                                        is_manual_entry)
 from spendlake.session import ship_with_tasks
 from spendlake.plans.common import out_dir, tables
 from spendlake.streaming.common import read_stream, run_available
@@ -32,37 +34,48 @@ ALERTS = T.StructType([
     T.StructField("spent", schemas.MONEY_SUM), T.StructField("monthly_limit", schemas.MONEY),
     T.StructField("level", T.StringType()), T.StructField("percentage", T.DoubleType()),
 ])
-STATE = "spent_paise long"
-_CENT = decimal.Decimal(100)
-_TENTH = decimal.Decimal("0.1")
-
-
-def _paise(value) -> int:
-    return 0 if value is None or pd.isna(value) else int(decimal.Decimal(value) * _CENT)
+# What the state function emits: money as whole paise, converted back to decimals in Spark.
+EMITTED = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("user_id", T.LongType()),
+    T.StructField("category", T.StringType()), T.StructField("month", T.DateType()),
+    T.StructField("spent_paise", T.LongType()), T.StructField("limit_paise", T.LongType()),
+    T.StructField("level", T.StringType()),
+])
+STATE = "months array<int>, spent array<long>"
 
 
 def month_to_date(key: tuple, chunks: Iterator[pd.DataFrame],
                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one group's spending through its rows in id order and emit alerts."""
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("id", kind="stable")
-    spent = state.get[0] if state.exists else 0
-    out = []
-    for row in rows.itertuples(index=False):
-        spent += _paise(row.amount)
-        if not row.entry:
-            continue
-        limit = _paise(row.monthly_limit)
-        level = EXCEEDED if spent > limit else NEAR if spent * 5 > limit * 4 else None
-        if level is None:
-            continue
-        pct = None
-        if limit != 0:
-            pct = float((decimal.Decimal(spent) * 100 / decimal.Decimal(limit))
-                        .quantize(_TENTH, rounding=decimal.ROUND_HALF_UP))
-        out.append((row.id, row.user_id, row.category, row.month,
-                    decimal.Decimal(spent) / _CENT, row.monthly_limit, level, pct))
-    state.update((spent,))
-    yield pd.DataFrame(out, columns=ALERTS.fieldNames())
+    """Advance one ``(user, category)``'s month-to-date spending in id order and emit alerts.
+
+    The state holds the running total of every month seen so far (months as
+    ``year * 12 + month``, totals as whole paise). Amounts arrive as whole
+    paise, so every running total is exact integer arithmetic.
+    """
+    parts = list(chunks)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    rows = rows.sort_values("id", kind="stable").reset_index(drop=True)
+    totals = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+    base = rows["month_key"].map(lambda m: totals.get(m, 0)).astype("int64")
+    running = rows["amount_paise"].fillna(0).astype("int64").groupby(rows["month_key"]).cumsum()
+    spent = base + running
+    last = spent.groupby(rows["month_key"]).last()
+    totals.update({int(m): int(v) for m, v in last.items()})
+    state.update((list(totals), list(totals.values())))
+    limit = rows["limit_paise"].astype("int64")
+    exceeded = (spent > limit).to_numpy()
+    near = (spent * 5 > limit * 4).to_numpy()
+    alert = rows["entry"].to_numpy(dtype=bool) & (exceeded | near)
+    if alert.any():
+        yield pd.DataFrame({
+            "id": rows["id"][alert], "user_id": rows["user_id"][alert],
+            "category": rows["category"][alert], "month": rows["month"][alert],
+            "spent_paise": spent[alert], "limit_paise": limit[alert],
+            "level": np.where(exceeded, EXCEEDED, NEAR)[alert]})
+
+
+def _from_paise(col: str, dtype) -> Column:
+    return (F.col(col).cast("decimal(38,0)") / 100).cast(dtype)
 
 
 def budget_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -82,10 +95,19 @@ def budget_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     rows = (ledger.filter(F.col("user_id").isNotNull() & F.col("category").isNotNull()
                           & F.col("transaction_date").isNotNull())
             .join(budgeted_keys(t.budgets), KEYS)
-            .select("id", *KEYS, F.trunc("transaction_date", "month").alias("month"), "amount",
-                    "monthly_limit", is_manual_entry().alias("entry")))
-    alerts = rows.groupBy(*KEYS, "month").applyInPandasWithState(
-        month_to_date, ALERTS, STATE, "append", GroupStateTimeout.NoTimeout)
+            .select("id", *KEYS, F.trunc("transaction_date", "month").alias("month"),
+                    (F.year("transaction_date") * 12 + F.month("transaction_date"))
+                    .alias("month_key"),
+                    (F.col("amount") * 100).cast("long").alias("amount_paise"),
+                    (F.col("monthly_limit") * 100).cast("long").alias("limit_paise"),
+                    is_manual_entry().alias("entry")))
+    emitted = rows.groupBy(*KEYS).applyInPandasWithState(
+        month_to_date, EMITTED, STATE, "append", GroupStateTimeout.NoTimeout)
+    spent, limit = _from_paise("spent_paise", schemas.MONEY_SUM), _from_paise(
+        "limit_paise", schemas.MONEY)
+    alerts = emitted.select("id", *KEYS, "month", spent.alias("spent"),
+                            limit.alias("monthly_limit"), "level",
+                            alert_percentage(spent, limit).alias("percentage"))
     query = (alerts.writeStream.format("parquet").outputMode("append")
              .option("path", f"{root}/alerts")
              .option("checkpointLocation", f"{root}/checkpoint")
