@@ -4,8 +4,9 @@ A multinomial naive Bayes model over the words of ``vendor`` and
 ``description`` is fitted with plain aggregations: word counts per
 ``(word, category)`` and per category. Scoring joins each row's words to the
 word counts and sums log-probabilities per row with one aggregation whose
-per-category columns are bounded by the vocabulary's size. Nothing is
-collected but the per-category totals (one number per category).
+per-category columns are bounded by the vocabulary's size. The word counts
+are checkpointed once and reused; nothing is collected but one number per
+category and the number of distinct words.
 """
 
 from __future__ import annotations
@@ -43,17 +44,20 @@ def category_suggest(tx: DataFrame, vocabulary: Vocabulary,
     targets = rows.filter(~F.col("_labelled") | F.col("held_out")).select("id", "held_out", "_words")
 
     word_counts = (train.select("category", F.explode("_words").alias("word"))
-                   .groupBy("word", "category").agg(F.count(F.lit(1)).alias("n")))
-    per_class = {r.category: (r.docs, r.words or 0) for r in
-                 train.groupBy("category")
-                 .agg(F.count(F.lit(1)).alias("docs"), F.sum(F.size("_words")).alias("words"))
-                 .collect()}
+                   .groupBy("word", "category").agg(F.count(F.lit(1)).alias("n"))
+                   .checkpoint(eager=True))
+    per_class_words = {r.category: r.words for r in
+                       word_counts.groupBy("category").agg(F.sum("n").alias("words")).collect()}
+    per_class_docs = {r.category: r.docs for r in
+                      tx.filter(vocabulary.contains(F.col("category"))
+                                & (F.col("id") % hold_out_every != 0))
+                      .groupBy("category").agg(F.count(F.lit(1)).alias("docs")).collect()}
     n_words = word_counts.select("word").distinct().count()
-    n_docs = sum(d for d, _ in per_class.values())
+    n_docs = sum(per_class_docs.values())
     classes = list(vocabulary.categories)
-    prior = {c: math.log((per_class.get(c, (0, 0))[0] + 1) / (n_docs + len(classes)))
+    prior = {c: math.log((per_class_docs.get(c, 0) + 1) / (n_docs + len(classes)))
              for c in classes}
-    denom = {c: math.log(per_class.get(c, (0, 0))[1] + n_words + 1) for c in classes}
+    denom = {c: math.log(per_class_words.get(c, 0) + n_words + 1) for c in classes}
 
     weights = word_counts.select("word", "category", F.log1p(F.col("n")).alias("w"))
     matched = (targets.select("id", F.explode("_words").alias("word"))
