@@ -24,7 +24,7 @@ def running_sum(rows: DataFrame, keys: list[str], order_col: str, value_col: str
                 chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over rows of the same ``keys``
     whose ``(order_col, tie_col)`` is not after the row's own."""
-    chunked = rows.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk_size)))
+    chunked = rows.withColumn("_chunk", F.expr(f"`{order_col}` div {int(chunk_size)}"))
     totals = chunked.groupBy(*keys, "_chunk").agg(F.sum(value_col).alias("_ct"))
     before = (Window.partitionBy(*keys).orderBy("_chunk")
               .rowsBetween(Window.unboundedPreceding, -1))

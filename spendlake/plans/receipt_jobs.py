@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendlake.functions.vocabulary import load_vocabulary
 from spendlake.operators import receipts
 from spendlake.plans.common import DEFAULT_VOCABULARY, out_dir, tables, write_and_read
 from spendlake.session import load_time
 from spendlake.sources.files import image_files
-from spendlake.sources.ledger_store import LedgerStore
+from spendlake.sources.ledger_store import LedgerStore, read_or_empty
 
 INGEST_COLUMNS = ["receipt_id", "id", "user_id", "vendor", "amount", "category",
                   "transaction_date", "description", "is_recurring", "source_type", "raw_data",
                   "created_at"]
+FAILED_RECEIPTS = T.StructType([T.StructField("receipt_id", T.LongType()),
+                               T.StructField("user_id", T.LongType()),
+                               T.StructField("reject_reason", T.StringType())])
 LEDGER_FIELDS = ["receipt_id", "user_id", "vendor", "amount", "category", "transaction_date",
                  "description", "is_recurring", "source_type", "raw_data"]
 
@@ -121,14 +125,11 @@ def receipt_scan_to_ledger(spark: SparkSession, tables_dir: str,
     ingest_answers(store, answers, t.receipt_corrections, vocab,
                    failed_path=f"{root}/ledger/failed_receipts")
     appended = store.appended().select("receipt_id", F.col("id").alias("ledger_id"))
+    failed = read_or_empty(spark, f"{root}/ledger/failed_receipts", FAILED_RECEIPTS)
     outcomes = (store.quarantined().select("receipt_id", F.col("stage").alias("status"),
                                            "reject_reason")
-                .unionByName(spark.read.parquet(f"{root}/ledger/failed_receipts")
-                             .select("receipt_id", F.lit(receipts.FAILED).alias("status"),
-                                     "reject_reason")
-                             if _exists(spark, f"{root}/ledger/failed_receipts")
-                             else spark.createDataFrame([], "receipt_id bigint, status string, "
-                                                            "reject_reason string")))
+                .unionByName(failed.select("receipt_id", F.lit(receipts.FAILED).alias("status"),
+                                           "reject_reason")))
     return (extracted.select("receipt_id", "user_id", "path")
             .join(appended, "receipt_id", "left")
             .join(outcomes, "receipt_id", "left")
@@ -136,10 +137,3 @@ def receipt_scan_to_ledger(spark: SparkSession, tables_dir: str,
                     F.coalesce("status", F.when(F.col("ledger_id").isNotNull(),
                                                 F.lit(receipts.ACCEPTED))).alias("status"),
                     "reject_reason", "ledger_id"))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from spendlake.sources.ledger_store import read_or_empty
-    from pyspark.sql import types as T
-    probe = read_or_empty(spark, path, T.StructType([T.StructField("receipt_id", T.LongType())]))
-    return bool(probe.inputFiles())

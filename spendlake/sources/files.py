@@ -39,3 +39,20 @@ def receipt_files(spark: SparkSession, folder: str) -> DataFrame:
         "length",
         "content",
     ))
+
+
+def template_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax return templates stored as ``<user_id>.json`` files below ``folder``.
+
+    Columns follow the templates table: ``user_id``, ``template`` (the file's
+    UTF-8 text) and ``updated_at``. A missing folder raises Spark's
+    path-not-found error rather than yielding no templates.
+    """
+    raw = (spark.read.format("binaryFile")
+           .option("recursiveFileLookup", "true")
+           .option("pathGlobFilter", "*.json")
+           .load(folder))
+    return raw.select(
+        F.regexp_extract("path", r"([0-9]+)\.json$", 1).cast("bigint").alias("user_id"),
+        F.decode("content", "UTF-8").alias("template"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("updated_at"))

@@ -102,3 +102,27 @@ def test_resolve_takes_whole_documents(spark):
     assert got[1].total_deductions == D("10.00") and got[1].taxable_income == D("990.00")
     assert all(got[u].source == "rules" for u in (2, 3, 4, 5))
     assert got[2].total_income == D("625.00")
+
+
+def test_template_files_reader(spark, tmp_path):
+    from spendlake.sources.files import template_files
+    folder = tmp_path / "templates"
+    folder.mkdir()
+    (folder / "7.json").write_text(json.dumps(FULL), encoding="utf-8")
+    (folder / "notes.txt").write_text("not a template", encoding="utf-8")
+    rows = template_files(spark, str(folder)).collect()
+    assert [(r.user_id, json.loads(r.template)) for r in rows] == [(7, FULL)]
+    scan = tax.tax_template_scan(template_files(spark, str(folder))).collect()
+    assert scan[0].valid and scan[0].name == "Test Filer"
+
+
+def test_receipt_files_reader(spark, tmp_path):
+    from spendlake.sources.files import receipt_files
+    folder = tmp_path / "uploads" / "u1"
+    folder.mkdir(parents=True)
+    # Made-up bytes behind image signatures.
+    (folder / "a.JPG").write_bytes(b"\xff\xd8\xff" + b"0" * 10)
+    (folder / "b.png").write_bytes(b"\x89PNG" + b"0" * 10)
+    (folder / "c.pdf").write_bytes(b"%PDF")
+    names = sorted(r.path.rsplit("/", 1)[-1] for r in receipt_files(spark, str(tmp_path / "uploads")).collect())
+    assert names == ["a.JPG", "b.png"]
