@@ -214,15 +214,20 @@ def _call_each(extractor: Extractor, categories: list[str]):
     return run
 
 
-def receipt_extract(images: DataFrame, extractor: Extractor, categories: list[str]) -> DataFrame:
+def receipt_extract(images: DataFrame, extractor: Extractor, categories: list[str],
+                    partitions: int | None = None) -> DataFrame:
     """One answer or error per receipt image from the caller's extractor.
 
     Calls run on the executors in Arrow batches through ``mapInPandas``; a
-    failure is kept as ``error`` and does not stop the job. Write the result
-    out once and reread it: every action on this DataFrame calls again.
+    failure is kept as ``error`` and does not stop the job. ``partitions``
+    spreads the calls over that many tasks (calls usually wait on a remote
+    service, so more tasks than cores can pay off). Write the result out once
+    and reread it: every action on this DataFrame calls again.
     """
     ship_with_tasks(sys.modules["spendlake"])
     files = image_files(images).select("receipt_id", "user_id", "path", "content")
+    if partitions:
+        files = files.repartition(partitions, "receipt_id")
     return files.mapInPandas(_call_each(extractor, categories), EXTRACT_SCHEMA)
 
 

@@ -21,6 +21,7 @@ LIST_COLUMNS = ["id", "user_id", "vendor", "amount", "category", "transaction_da
                 "description", "source_type"]
 HLL_LG_K = 14  # 2^14 registers: about 0.8% relative standard error
 PERCENTILE_ACCURACY = 10_000
+TOP_K_MAX = 100_000  # larger lists are numbered by partition offsets, not one task
 
 
 def newest_first() -> list[Column]:
@@ -97,16 +98,19 @@ def latest_n_spend_by_category(tx: DataFrame, n: int = 50,
 def list_transactions(tx: DataFrame, n: int | None = 100) -> DataFrame:
     """The ``n`` newest rows of the whole ledger with ``position``; 0 or None means all.
 
-    With a limit Spark runs a top-k (``TakeOrderedAndProject``). Without one,
-    rows are range-partitioned on the sort order and numbered by per-partition
-    offsets, never through a single task.
+    With a limit up to ``TOP_K_MAX`` Spark runs a top-k
+    (``TakeOrderedAndProject``) and numbers the few rows it keeps. Without a
+    limit, or with a larger one, rows are range-partitioned on the sort order
+    and numbered by per-partition offsets, never through a single task.
     """
-    if n:
+    if n and n <= TOP_K_MAX:
         top = tx.orderBy(*newest_first()).limit(n)
         w = Window.orderBy(*newest_first())
         numbered = top.withColumn("position", F.row_number().over(w))
     else:
         numbered = dense_ids(tx.select(*LIST_COLUMNS), 0, "position", order_by=newest_first())
+        if n:
+            numbered = numbered.filter(F.col("position") <= n)
     return numbered.select(F.col("position").cast("int").alias("position"), *LIST_COLUMNS)
 
 
