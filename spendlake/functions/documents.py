@@ -13,7 +13,7 @@ accepted only when it is one JSON value with nothing else but white space.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FENCE = "```"
@@ -53,8 +53,31 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(wrapped.isNotNull() & one & first.isNotNull(), F.lit(False))
 
 
-def variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def with_document(df: DataFrame, text: Column, name: str, min_keys: int) -> DataFrame:
+    """Parse ``text`` once and add ``<name>_ok`` and ``<name>_doc`` columns.
+
+    ``<name>_ok`` is true when the text is exactly one strict JSON object with
+    at least ``min_keys`` keys; ``<name>_doc`` is that object as a variant (null
+    otherwise). Each step is its own projection, so Catalyst keeps the parsed
+    value in a column instead of re-parsing it for every field read later.
+    """
+    wrapped, keys = f"_{name}_wrapped", f"_{name}_keys"
+    df = df.withColumn(wrapped, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    df = df.withColumn(keys, F.size(F.try_variant_get(F.col(wrapped), "$[0]",
+                                                      "map<string,variant>")))
+    ok = (text.isNotNull() & F.col(wrapped).isNotNull()
+          & F.try_variant_get(F.col(wrapped), "$[1]", "variant").isNull()
+          & (F.col(keys) >= min_keys))
+    df = df.withColumn(f"{name}_ok", F.coalesce(ok, F.lit(False)))
+    return (df.withColumn(f"{name}_doc", F.when(F.col(f"{name}_ok"),
+                                                F.try_variant_get(F.col(wrapped), "$[0]",
+                                                                  "variant")))
+            .drop(wrapped, keys))
+
+
+def field(doc: Column, path: str) -> Column:
+    """A value inside a document as a variant (null when absent)."""
+    return F.try_variant_get(doc, path, "variant")
 
 
 def is_number(v: Column) -> Column:

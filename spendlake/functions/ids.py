@@ -1,7 +1,8 @@
 """Dense new ids for appended rows, assigned without a single-task window.
 
-A sequence has no Parquet equivalent. Rows to append are first checkpointed
-into the shared folder, which fixes their partitioning and order; each
+A sequence has no Parquet equivalent. Rows to append are first written as a
+table in the shared folder and read back, which fixes their partitioning and
+order; each
 partition then counts its rows, the per-partition counts (one row per
 partition, so bounded by the partition count) become running offsets, and
 every row gets ``base + offset + position in its partition``. The result is
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlake.session import stage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low bits
 
 
@@ -26,7 +29,7 @@ def dense_ids(df: DataFrame, base: int, id_col: str = "id",
     """
     staged = (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
               if order_by else df)
-    stable = staged.checkpoint(eager=True)
+    stable = stage(staged)
     positioned = (stable
                   .withColumn("_pid", F.spark_partition_id())
                   .withColumn("_pos", F.monotonically_increasing_id()

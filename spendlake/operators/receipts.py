@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlake.functions.documents import strict_object, trim_ws, unfence, variant_text
-from spendlake.functions.documents import is_number
+from spendlake.functions.documents import (field, is_number, trim_ws, unfence, variant_text,
+                                           with_document)
 from spendlake.functions.vocabulary import Vocabulary
 from spendlake.operators.ledger import VENDOR_MAX, first_failure, positive, vendor_present
 from spendlake.session import ship_with_tasks
@@ -38,27 +38,32 @@ _YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 # Parsing and coercion ---------------------------------------------------
 
-def parse_response(response: Column) -> tuple[Column, Column]:
-    """``(parsed, json_text)`` for one extractor answer."""
-    body = unfence(response)
-    ok = response.isNotNull() & strict_object(body)
-    return F.coalesce(ok, F.lit(False)), F.when(ok, trim_ws(body))
+def parse_answers(answers: DataFrame) -> DataFrame:
+    """Add ``parsed``, ``json_text`` and the parsed document ``_doc`` to extractor answers.
+
+    The fence is removed and the text parsed once per answer; later field
+    reads use the ``_doc`` variant column.
+    """
+    body = answers.withColumn("_body", unfence(F.col("response")))
+    parsed = with_document(body, F.col("_body"), "answer", min_keys=1)
+    return (parsed.withColumnRenamed("answer_ok", "parsed")
+            .withColumn("json_text", F.when(F.col("parsed"), trim_ws(F.col("_body"))))
+            .withColumnRenamed("answer_doc", "_doc")
+            .drop("_body"))
 
 
 def responses_parse(responses: DataFrame) -> DataFrame:
     """Split answers into parsed documents (``json_text``) and rejects."""
-    parsed, text = parse_response(F.col("response"))
-    return responses.select("receipt_id", "attempt", "user_id", parsed.alias("parsed"),
-                            text.alias("json_text"))
+    return parse_answers(responses).select("receipt_id", "attempt", "user_id", "parsed",
+                                           "json_text")
 
 
-def document_amount(v: Column) -> Column:
+def document_amount(raw: Column) -> Column:
     """total_amount as money: a JSON number, or a string holding a plain decimal, else 0.
 
     Rounding is half up to two decimals; a value that does not fit
     decimal(10,2) is null.
     """
-    raw = F.try_variant_get(v, "$.total_amount", "variant")
     text = trim_ws(F.try_variant_get(raw, "$", "string"))
     plain_text = (F.schema_of_variant(raw) == "STRING") & text.rlike(_PLAIN_DECIMAL)
     return (F.when(is_number(raw), F.try_variant_get(raw, "$", MONEY.simpleString()))
@@ -66,30 +71,39 @@ def document_amount(v: Column) -> Column:
             .otherwise(F.lit(0).cast(MONEY)))
 
 
-def document_date(v: Column, fallback: Column) -> Column:
+def document_date(raw: Column, fallback: Column) -> Column:
     """The document's date when it is a real year-month-day date, else ``fallback``."""
-    text = variant_text(F.try_variant_get(v, "$.date", "variant"))
+    text = variant_text(raw)
     parsed = F.when(text.rlike(_YMD), F.try_to_date(text, "yyyy-M-d"))
     return F.coalesce(parsed, fallback)
 
 
-def normalized_fields(json_text: Column, responded_at: Column) -> list[Column]:
-    v = F.try_parse_json(json_text)
-    vendor = F.coalesce(variant_text(F.try_variant_get(v, "$.vendor", "variant")), F.lit(""))
-    return [vendor.alias("vendor"),
-            document_amount(v).alias("amount"),
-            document_date(v, F.to_date(responded_at)).alias("transaction_date"),
-            variant_text(F.try_variant_get(v, "$.category", "variant")).alias("category"),
-            F.concat(F.lit(DESCRIPTION_PREFIX), vendor).alias("description")]
+def document_fields(docs: DataFrame, prefix: str = "") -> DataFrame:
+    """Add the ledger fields of each parsed ``_doc`` with the app's defaults.
+
+    Missing vendor is '', an unreadable amount 0, a date that is not a real
+    year-month-day date the day of ``responded_at``; the description is
+    'Receipt from ' and the vendor.
+    """
+    raw = {k: f"_raw_{k}" for k in ("vendor", "total_amount", "date", "category")}
+    for key, col in raw.items():
+        docs = docs.withColumn(col, field(F.col("_doc"), f"$.{key}"))
+    vendor = F.coalesce(variant_text(F.col(raw["vendor"])), F.lit(""))
+    docs = (docs.withColumn(prefix + "vendor", vendor)
+            .withColumn(prefix + "amount", document_amount(F.col(raw["total_amount"])))
+            .withColumn(prefix + "transaction_date",
+                        document_date(F.col(raw["date"]), F.to_date("responded_at")))
+            .withColumn(prefix + "category", variant_text(F.col(raw["category"])))
+            .withColumn(prefix + "description",
+                        F.concat(F.lit(DESCRIPTION_PREFIX), F.col(prefix + "vendor"))))
+    return docs.drop(*raw.values())
 
 
 def receipts_normalize(responses: DataFrame) -> DataFrame:
     """Ledger fields of every answer that parses, with the app's defaults."""
-    parsed, text = parse_response(F.col("response"))
-    docs = responses.select("receipt_id", "attempt", "user_id", "responded_at",
-                            parsed.alias("parsed"), text.alias("json_text")).filter("parsed")
-    return docs.select("receipt_id", "attempt", "user_id",
-                       *normalized_fields(F.col("json_text"), F.col("responded_at")))
+    docs = parse_answers(responses).filter("parsed")
+    return document_fields(docs).select("receipt_id", "attempt", "user_id", "vendor", "amount",
+                                        "transaction_date", "category", "description")
 
 
 def category_resolve(tx: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -133,14 +147,9 @@ def first_answers(responses: DataFrame) -> DataFrame:
 def classify_receipts(responses: DataFrame, corrections: DataFrame,
                       vocabulary: Vocabulary) -> DataFrame:
     """Every receipt with its final ledger fields, ``status`` and ``reject_reason``."""
-    answers = first_answers(responses)
-    parsed, text = parse_response(F.col("response"))
-    docs = answers.select("receipt_id", "user_id", "attempt", "responded_at",
-                          F.col("response").isNotNull().alias("answered"),
-                          parsed.alias("parsed"), text.alias("json_text"))
-    fields = docs.select("*", *[c.alias("x_" + n) for c, n in zip(
-        normalized_fields(F.col("json_text"), F.col("responded_at")),
-        ["vendor", "amount", "transaction_date", "category", "description"])])
+    answers = (first_answers(responses)
+               .withColumn("answered", F.col("response").isNotNull()))
+    fields = document_fields(parse_answers(answers), prefix="x_")
     fixes = receipt_corrections_latest(corrections).select(
         "receipt_id", *[F.col(f).alias("c_" + f) for f in CORRECTED_FIELDS])
     merged = fields.join(fixes, "receipt_id", "left")

@@ -5,7 +5,7 @@ A multinomial naive Bayes model over the words of ``vendor`` and
 ``(word, category)`` and per category. Scoring joins each row's words to the
 word counts and sums log-probabilities per row with one aggregation whose
 per-category columns are bounded by the vocabulary's size. The word counts
-are checkpointed once and reused; nothing is collected but one number per
+are staged once in the shared folder and reused; nothing is collected but one number per
 category and the number of distinct words.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.vocabulary import Vocabulary
+from spendlake.session import stage
 
 HOLD_OUT_EVERY = 10
 _WORD_SPLIT = r"[^\p{L}\p{N}]+"
@@ -43,18 +44,20 @@ def category_suggest(tx: DataFrame, vocabulary: Vocabulary,
     train = rows.filter(F.col("_labelled") & ~F.col("held_out"))
     targets = rows.filter(~F.col("_labelled") | F.col("held_out")).select("id", "held_out", "_words")
 
-    word_counts = (train.select("category", F.explode("_words").alias("word"))
-                   .groupBy("word", "category").agg(F.count(F.lit(1)).alias("n"))
-                   .checkpoint(eager=True))
-    per_class_words = {r.category: r.words for r in
-                       word_counts.groupBy("category").agg(F.sum("n").alias("words")).collect()}
+    word_counts = stage(train.select("category", F.explode("_words").alias("word"))
+                        .groupBy("word", "category").agg(F.count(F.lit(1)).alias("n")))
+    classes = list(vocabulary.categories)
+    stats = word_counts.agg(
+        F.count_distinct("word").alias("n_words"),
+        *[F.sum(F.when(F.col("category") == c, F.col("n"))).alias(f"w{i}")
+          for i, c in enumerate(classes)]).first()
+    per_class_words = {c: stats[f"w{i}"] or 0 for i, c in enumerate(classes)}
     per_class_docs = {r.category: r.docs for r in
                       tx.filter(vocabulary.contains(F.col("category"))
                                 & (F.col("id") % hold_out_every != 0))
                       .groupBy("category").agg(F.count(F.lit(1)).alias("docs")).collect()}
-    n_words = word_counts.select("word").distinct().count()
+    n_words = stats["n_words"]
     n_docs = sum(per_class_docs.values())
-    classes = list(vocabulary.categories)
     prior = {c: math.log((per_class_docs.get(c, 0) + 1) / (n_docs + len(classes)))
              for c in classes}
     denom = {c: math.log(per_class_words.get(c, 0) + n_words + 1) for c in classes}

@@ -10,7 +10,7 @@ from spendlake import schemas
 from spendlake.functions.vocabulary import load_vocabulary
 from spendlake.operators import ledger
 from spendlake.plans.common import DEFAULT_VOCABULARY, out_dir, tables, write_and_read
-from spendlake.session import load_time
+from spendlake.session import load_time, stage
 from spendlake.sources.ledger_store import LedgerStore
 
 INGEST_COLUMNS = ["entry_id", "id", "user_id", "vendor", "amount", "category",
@@ -44,7 +44,7 @@ def ingest_entries(store: LedgerStore, entries: DataFrame, vocab, load_id: str |
     Returns ``(appended, quarantined)`` for this load.
     """
     at = load_time()
-    rows = ledger.manual_entries(entries, vocab).checkpoint(eager=True)
+    rows = stage(ledger.manual_entries(entries, vocab))
     accepted = rows.filter("accepted").drop("accepted", "reject_reason", "submitted_at")
     rejected = rows.filter(~F.col("accepted")).drop("accepted")
     appended = store.append(accepted, "entry_id", at, load_id)

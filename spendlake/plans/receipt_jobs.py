@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from spendlake.functions.vocabulary import load_vocabulary
 from spendlake.operators import receipts
 from spendlake.plans.common import DEFAULT_VOCABULARY, out_dir, tables, write_and_read
-from spendlake.session import load_time
+from spendlake.session import load_time, stage
 from spendlake.sources.files import image_files
 from spendlake.sources.ledger_store import LedgerStore, read_or_empty
 
@@ -78,14 +78,13 @@ def ingest_answers(store: LedgerStore, answers: DataFrame, corrections: DataFram
     load are skipped. Returns this load's appended rows.
     """
     at = load_time()
-    classified = (receipts.classify_receipts(answers, corrections, vocab)
-                  .join(store.decided_keys("receipt_id"), "receipt_id", "left_anti")
-                  .checkpoint(eager=True))
+    classified = stage(receipts.classify_receipts(answers, corrections, vocab)
+                       .join(store.decided_keys("receipt_id"), "receipt_id", "left_anti"))
     accepted = classified.filter(F.col("status") == receipts.ACCEPTED).select(*LEDGER_FIELDS)
     appended = store.append(accepted, "receipt_id", at, load_id)
-    for stage in (receipts.PARSE_REJECT, receipts.VALIDATION_REJECT):
-        rejected = classified.filter(F.col("status") == stage).drop("status")
-        store.quarantine(rejected, "receipt_id", stage, at, load_id)
+    rejected = classified.filter(F.col("status").isin(receipts.PARSE_REJECT,
+                                                       receipts.VALIDATION_REJECT))
+    store.quarantine(rejected, "receipt_id", F.col("status"), at, load_id)
     if failed_path:
         (classified.filter(F.col("status") == receipts.FAILED)
          .select("receipt_id", "user_id", "reject_reason")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlake.operators import tax
 from spendlake.plans.common import out_dir, tables, write_and_read
+from spendlake.session import stage
 
 
 def tax_template_scan(spark: SparkSession, tables_dir: str,
@@ -42,7 +43,7 @@ def tax_return_export(spark: SparkSession, tables_dir: str,
                       output: str | None = None) -> DataFrame:
     """Write one JSON return per line (text files) and return ``(user_id, return_json)``."""
     t = tables(spark, tables_dir)
-    returns = tax.tax_return_export(t.tax_templates, t.expenses).checkpoint(eager=True)
+    returns = stage(tax.tax_return_export(t.tax_templates, t.expenses))
     path = out_dir(spark, "tax_return_export", output)
     returns.select("return_json").write.text(f"{path}/returns")
     returns.write.parquet(f"{path}/index")
@@ -55,7 +56,7 @@ def tax_return_generate(spark: SparkSession, tables_dir: str,
     report of users with ledger rows but no valid template."""
     t = tables(spark, tables_dir)
     path = out_dir(spark, "tax_return_generate", output)
-    returns = tax.generated_returns(t.tax_templates, t.expenses).checkpoint(eager=True)
+    returns = stage(tax.generated_returns(t.tax_templates, t.expenses))
     tax.users_without_return(t.tax_templates, t.expenses).write.parquet(f"{path}/missing")
     (returns.select(tax.return_json(F.col("template"), F.col("salary"), F.col("deduction_80d")))
      .write.text(f"{path}/returns"))

@@ -55,3 +55,16 @@ def ship_with_tasks(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+def stage(df):
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts lineage the way a reliable checkpoint does, but computes the
+    data once and stores it columnar; the table read back has a fixed
+    partitioning and row order, so positions within partitions are stable.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -118,17 +118,22 @@ class LedgerStore:
         out.select(*APPENDED.fieldNames()).write.mode("append").parquet(self.append_path)
         return self.appended().filter(F.col("load_id") == load_id)
 
-    def quarantine(self, rejected: DataFrame, key: str, stage: str, at: dt.datetime,
+    def quarantine(self, rejected: DataFrame, key: str, stage: str | Column, at: dt.datetime,
                    load_id: str | None = None) -> DataFrame:
-        """Record rejected rows (``key``, ``reject_reason`` and any payload) once per key."""
+        """Record rejected rows (``key``, ``reject_reason`` and any payload) once per key.
+
+        ``stage`` names the step that rejected them, as text or as a column.
+        """
         load_id = load_id or uuid.uuid4().hex
         fresh = rejected.join(self.decided_keys(key), key, "left_anti")
-        payload = [c for c in fresh.columns if c not in (key, "reject_reason")]
+        stage_col = F.lit(stage) if isinstance(stage, str) else stage
+        fresh = fresh.withColumn("_stage", stage_col)
+        payload = [c for c in fresh.columns if c not in (key, "reject_reason", "_stage")]
         out = fresh.select(
             F.col(key),
             (F.col("user_id") if "user_id" in fresh.columns else F.lit(None)).cast("bigint")
             .alias("user_id"),
-            F.lit(stage).alias("stage"), "reject_reason",
+            F.col("_stage").alias("stage"), "reject_reason",
             F.to_json(F.struct(*payload)).alias("record"),
             F.lit(load_id).alias("load_id"),
             F.lit(at).cast(schemas.TS).alias("quarantined_at"))
