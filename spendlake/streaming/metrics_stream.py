@@ -3,9 +3,12 @@
 Both streams keep exact running aggregates in Spark's state store, keyed
 finely enough that the published figures can be derived from them (per user
 and category for the headline metrics, per user, category and month for
-monthly spending). After each micro-batch the full aggregate is published as a
-new version; a replayed batch overwrites its own version, and the state
-checkpoint guarantees no row is counted twice.
+monthly spending). The queries run in update mode: each micro-batch writes
+only the groups it changed, with their new totals, as version ``batch_id`` of
+a change log. The current table is the latest version of every key, so a
+batch costs work in proportion to what it touched, a replayed batch
+overwrites its own version, and the state checkpoint guarantees no row is
+counted twice.
 """
 
 from __future__ import annotations
@@ -17,32 +20,32 @@ from pyspark.sql import types as T
 from spendlake import schemas
 from spendlake.functions.money import zero_sum
 from spendlake.plans.common import out_dir, tables
-from spendlake.streaming.common import latest_version, publish, read_stream, run_available
+from spendlake.sources.ledger_store import read_or_empty
+from spendlake.streaming.common import publish, read_stream, run_available
 
-KPIS = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("total_spent", schemas.MONEY_SUM),
-    T.StructField("mean_amount", schemas.MEAN), T.StructField("n_transactions", T.LongType()),
-    T.StructField("n_categories", T.LongType()),
-])
-MONTHLY = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("category", T.StringType()),
-    T.StructField("month", T.DateType()), T.StructField("spent", schemas.MONEY_SUM),
-    T.StructField("n_rows", T.LongType()),
-])
-
-
-def _run(spark: SparkSession, aggregated: DataFrame, finish, root: str, schema: T.StructType):
-    published = f"{root}/published"
+def _run(spark: SparkSession, aggregated: DataFrame, keys: list[str], root: str) -> DataFrame:
+    """Run an update-mode aggregation to the end; return the latest row of every key."""
+    changes = f"{root}/changes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish(finish(batch), published, batch_id)
+        publish(batch, changes, batch_id)
 
-    query = (aggregated.writeStream.outputMode("complete").foreachBatch(write)
+    query = (aggregated.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     run_available(query)
-    final = latest_version(spark, published, schema)
-    return final if final is not None else spark.createDataFrame([], schema)
+    return current_rows(spark, changes, aggregated.schema, keys)
+
+
+def current_rows(spark: SparkSession, changes: str, schema: T.StructType,
+                 keys: list[str]) -> DataFrame:
+    """The newest version of every key in a change log (null keys included)."""
+    logged = T.StructType(list(schema.fields) + [T.StructField("version", T.LongType())])
+    log = read_or_empty(spark, changes, logged)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("version")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def kpis_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -59,6 +62,7 @@ def kpis_from_pairs(pairs: DataFrame) -> DataFrame:
 def dashboard_kpis_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                           source: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-user headline metrics over every ledger row that has arrived."""
     t = tables(spark, tables_dir)
     root = out_dir(spark, "dashboard_kpis_stream", work_dir)
     ledger = read_stream(spark, source or t.path("expenses"), schemas.EXPENSES,
@@ -66,12 +70,13 @@ def dashboard_kpis_stream(spark: SparkSession, tables_dir: str, work_dir: str |
     pairs = ledger.groupBy("user_id", "category").agg(
         F.sum("amount").alias("total"), F.count("amount").alias("n_amounts"),
         F.count(F.lit(1)).alias("n_rows"))
-    return _run(spark, pairs, kpis_from_pairs, root, KPIS)
+    return kpis_from_pairs(_run(spark, pairs, ["user_id", "category"], root))
 
 
 def monthly_spend_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                          source: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Spending per user, category and month over every dated ledger row that has arrived."""
     t = tables(spark, tables_dir)
     root = out_dir(spark, "monthly_spend_stream", work_dir)
     ledger = read_stream(spark, source or t.path("expenses"), schemas.EXPENSES,
@@ -80,13 +85,10 @@ def monthly_spend_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
                .groupBy("user_id", "category",
                         F.trunc("transaction_date", "month").alias("month"))
                .agg(F.sum("amount").alias("spent"), F.count(F.lit(1)).alias("n_rows")))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("user_id", "category", "month",
-                            F.coalesce(F.col("spent"), zero_sum()).cast(schemas.MONEY_SUM)
-                            .alias("spent"), "n_rows")
-
-    return _run(spark, monthly, finish, root, MONTHLY)
+    current = _run(spark, monthly, ["user_id", "category", "month"], root)
+    return current.select("user_id", "category", "month",
+                          F.coalesce(F.col("spent"), zero_sum()).cast(schemas.MONEY_SUM)
+                          .alias("spent"), "n_rows")
 
 
 # Reference SQL, in DuckDB's dialect, over the tables registered under their names.
