@@ -1,7 +1,7 @@
 """JSON document expressions, evaluated by Spark's own JSON and variant code.
 
-Model answers often wrap JSON in a Markdown fence. The fence handling follows
-the original app: after trimming, a leading lower-case ```` ```json ```` drops
+Model answers often wrap JSON in a Markdown fence. The fence is handled by a
+fixed rule: after trimming, a leading lower-case ```` ```json ```` drops
 the first seven and the last three characters, a bare ```` ``` ```` drops the
 first and last three, whether or not the text really ends with a fence.
 

@@ -69,8 +69,8 @@ def budget_alerts(tx: DataFrame, budgets: DataFrame) -> DataFrame:
                    .withColumn("spent", F.col("spent").cast(MONEY_SUM)))
 
 
-def budget_alerts_reference_mode(tx: DataFrame, budgets: DataFrame, as_of: dt.date) -> DataFrame:
-    """Alerts computed as the original app did after each manual entry.
+def budget_alerts_summary_mode(tx: DataFrame, budgets: DataFrame, as_of: dt.date) -> DataFrame:
+    """Alerts computed from the month summary read back after each manual entry.
 
     Spending is the summary of ``as_of``'s month over rows up to the entry
     (the entry included when dated in that month) plus the entry's amount
@@ -136,7 +136,7 @@ FROM a WHERE level IS NOT NULL
 GROUP BY user_id, month
 """
 
-BUDGET_ALERTS_REFERENCE_MODE_SQL = f"""
+BUDGET_ALERTS_SUMMARY_MODE_SQL = f"""
 WITH b AS (
   SELECT user_id, category, monthly_limit FROM budgets WHERE monthly_limit IS NOT NULL
 ), entries AS (

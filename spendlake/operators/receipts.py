@@ -2,7 +2,7 @@
 
 An extractor (any callable the caller supplies) turns each receipt image into
 text. Its answers are parsed as strict JSON after removing a Markdown fence,
-coerced into ledger fields with the original app's defaults, mapped onto the
+coerced into ledger fields with fixed defaults for missing values, mapped onto the
 category vocabulary, overridden by reviewer corrections and validated. Each
 receipt ends in exactly one state: failed (no answer), parse reject,
 validation reject or accepted. Everything but the extractor call itself runs
@@ -79,7 +79,7 @@ def document_date(raw: Column, fallback: Column) -> Column:
 
 
 def document_fields(docs: DataFrame, prefix: str = "") -> DataFrame:
-    """Add the ledger fields of each parsed ``_doc`` with the app's defaults.
+    """Add the ledger fields of each parsed ``_doc`` with defaults for missing values.
 
     Missing vendor is '', an unreadable amount 0, a date that is not a real
     year-month-day date the day of ``responded_at``; the description is
@@ -100,7 +100,7 @@ def document_fields(docs: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def receipts_normalize(responses: DataFrame) -> DataFrame:
-    """Ledger fields of every answer that parses, with the app's defaults."""
+    """Ledger fields of every answer that parses, with defaults for missing values."""
     docs = parse_answers(responses).filter("parsed")
     return document_fields(docs).select("receipt_id", "attempt", "user_id", "vendor", "amount",
                                         "transaction_date", "category", "description")

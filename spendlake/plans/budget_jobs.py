@@ -61,10 +61,10 @@ def budget_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.budget_alerts(t.expenses, t.budgets)
 
 
-def budget_alerts_reference_mode(spark: SparkSession, tables_dir: str,
+def budget_alerts_summary_mode(spark: SparkSession, tables_dir: str,
                                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = tables(spark, tables_dir)
-    return alerts.budget_alerts_reference_mode(t.expenses, t.budgets, as_of)
+    return alerts.budget_alerts_summary_mode(t.expenses, t.budgets, as_of)
 
 
 def alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

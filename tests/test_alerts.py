@@ -15,9 +15,9 @@ def test_default_mode_alerts(spark):
                    5: (D("20.00"), "exceeded"), 6: (D("999.00"), "exceeded")}
 
 
-def test_reference_mode_alerts(spark):
+def test_summary_mode_alerts(spark):
     got = {r.id: (r.spent, r.level) for r in
-           a.budget_alerts_reference_mode(fx.ledger(spark), fx.budgets(spark), fx.AS_OF).collect()}
+           a.budget_alerts_summary_mode(fx.ledger(spark), fx.budgets(spark), fx.AS_OF).collect()}
     assert got == {1: (D("100.00"), "near"), 2: (D("110.00"), "exceeded"),
                    3: (D("200.00"), "exceeded"), 4: (D("200.02"), "exceeded"),
                    5: (D("40.00"), "exceeded"), 6: (D("1079.00"), "exceeded")}

@@ -15,7 +15,7 @@ PAIRS = [
     (budget_jobs.budget_vs_spend, budgets.BUDGET_VS_SPEND_SQL),
     (budget_jobs.budget_upsert, budgets.BUDGET_UPSERT_SQL),
     (budget_jobs.budget_alerts, alerts.BUDGET_ALERTS_SQL),
-    (budget_jobs.budget_alerts_reference_mode, alerts.BUDGET_ALERTS_REFERENCE_MODE_SQL),
+    (budget_jobs.budget_alerts_summary_mode, alerts.BUDGET_ALERTS_SUMMARY_MODE_SQL),
     (budget_jobs.alert_counts, alerts.ALERT_COUNTS_SQL),
     (spending_jobs.dashboard_kpis, spending.DASHBOARD_KPIS_SQL),
     (spending_jobs.dashboard_kpis_by_user, spending.DASHBOARD_KPIS_BY_USER_SQL),
