@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.money import MONEY_LIMIT, exact_sum, to_money
 from spendlake.functions.vocabulary import Vocabulary
-from spendlake.schemas import MONEY
 
 VENDOR_MAX = 255
 CATEGORY_MAX = 100

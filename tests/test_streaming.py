@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlake import schemas
 from spendlake.functions.vocabulary import load_vocabulary
-from spendlake.operators import alerts, budgets, ledger, receipts
+from spendlake.operators import alerts, budgets, receipts
 from spendlake.operators.spending import dashboard_kpis
 from spendlake.streaming import (alerts_stream, budgets_stream, ledger_stream, metrics_stream,
                                  receipts_stream)
