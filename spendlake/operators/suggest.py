@@ -1,10 +1,10 @@
 """Category suggestions learned from the ledger itself.
 
 A multinomial naive Bayes model over the words of ``vendor`` and
-``description`` is fitted with plain aggregations: word counts per
-``(word, category)`` and per category. Scoring joins each row's words to the
-word counts and sums log-probabilities per row with one aggregation whose
-per-category columns are bounded by the vocabulary's size. The word counts
+``description`` is fitted with plain aggregations: one row per word holding
+its count in every category (columns bounded by the vocabulary's size).
+Scoring joins each row's words to those counts, one output row per word, and
+sums log-probabilities per row in a single aggregation. The word counts
 are staged once in the shared folder and reused; nothing is collected but one number per
 category and the number of distinct words.
 """
@@ -44,13 +44,14 @@ def category_suggest(tx: DataFrame, vocabulary: Vocabulary,
     train = rows.filter(F.col("_labelled") & ~F.col("held_out"))
     targets = rows.filter(~F.col("_labelled") | F.col("held_out")).select("id", "held_out", "_words")
 
-    word_counts = stage(train.select("category", F.explode("_words").alias("word"))
-                        .groupBy("word", "category").agg(F.count(F.lit(1)).alias("n")))
     classes = list(vocabulary.categories)
-    stats = word_counts.agg(
-        F.count_distinct("word").alias("n_words"),
-        *[F.sum(F.when(F.col("category") == c, F.col("n"))).alias(f"w{i}")
-          for i, c in enumerate(classes)]).first()
+    # One row per word with its count in every class (columns bounded by the vocabulary).
+    word_counts = stage(
+        train.select("category", F.explode("_words").alias("word")).groupBy("word")
+        .agg(*[F.count(F.when(F.col("category") == c, 1)).alias(f"n{i}")
+               for i, c in enumerate(classes)]))
+    stats = word_counts.agg(F.count(F.lit(1)).alias("n_words"),
+                            *[F.sum(f"n{i}").alias(f"w{i}") for i in range(len(classes))]).first()
     per_class_words = {c: stats[f"w{i}"] or 0 for i, c in enumerate(classes)}
     per_class_docs = {r.category: r.docs for r in
                       tx.filter(vocabulary.contains(F.col("category"))
@@ -62,17 +63,16 @@ def category_suggest(tx: DataFrame, vocabulary: Vocabulary,
              for c in classes}
     denom = {c: math.log(per_class_words.get(c, 0) + n_words + 1) for c in classes}
 
-    weights = word_counts.select("word", "category", F.log1p(F.col("n")).alias("w"))
-    matched = (targets.select("id", F.explode("_words").alias("word"))
-               .join(weights, "word"))
-    per_row = matched.groupBy("id").agg(
-        F.count_distinct("word").alias("_k"),
-        *[F.sum(F.when(F.col("category") == c, F.col("w"))).alias(f"_s{i}")
-          for i, c in enumerate(classes)])
-    scored = targets.join(per_row, "id", "left")
-    k = F.coalesce(F.col("_k"), F.lit(0))
+    weights = word_counts.select(F.col("word").alias("_known"),
+                                 *[F.log1p(f"n{i}").alias(f"_w{i}") for i in range(len(classes))])
+    per_word = (targets.select("id", "held_out", F.explode_outer("_words").alias("word"))
+                .join(weights, F.col("word") == F.col("_known"), "left"))
+    per_row = per_word.groupBy("id", "held_out").agg(
+        F.count("_known").alias("_k"),
+        *[F.sum(f"_w{i}").alias(f"_s{i}") for i in range(len(classes))])
+    k = F.col("_k")
     scores = [F.struct((F.lit(prior[c]) - k * F.lit(denom[c])
                         + F.coalesce(F.col(f"_s{i}"), F.lit(0.0))).alias("score"),
                        F.lit(-i).alias("rank"), F.lit(c).alias("category"))
               for i, c in enumerate(classes)]
-    return scored.select("id", "held_out", F.greatest(*scores)["category"].alias("suggested"))
+    return per_row.select("id", "held_out", F.greatest(*scores)["category"].alias("suggested"))
