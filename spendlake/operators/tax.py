@@ -14,6 +14,7 @@ from __future__ import annotations
 import sys
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,22 @@ SUM_TYPE = MONEY_SUM.simpleString()
 PERSONAL, INCOME, DEDUCTION = "PersonalInformation", "IncomeDetails", "Deduction"
 SECTIONS = (PERSONAL, INCOME, DEDUCTION)
 SALARY_KEY, DEDUCTION_80D_KEY = "Salary", "80D"
-SALARY_CATEGORY, DEDUCTION_80D_CATEGORY = "Other", "Healthcare"
+
+
+@dataclass(frozen=True)
+class TaxRule:
+    """Report a user's all-time spending in ``category`` as ``section.key`` of the return."""
+
+    category: str
+    section: str
+    key: str
+    column: str
+
+
+# The demonstration mapping: spending in Other is reported as salary and spending in
+# Healthcare as the 80D deduction. It is a demo of the template filling, not tax law.
+DEMO_RULES = (TaxRule("Other", INCOME, SALARY_KEY, "salary"),
+              TaxRule("Healthcare", DEDUCTION, DEDUCTION_80D_KEY, "deduction_80d"))
 PERSONAL_FIELDS = [("name", "Name"), ("pan", "PAN"), ("date_of_birth", "DateOfBirth"),
                    ("address", "Address")]
 
@@ -86,14 +102,15 @@ def tax_template_scan(templates: DataFrame) -> DataFrame:
     return templates.select("user_id", *parse_return_document(F.col("template")))
 
 
-def tax_rule_amounts(tx: DataFrame) -> DataFrame:
-    """Per user: all-time spending in Other (salary) and in Healthcare (80D deduction)."""
-    def spent_in(category: str) -> Column:
-        return exact_sum(F.when(F.col("category") == category, F.col("amount")))
+def tax_rule_amounts(tx: DataFrame, rules: tuple[TaxRule, ...] = DEMO_RULES) -> DataFrame:
+    """Per user with ledger rows: the all-time spending each rule maps into the return.
 
+    With the demo rules the columns are ``salary`` (spending in Other) and
+    ``deduction_80d`` (spending in Healthcare); categories compare exactly.
+    """
     return (tx.filter(F.col("user_id").isNotNull()).groupBy("user_id")
-            .agg(spent_in(SALARY_CATEGORY).alias("salary"),
-                 spent_in(DEDUCTION_80D_CATEGORY).alias("deduction_80d")))
+            .agg(*[exact_sum(F.when(F.col("category") == r.category, F.col("amount")))
+                   .alias(r.column) for r in rules]))
 
 
 def _set_key(section: Column, key: str, value: Column) -> Column:
@@ -103,19 +120,23 @@ def _set_key(section: Column, key: str, value: Column) -> Column:
                                F.create_map(F.lit(key), value)))
 
 
-def fill_returns(templates: DataFrame, amounts: DataFrame) -> DataFrame:
+SECTION_COLUMNS = {INCOME: "income", DEDUCTION: "deductions"}
+
+
+def fill_returns(templates: DataFrame, amounts: DataFrame,
+                 rules: tuple[TaxRule, ...] = DEMO_RULES) -> DataFrame:
     """Filled returns of users with ledger rows and a valid template.
 
-    Carries the parsed template (``doc``) for export alongside the filled
-    ``income`` and ``deductions`` maps.
+    Each rule's key is replaced or added in its section when the section is an
+    object; absent sections stay absent. Carries the template text for export
+    alongside the filled ``income`` and ``deductions`` maps.
     """
     parsed = templates.select("user_id", "template", *parse_return_document(F.col("template")))
-    valid = parsed.filter("valid").drop("valid")
-    filled = valid.join(amounts, "user_id")
-    return (filled
-            .withColumn("income", _set_key(F.col("income"), SALARY_KEY, F.col("salary")))
-            .withColumn("deductions",
-                        _set_key(F.col("deductions"), DEDUCTION_80D_KEY, F.col("deduction_80d"))))
+    filled = parsed.filter("valid").drop("valid").join(amounts, "user_id")
+    for rule in rules:
+        section = SECTION_COLUMNS[rule.section]
+        filled = filled.withColumn(section, _set_key(F.col(section), rule.key, F.col(rule.column)))
+    return filled
 
 
 def _total(section: Column) -> Column:
@@ -174,27 +195,33 @@ def tax_statement_lines(templates: DataFrame, tx: DataFrame) -> DataFrame:
     return statement_lines(with_totals(fill_returns(templates, tax_rule_amounts(tx))))
 
 
-def return_json(template: Column, salary: Column, deduction_80d: Column) -> Column:
-    """The template as compact JSON with Salary and 80D set in sections that exist."""
+def return_json(template: Column, rules: tuple[TaxRule, ...] = DEMO_RULES) -> Column:
+    """The template as compact JSON with each rule's key set in sections that exist.
+
+    Every other section and key passes through unchanged. Rule amounts are
+    read from the columns named by the rules.
+    """
     doc = _doc(template)
     top = F.try_variant_get(doc, "$", "map<string,variant>")
-    income = _section(doc, INCOME)
-    deductions = _section(doc, DEDUCTION)
-    new_income = F.to_variant_object(_set_key(income, SALARY_KEY, salary.cast("variant")))
-    new_deductions = F.to_variant_object(
-        _set_key(deductions, DEDUCTION_80D_KEY, deduction_80d.cast("variant")))
-    rebuilt = F.transform_values(
-        top, lambda k, v: (F.when((k == INCOME) & income.isNotNull(), new_income)
-                           .when((k == DEDUCTION) & deductions.isNotNull(), new_deductions)
-                           .otherwise(v)))
-    return F.to_json(F.to_variant_object(rebuilt))
+    sections = {name: _section(doc, name) for name in SECTION_COLUMNS}
+    filled = dict(sections)
+    for rule in rules:
+        filled[rule.section] = _set_key(filled[rule.section], rule.key,
+                                        F.col(rule.column).cast("variant"))
+
+    def rebuild(k, v):
+        out = F.when(F.lit(False), v)
+        for name, section in sections.items():
+            out = out.when((k == name) & section.isNotNull(), F.to_variant_object(filled[name]))
+        return out.otherwise(v)
+
+    return F.to_json(F.to_variant_object(F.transform_values(top, rebuild)))
 
 
 def tax_return_export(templates: DataFrame, tx: DataFrame) -> DataFrame:
     """Each filled return as one compact JSON document, every template section kept."""
     filled = fill_returns(templates, tax_rule_amounts(tx))
-    return filled.select("user_id", return_json(F.col("template"), F.col("salary"),
-                                                F.col("deduction_80d")).alias("return_json"))
+    return filled.select("user_id", return_json(F.col("template")).alias("return_json"))
 
 
 def generated_returns(templates: DataFrame, tx: DataFrame) -> DataFrame:
@@ -293,7 +320,7 @@ def tax_return_resolve(templates: DataFrame, tx: DataFrame, responses: DataFrame
         F.when(use_model, model_income).otherwise(F.col("income")).alias("income"),
         F.when(use_model, model_deductions).otherwise(F.col("deductions")).alias("deductions"),
         F.when(use_model, F.col("model_json"))
-        .otherwise(return_json(F.col("template"), F.col("salary"), F.col("deduction_80d")))
+        .otherwise(return_json(F.col("template")))
         .alias("return_json"))
     return with_totals(picked)
 

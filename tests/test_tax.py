@@ -1,6 +1,8 @@
 import json
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from spendlake import schemas
 from spendlake.operators import tax
 from tests import fixtures as fx
@@ -126,3 +128,16 @@ def test_receipt_files_reader(spark, tmp_path):
     (folder / "c.pdf").write_bytes(b"%PDF")
     names = sorted(r.path.rsplit("/", 1)[-1] for r in receipt_files(spark, str(tmp_path / "uploads")).collect())
     assert names == ["a.JPG", "b.png"]
+
+
+def test_custom_rules_fill_their_sections(spark):
+    rules = (tax.TaxRule("Food", tax.INCOME, "Bonus", "food_bonus"),
+             tax.TaxRule("Shopping", tax.DEDUCTION, "80G", "gift"))
+    amounts = tax.tax_rule_amounts(ledger(spark), rules)
+    filled = {r.user_id: r for r in tax.fill_returns(templates(spark), amounts, rules).collect()}
+    assert filled[1].income["Bonus"] == D("1079.00") and filled[1].income["Salary"] == D("1.00")
+    assert filled[1].deductions["80G"] == D("100.01")
+    assert filled[2].deductions is None
+    docs = {r.user_id: json.loads(r.j) for r in tax.fill_returns(templates(spark), amounts, rules)
+            .select("user_id", tax.return_json(F.col("template"), rules).alias("j")).collect()}
+    assert docs[1]["IncomeDetails"]["Bonus"] == 1079.0 and docs[1]["Deduction"]["80G"] == 100.01
