@@ -95,6 +95,16 @@ def latest_n_spend_by_category(tx: DataFrame, n: int = 50,
     return spend_by_category(newest_rows(tx, n, by).drop("position"), by)
 
 
+def latest_n_dashboard(tx: DataFrame, n: int = 50,
+                       by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Headline metrics and category shares over each user's ``n`` newest rows.
+
+    Budget figures are not limited this way; they always use every row of the
+    month (see :func:`spendlake.operators.budgets.budget_summary`).
+    """
+    return latest_n_kpis(tx, n, by), latest_n_spend_by_category(tx, n, by)
+
+
 def list_transactions(tx: DataFrame, n: int | None = 100) -> DataFrame:
     """The ``n`` newest rows of the whole ledger with ``position``; 0 or None means all.
 
