@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spendlake import schemas
@@ -25,7 +26,7 @@ from spendlake.operators.alerts import (EXCEEDED, KEYS, NEAR, alert_percentage,
                                         is_manual_entry)
 from spendlake.plans.common import out_dir, tables
 from spendlake.session import ship_with_tasks
-from spendlake.streaming.common import read_stream, run_available
+from spendlake.streaming.common import read_stream, run_available, start
 
 ALERTS = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -77,10 +78,11 @@ def _from_paise(col: str, dtype) -> Column:
     return (F.col(col).cast("decimal(38,0)") / 100).cast(dtype)
 
 
-def budget_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                         source: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Alert on arriving manual entries; return every alert emitted so far.
+def start_budget_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str,
+                               source: str | None = None,
+                               max_files_per_trigger: int | None = None,
+                               every: str | None = None) -> StreamingQuery:
+    """Start alerting on arriving manual entries into ``<work_dir>/alerts``.
 
     Budgets are a static side of a stream-static join. Alerts go to a Parquet
     sink whose commit log, with the state checkpoint, makes each alert appear
@@ -88,7 +90,6 @@ def budget_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     """
     ship_with_tasks(sys.modules["spendlake"])
     t = tables(spark, tables_dir)
-    root = out_dir(spark, "budget_alerts_stream", work_dir)
     ledger = read_stream(spark, source or t.path("expenses"), schemas.EXPENSES,
                          max_files_per_trigger)
     rows = (ledger.filter(F.col("user_id").isNotNull() & F.col("category").isNotNull()
@@ -107,9 +108,17 @@ def budget_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     alerts = emitted.select("id", *KEYS, "month", spent.alias("spent"),
                             limit.alias("monthly_limit"), "level",
                             alert_percentage(spent, limit).alias("percentage"))
-    query = (alerts.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{root}/alerts")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_available(query)
+    writer = (alerts.writeStream.format("parquet").outputMode("append")
+              .option("path", f"{work_dir}/alerts")
+              .option("checkpointLocation", f"{work_dir}/checkpoint"))
+    return start(writer, every)
+
+
+def budget_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                         source: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alert on the manual entries that have arrived; return every alert emitted so far."""
+    root = out_dir(spark, "budget_alerts_stream", work_dir)
+    run_available(start_budget_alerts_stream(spark, tables_dir, root, source,
+                                             max_files_per_trigger))
     return spark.read.schema(ALERTS).parquet(f"{root}/alerts")

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from spendlake import schemas
 from spendlake.functions.ids import max_id
 from spendlake.operators.budgets import UPSERT_COLUMNS, latest_changes, merge_latest
 from spendlake.plans.common import out_dir, tables
-from spendlake.streaming.common import latest_version, publish, read_stream, run_available
+from spendlake.streaming.common import (latest_version, publish, read_stream, run_available,
+                                        start)
 
 PUBLISHED = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -21,10 +23,16 @@ PUBLISHED = T.StructType([
 ])
 
 
-def budget_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                         source: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the budget table current as changes arrive, in any order.
+def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (tables(spark, tables_dir).budgets.withColumn("is_new", F.lit(False))
+            .withColumn("last_change", F.lit(None).cast(PUBLISHED["last_change"].dataType)))
+
+
+def start_budget_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: str,
+                               source: str | None = None,
+                               max_files_per_trigger: int | None = None,
+                               every: str | None = None) -> StreamingQuery:
+    """Start keeping the budget table current as changes arrive, in any order.
 
     Every micro-batch merges its per-key winners into the previous version of
     the table and publishes a new version under ``<work_dir>/budgets``. The
@@ -33,10 +41,8 @@ def budget_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     the same version from the same predecessor.
     """
     t = tables(spark, tables_dir)
-    root = out_dir(spark, "budget_upsert_stream", work_dir)
-    published = f"{root}/budgets"
-    base = (t.budgets.withColumn("is_new", F.lit(False))
-            .withColumn("last_change", F.lit(None).cast(PUBLISHED["last_change"].dataType)))
+    published = f"{work_dir}/budgets"
+    base = _base(spark, tables_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = latest_version(spark, published, PUBLISHED, before=batch_id)
@@ -46,9 +52,22 @@ def budget_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
 
     changes = read_stream(spark, source or t.path("budget_changes"), schemas.BUDGET_CHANGES,
                           max_files_per_trigger)
-    query = (changes.writeStream.foreachBatch(apply)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_available(query)
-    final = latest_version(spark, published, PUBLISHED)
-    return (base if final is None else final).select(*UPSERT_COLUMNS)
+    writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation",
+                                                            f"{work_dir}/checkpoint")
+    return start(writer, every)
+
+
+def current_budgets(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+    """The newest published budget table (the stored one before any change arrived)."""
+    final = latest_version(spark, f"{work_dir}/budgets", PUBLISHED)
+    return (_base(spark, tables_dir) if final is None else final).select(*UPSERT_COLUMNS)
+
+
+def budget_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                         source: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply the changes that have arrived; return the current budget table."""
+    root = out_dir(spark, "budget_upsert_stream", work_dir)
+    run_available(start_budget_upsert_stream(spark, tables_dir, root, source,
+                                             max_files_per_trigger))
+    return current_budgets(spark, tables_dir, root)

@@ -37,6 +37,14 @@ def _watch_target(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def start(writer, every: str | None) -> StreamingQuery:
+    """Start a stream: until the files present are processed (``every=None``), or
+    continuously with a micro-batch every ``every`` (for example ``"1 minute"``)."""
+    writer = (writer.trigger(availableNow=True) if every is None
+              else writer.trigger(processingTime=every))
+    return writer.start()
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait until an ``availableNow`` query has processed everything, then surface errors."""
     query.awaitTermination()

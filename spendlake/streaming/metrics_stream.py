@@ -16,25 +16,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from spendlake import schemas
 from spendlake.functions.money import zero_sum
 from spendlake.plans.common import out_dir, tables
 from spendlake.sources.ledger_store import read_or_empty
-from spendlake.streaming.common import publish, read_stream, run_available
+from spendlake.streaming.common import publish, read_stream, run_available, start
 
-def _run(spark: SparkSession, aggregated: DataFrame, keys: list[str], root: str) -> DataFrame:
-    """Run an update-mode aggregation to the end; return the latest row of every key."""
-    changes = f"{root}/changes"
+
+PAIRS = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("category", T.StringType()),
+    T.StructField("total", schemas.MONEY_SUM), T.StructField("n_amounts", T.LongType()),
+    T.StructField("n_rows", T.LongType()),
+])
+MONTHS = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("category", T.StringType()),
+    T.StructField("month", T.DateType()), T.StructField("spent", schemas.MONEY_SUM),
+    T.StructField("n_rows", T.LongType()),
+])
+
+
+def _start(aggregated: DataFrame, work_dir: str, every: str | None) -> StreamingQuery:
+    """Start an update-mode aggregation that logs each batch's changed groups."""
+    changes = f"{work_dir}/changes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         publish(batch, changes, batch_id)
 
-    query = (aggregated.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_available(query)
-    return current_rows(spark, changes, aggregated.schema, keys)
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", f"{work_dir}/checkpoint"))
+    return start(writer, every)
 
 
 def current_rows(spark: SparkSession, changes: str, schema: T.StructType,
@@ -59,36 +71,65 @@ def kpis_from_pairs(pairs: DataFrame) -> DataFrame:
                  F.count("category").alias("n_categories")))
 
 
+def start_dashboard_kpis_stream(spark: SparkSession, tables_dir: str, work_dir: str,
+                                source: str | None = None,
+                                max_files_per_trigger: int | None = None,
+                                every: str | None = None) -> StreamingQuery:
+    """Start keeping per-(user, category) totals of arriving ledger rows."""
+    t = tables(spark, tables_dir)
+    ledger = read_stream(spark, source or t.path("expenses"), schemas.EXPENSES,
+                         max_files_per_trigger)
+    pairs = ledger.groupBy("user_id", "category").agg(
+        F.sum("amount").cast(schemas.MONEY_SUM).alias("total"),
+        F.count("amount").alias("n_amounts"), F.count(F.lit(1)).alias("n_rows"))
+    return _start(pairs, work_dir, every)
+
+
+def current_kpis(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Per-user headline metrics as of the last processed micro-batch."""
+    return kpis_from_pairs(current_rows(spark, f"{work_dir}/changes", PAIRS,
+                                        ["user_id", "category"]))
+
+
 def dashboard_kpis_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                           source: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-user headline metrics over every ledger row that has arrived."""
-    t = tables(spark, tables_dir)
     root = out_dir(spark, "dashboard_kpis_stream", work_dir)
+    run_available(start_dashboard_kpis_stream(spark, tables_dir, root, source,
+                                              max_files_per_trigger))
+    return current_kpis(spark, root)
+
+
+def start_monthly_spend_stream(spark: SparkSession, tables_dir: str, work_dir: str,
+                               source: str | None = None,
+                               max_files_per_trigger: int | None = None,
+                               every: str | None = None) -> StreamingQuery:
+    """Start keeping spending per user, category and month of arriving dated rows."""
+    t = tables(spark, tables_dir)
     ledger = read_stream(spark, source or t.path("expenses"), schemas.EXPENSES,
                          max_files_per_trigger)
-    pairs = ledger.groupBy("user_id", "category").agg(
-        F.sum("amount").alias("total"), F.count("amount").alias("n_amounts"),
-        F.count(F.lit(1)).alias("n_rows"))
-    return kpis_from_pairs(_run(spark, pairs, ["user_id", "category"], root))
+    monthly = (ledger.filter(F.col("transaction_date").isNotNull())
+               .groupBy("user_id", "category",
+                        F.trunc("transaction_date", "month").alias("month"))
+               .agg(F.coalesce(F.sum("amount"), zero_sum()).cast(schemas.MONEY_SUM)
+                    .alias("spent"), F.count(F.lit(1)).alias("n_rows")))
+    return _start(monthly, work_dir, every)
+
+
+def current_monthly_spend(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Spending per user, category and month as of the last processed micro-batch."""
+    return current_rows(spark, f"{work_dir}/changes", MONTHS, ["user_id", "category", "month"])
 
 
 def monthly_spend_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                          source: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Spending per user, category and month over every dated ledger row that has arrived."""
-    t = tables(spark, tables_dir)
     root = out_dir(spark, "monthly_spend_stream", work_dir)
-    ledger = read_stream(spark, source or t.path("expenses"), schemas.EXPENSES,
-                         max_files_per_trigger)
-    monthly = (ledger.filter(F.col("transaction_date").isNotNull())
-               .groupBy("user_id", "category",
-                        F.trunc("transaction_date", "month").alias("month"))
-               .agg(F.sum("amount").alias("spent"), F.count(F.lit(1)).alias("n_rows")))
-    current = _run(spark, monthly, ["user_id", "category", "month"], root)
-    return current.select("user_id", "category", "month",
-                          F.coalesce(F.col("spent"), zero_sum()).cast(schemas.MONEY_SUM)
-                          .alias("spent"), "n_rows")
+    run_available(start_monthly_spend_stream(spark, tables_dir, root, source,
+                                             max_files_per_trigger))
+    return current_monthly_spend(spark, root)
 
 
 # Reference SQL, in DuckDB's dialect, over the tables registered under their names.

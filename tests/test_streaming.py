@@ -141,3 +141,16 @@ def test_extract_stream_sends_each_file_once(spark, tmp_path):
     got = final.collect()
     assert sorted(r.receipt_id for r in got) == [1, 2, 3, 4]
     assert all(r.response == "3 Other" for r in got)
+
+
+def test_continuous_stream_can_be_started_and_stopped(spark, tmp_path):
+    tables = tables_dir(spark, tmp_path)
+    src, work = str(tmp_path / "in"), str(tmp_path / "work")
+    write_part(src, "p0", schemas.EXPENSES, fx.ledger_rows(), 0)
+    query = metrics_stream.start_monthly_spend_stream(spark, tables, work, src, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    current = metrics_stream.current_monthly_spend(spark, work)
+    assert current.count() == 7
