@@ -45,3 +45,19 @@ def test_batch_queries_stay_in_the_jvm(spark, sf_dir):
     for job in jobs:
         text = plan(job(spark, sf_dir))
         assert "Python" not in text and "ArrowEval" not in text, job.__name__
+
+
+def test_running_sums_window_over_id_chunks(spark, sf_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(budget_jobs.budget_alerts(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    running = [line for line in text.splitlines()
+               if "Window [" in line and "unboundedpreceding$(), currentrow$()" in line]
+    assert running and all("_chunk" in line for line in running)
+
+
+def test_duplicate_search_shuffles_hashes_before_text(spark, sf_dir):
+    text = plan(ledger_jobs.identical_ledger_rows(spark, sf_dir))
+    assert "xxhash64" in text and "LeftSemi" in text
