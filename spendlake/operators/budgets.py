@@ -189,10 +189,12 @@ def budget_upsert(budgets: DataFrame, changes: DataFrame) -> DataFrame:
     """Insert new ``(user_id, category)`` budgets and replace limits of existing ones.
 
     New keys get ids above every existing id and the time of their first
-    applicable change as ``created_at``. Applying the same changes to the
-    result changes no limit, id or time.
+    applicable change as ``created_at``; ``is_new`` marks the keys inserted by
+    this merge. Applying the same changes to the result changes no limit, id
+    or time and inserts nothing.
     """
-    merged = merge_latest(budgets, latest_changes(changes), max_id(budgets))
+    current = budgets.drop("is_new", "last_change")
+    merged = merge_latest(current, latest_changes(changes), max_id(current))
     return merged.select(*UPSERT_COLUMNS)
 
 

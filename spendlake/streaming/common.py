@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from spendlake.sources.ledger_store import read_or_empty
 
@@ -21,15 +22,22 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, name = _watch_target(spark, path)
+    folder, name = _watch_target(spark, path, schema)
     if name:
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder)
 
 
-def _watch_target(spark: SparkSession, path: str) -> tuple[str, str | None]:
-    """``(folder, file name)`` when ``path`` is one file, else ``(path, None)``."""
-    files = spark.read.parquet(path).inputFiles()
+def _watch_target(spark: SparkSession, path: str,
+                  schema: T.StructType) -> tuple[str, str | None]:
+    """``(folder, file name)`` when ``path`` is one file, else ``(path, None)``.
+
+    A folder that exists but holds no files yet is watched as it is.
+    """
+    try:
+        files = spark.read.schema(schema).parquet(path).inputFiles()
+    except AnalysisException:
+        return path, None
     clean = path.rstrip("/")
     if len(files) == 1 and files[0].rstrip("/").endswith(clean.split(":", 1)[-1]):
         folder, _, name = clean.rpartition("/")

@@ -105,3 +105,10 @@ def test_upsert_is_idempotent(spark):
     once = b.budget_upsert(fx.budgets(spark), ch).drop("is_new")
     twice = b.budget_upsert(once, ch).drop("is_new")
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_reapplied_upsert_inserts_nothing(spark):
+    ch = changes(spark, [(1, 1, "Food", D("150.00"), fx.T0), (3, 2, "Other", D("10.00"), fx.T0)])
+    once = b.budget_upsert(fx.budgets(spark), ch)
+    assert {r.category for r in once.collect() if r.is_new} == {"Other"}
+    assert not any(r.is_new for r in b.budget_upsert(once, ch).collect())

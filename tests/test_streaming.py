@@ -154,3 +154,13 @@ def test_continuous_stream_can_be_started_and_stopped(spark, tmp_path):
         query.stop()
     current = metrics_stream.current_monthly_spend(spark, work)
     assert current.count() == 7
+
+
+def test_stream_starts_on_an_empty_folder(spark, tmp_path):
+    tables = tables_dir(spark, tmp_path)
+    src, work = tmp_path / "in", str(tmp_path / "work")
+    src.mkdir()
+    empty = metrics_stream.monthly_spend_stream(spark, tables, work, str(src), 1)
+    assert empty.count() == 0
+    write_part(str(src), "p0", schemas.EXPENSES, fx.ledger_rows(), 0)
+    assert metrics_stream.monthly_spend_stream(spark, tables, work, str(src), 1).count() == 7
