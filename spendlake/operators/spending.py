@@ -75,8 +75,11 @@ def newest_rows(tx: DataFrame, n: int, by: list[str]) -> DataFrame:
     """Each group's ``n`` newest rows with their ``position`` from 1.
 
     ``row_number() <= n`` lets Spark insert a per-task group limit before the
-    shuffle, so a busy group ships at most ``n`` rows per task.
+    shuffle, so a busy group ships at most ``n`` rows per task. Without groups
+    this is the whole ledger's top ``n``.
     """
+    if not by:
+        return _global_newest(tx, n)
     w = Window.partitionBy(*by).orderBy(*newest_first())
     return (tx.withColumn("position", F.row_number().over(w))
             .filter(F.col("position") <= n))
@@ -105,6 +108,16 @@ def latest_n_dashboard(tx: DataFrame, n: int = 50,
     return latest_n_kpis(tx, n, by), latest_n_spend_by_category(tx, n, by)
 
 
+def _global_newest(tx: DataFrame, n: int | None) -> DataFrame:
+    """The ``n`` newest rows (all when ``n`` is 0 or None) with ``position`` from 1."""
+    if n and n <= TOP_K_MAX:
+        w = Window.orderBy(*newest_first())
+        return tx.orderBy(*newest_first()).limit(n).withColumn("position",
+                                                               F.row_number().over(w))
+    numbered = dense_ids(tx, 0, "position", order_by=newest_first())
+    return numbered.filter(F.col("position") <= n) if n else numbered
+
+
 def list_transactions(tx: DataFrame, n: int | None = 100) -> DataFrame:
     """The ``n`` newest rows of the whole ledger with ``position``; 0 or None means all.
 
@@ -113,14 +126,7 @@ def list_transactions(tx: DataFrame, n: int | None = 100) -> DataFrame:
     limit, or with a larger one, rows are range-partitioned on the sort order
     and numbered by per-partition offsets, never through a single task.
     """
-    if n and n <= TOP_K_MAX:
-        top = tx.orderBy(*newest_first()).limit(n)
-        w = Window.orderBy(*newest_first())
-        numbered = top.withColumn("position", F.row_number().over(w))
-    else:
-        numbered = dense_ids(tx.select(*LIST_COLUMNS), 0, "position", order_by=newest_first())
-        if n:
-            numbered = numbered.filter(F.col("position") <= n)
+    numbered = _global_newest(tx.select(*LIST_COLUMNS), n)
     return numbered.select(F.col("position").cast("int").alias("position"), *LIST_COLUMNS)
 
 

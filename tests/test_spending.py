@@ -101,3 +101,10 @@ def test_percentiles_within_rank_tolerance(spark, sf_dir):
             tol = max(1, int(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert any(abs(rank - target) <= tol for rank in ranks)
+
+
+def test_latest_n_over_the_whole_ledger(spark):
+    [row] = s.latest_n_kpis(fx.ledger(spark), 2, by=[]).collect()
+    assert row.n_transactions == 2 and row.total_spent == D("40.00")
+    big = s.list_transactions(fx.ledger(spark), s.TOP_K_MAX + 1).orderBy("position").collect()
+    assert [r.id for r in big] == [9, 2, 4, 3, 5, 8, 1, 7, 6]
