@@ -37,23 +37,50 @@ MONTHS = T.StructType([
 ])
 
 
-def _start(aggregated: DataFrame, work_dir: str, every: str | None) -> StreamingQuery:
-    """Start an update-mode aggregation that logs each batch's changed groups."""
+COMPACT_EVERY = 20  # batches between snapshots of the change log
+
+
+def _start(aggregated: DataFrame, work_dir: str, keys: list[str], every: str | None,
+           compact_every: int | None = None) -> StreamingQuery:
+    """Start an update-mode aggregation that logs each batch's changed groups.
+
+    Every ``compact_every`` batches the current rows are written as a snapshot
+    so that readers skip the versions it covers.
+    """
     changes = f"{work_dir}/changes"
+    schema = aggregated.schema
+    compact_every = COMPACT_EVERY if compact_every is None else compact_every
 
     def write(batch: DataFrame, batch_id: int) -> None:
         publish(batch, changes, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            snapshot = current_rows(batch.sparkSession, changes, schema, keys)
+            snapshot.write.mode("overwrite").parquet(f"{_snapshots(changes)}/upto={batch_id}")
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     return start(writer, every)
 
 
+def _snapshots(changes: str) -> str:
+    return f"{changes}_snapshots"
+
+
 def current_rows(spark: SparkSession, changes: str, schema: T.StructType,
                  keys: list[str]) -> DataFrame:
-    """The newest version of every key in a change log (null keys included)."""
+    """The newest version of every key in a change log (null keys included).
+
+    Reads the newest snapshot and only the versions after it; the filter on
+    the ``version`` partition column prunes the older folders from the scan.
+    """
+    snaps = read_or_empty(spark, _snapshots(changes),
+                          T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())]))
+    upto = snaps.agg(F.max("upto")).first()[0]
     logged = T.StructType(list(schema.fields) + [T.StructField("version", T.LongType())])
     log = read_or_empty(spark, changes, logged)
+    if upto is not None:
+        base = snaps.filter(F.col("upto") == upto).withColumnRenamed("upto", "version")
+        log = base.unionByName(log.filter(F.col("version") > upto))
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("version")).alias("_v"))
@@ -82,7 +109,7 @@ def start_dashboard_kpis_stream(spark: SparkSession, tables_dir: str, work_dir:
     pairs = ledger.groupBy("user_id", "category").agg(
         F.sum("amount").cast(schemas.MONEY_SUM).alias("total"),
         F.count("amount").alias("n_amounts"), F.count(F.lit(1)).alias("n_rows"))
-    return _start(pairs, work_dir, every)
+    return _start(pairs, work_dir, ["user_id", "category"], every)
 
 
 def current_kpis(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -114,7 +141,7 @@ def start_monthly_spend_stream(spark: SparkSession, tables_dir: str, work_dir: s
                         F.trunc("transaction_date", "month").alias("month"))
                .agg(F.coalesce(F.sum("amount"), zero_sum()).cast(schemas.MONEY_SUM)
                     .alias("spent"), F.count(F.lit(1)).alias("n_rows")))
-    return _start(monthly, work_dir, every)
+    return _start(monthly, work_dir, ["user_id", "category", "month"], every)
 
 
 def current_monthly_spend(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -164,3 +164,14 @@ def test_stream_starts_on_an_empty_folder(spark, tmp_path):
     assert empty.count() == 0
     write_part(str(src), "p0", schemas.EXPENSES, fx.ledger_rows(), 0)
     assert metrics_stream.monthly_spend_stream(spark, tables, work, str(src), 1).count() == 7
+
+
+def test_change_log_snapshots_keep_results_exact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(metrics_stream, "COMPACT_EVERY", 2)
+    tables = tables_dir(spark, tmp_path)
+    src, work = str(tmp_path / "in"), str(tmp_path / "work")
+    for i, rows in enumerate(split(fx.ledger_rows(), 5)):
+        write_part(src, f"p{i}", schemas.EXPENSES, rows, i)
+    got = metrics_stream.dashboard_kpis_stream(spark, tables, work, src, 1)
+    assert sorted(got.collect()) == sorted(dashboard_kpis(fx.ledger(spark), ["user_id"]).collect())
+    assert (tmp_path / "work" / "changes_snapshots").exists()
