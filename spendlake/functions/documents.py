@@ -37,22 +37,6 @@ def unfence(text: Column) -> Column:
             .otherwise(t))
 
 
-def strict_object(text: Column) -> Column:
-    """True when ``text`` is exactly one strict JSON object with at least one key."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "map<string,variant>")
-    one = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.coalesce(wrapped.isNotNull() & one & (F.size(first) > 0), F.lit(False))
-
-
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one strict JSON object, empty or not."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "map<string,variant>")
-    one = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.coalesce(wrapped.isNotNull() & one & first.isNotNull(), F.lit(False))
-
-
 def with_document(df: DataFrame, text: Column, name: str, min_keys: int) -> DataFrame:
     """Parse ``text`` once and add ``<name>_ok`` and ``<name>_doc`` columns.
 

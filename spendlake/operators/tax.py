@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlake.functions.documents import (is_json_object, number_or_zero, strict_object,
-                                           trim_ws, unfence, variant_text)
+from spendlake.functions.documents import (number_or_zero, trim_ws, unfence, variant_text,
+                                           with_document)
 from spendlake.functions.money import exact_sum
 from spendlake.schemas import MONEY_SUM
 from spendlake.session import ship_with_tasks
@@ -63,8 +63,10 @@ SUMMARY_LINES = [("Summary", "Total Income", "total_income"),
 PERSONAL_LABELS = ["Name", "PAN", "Date of Birth", "Address"]
 
 
-def _doc(text: Column) -> Column:
-    return F.when(is_json_object(text), F.try_parse_json(text))
+def with_template(df: DataFrame, text: str = "template") -> DataFrame:
+    """Parse each template once: add ``valid`` and the document ``_doc`` (a variant)."""
+    parsed = with_document(df, F.col(text), "_tmpl", min_keys=0)
+    return parsed.withColumnRenamed("_tmpl_ok", "valid").withColumnRenamed("_tmpl_doc", "_doc")
 
 
 def _section(doc: Column, name: str) -> Column:
@@ -77,28 +79,25 @@ def _amounts(section: Column) -> Column:
     return F.transform_values(section, lambda _, x: number_or_zero(x, SUM_TYPE))
 
 
-def return_sections(text: Column) -> tuple[Column, Column]:
-    """``(income, deductions)`` amount maps of a return document's text."""
-    doc = _doc(text)
+def return_sections(doc: Column) -> tuple[Column, Column]:
+    """``(income, deductions)`` amount maps of a parsed return document."""
     return _amounts(_section(doc, INCOME)), _amounts(_section(doc, DEDUCTION))
 
 
-def parse_return_document(text: Column) -> list[Column]:
-    """Columns of a return document: validity, personal fields, amount maps, other keys."""
-    doc = _doc(text)
+def return_fields(doc: Column) -> list[Column]:
+    """Personal fields, amount maps and other top-level keys of a parsed return document."""
     top = F.try_variant_get(doc, "$", "map<string,variant>")
     personal = _section(doc, PERSONAL)
     fields = [variant_text(personal[key]).alias(col) for col, key in PERSONAL_FIELDS]
     others = F.sort_array(F.filter(F.map_keys(top), lambda k: ~k.isin(*SECTIONS)))
-    return [doc.isNotNull().alias("valid"), *fields,
-            _amounts(_section(doc, INCOME)).alias("income"),
-            _amounts(_section(doc, DEDUCTION)).alias("deductions"),
+    income, deductions = return_sections(doc)
+    return [*fields, income.alias("income"), deductions.alias("deductions"),
             others.alias("other_sections")]
 
 
 def tax_template_scan(templates: DataFrame) -> DataFrame:
     """Every template: whether it is a JSON object, its personal fields and amount sections."""
-    return templates.select("user_id", *parse_return_document(F.col("template")))
+    return with_template(templates).select("user_id", "valid", *return_fields(F.col("_doc")))
 
 
 def tax_rule_amounts(tx: DataFrame, rules: tuple[TaxRule, ...] = DEMO_RULES) -> DataFrame:
@@ -127,11 +126,13 @@ def fill_returns(templates: DataFrame, amounts: DataFrame,
     """Filled returns of users with ledger rows and a valid template.
 
     Each rule's key is replaced or added in its section when the section is an
-    object; absent sections stay absent. Carries the template text for export
-    alongside the filled ``income`` and ``deductions`` maps.
+    object; absent sections stay absent. Carries the template text and its
+    parsed document (``_doc``) for export alongside the filled ``income`` and
+    ``deductions`` maps.
     """
-    parsed = templates.select("user_id", "template", *parse_return_document(F.col("template")))
-    filled = parsed.filter("valid").drop("valid").join(amounts, "user_id")
+    parsed = with_template(templates).filter("valid").select(
+        "user_id", "template", "_doc", *return_fields(F.col("_doc")))
+    filled = parsed.join(amounts, "user_id")
     for rule in rules:
         section = SECTION_COLUMNS[rule.section]
         filled = filled.withColumn(section, _set_key(F.col(section), rule.key, F.col(rule.column)))
@@ -194,13 +195,12 @@ def tax_statement_lines(templates: DataFrame, tx: DataFrame) -> DataFrame:
     return statement_lines(with_totals(fill_returns(templates, tax_rule_amounts(tx))))
 
 
-def return_json(template: Column, rules: tuple[TaxRule, ...] = DEMO_RULES) -> Column:
-    """The template as compact JSON with each rule's key set in sections that exist.
+def return_json(doc: Column, rules: tuple[TaxRule, ...] = DEMO_RULES) -> Column:
+    """A parsed template as compact JSON with each rule's key set in sections that exist.
 
     Every other section and key passes through unchanged. Rule amounts are
     read from the columns named by the rules.
     """
-    doc = _doc(template)
     top = F.try_variant_get(doc, "$", "map<string,variant>")
     sections = {name: _section(doc, name) for name in SECTION_COLUMNS}
     filled = dict(sections)
@@ -220,14 +220,14 @@ def return_json(template: Column, rules: tuple[TaxRule, ...] = DEMO_RULES) -> Co
 def tax_return_export(templates: DataFrame, tx: DataFrame) -> DataFrame:
     """Each filled return as one compact JSON document, every template section kept."""
     filled = fill_returns(templates, tax_rule_amounts(tx))
-    return filled.select("user_id", return_json(F.col("template")).alias("return_json"))
+    return filled.select("user_id", return_json(F.col("_doc")).alias("return_json"))
 
 
 def generated_returns(templates: DataFrame, tx: DataFrame) -> DataFrame:
     """Filled returns with what was written into them and their totals."""
     returns = with_totals(fill_returns(templates, tax_rule_amounts(tx)))
     return returns.select(
-        "user_id", "template", "name", "pan", "date_of_birth", "address", "income", "deductions",
+        "user_id", "template", "_doc", "name", "pan", "date_of_birth", "address", "income", "deductions",
         "salary", "deduction_80d",
         F.col("income")[SALARY_KEY].alias("salary_set"),
         F.col("deductions")[DEDUCTION_80D_KEY].alias("deduction_80d_set"),
@@ -236,7 +236,7 @@ def generated_returns(templates: DataFrame, tx: DataFrame) -> DataFrame:
 
 def users_without_return(templates: DataFrame, tx: DataFrame) -> DataFrame:
     """Users with ledger rows but no valid template, with the reason."""
-    parsed = templates.select("user_id", *parse_return_document(F.col("template"))[:1])
+    parsed = with_template(templates).select("user_id", "valid")
     users = tx.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
     return (users.join(parsed, "user_id", "left").filter(~F.coalesce("valid", F.lit(False)))
             .select("user_id", F.when(F.col("valid").isNull(), F.lit("no template"))
@@ -298,10 +298,15 @@ def tax_model_map(templates: DataFrame, tx: DataFrame, mapper: Mapper) -> DataFr
 
 
 def model_documents(responses: DataFrame) -> DataFrame:
-    """Per user, the model's document text when it is a non-empty JSON object, else null."""
-    body = unfence(F.col("response"))
-    ok = F.col("response").isNotNull() & strict_object(body)
-    return responses.select("user_id", F.when(ok, trim_ws(body)).alias("model_json"))
+    """Per user, the model's return when it is a non-empty JSON object (else nulls).
+
+    The fence is removed and the answer parsed once; ``model_json`` is the
+    document's text and ``model_doc`` the parsed document.
+    """
+    body = responses.select("user_id", unfence(F.col("response")).alias("_body"))
+    parsed = with_document(body, F.col("_body"), "model", min_keys=1)
+    return parsed.select("user_id", F.when(F.col("model_ok"), trim_ws(F.col("_body")))
+                         .alias("model_json"), "model_doc")
 
 
 def tax_return_resolve(templates: DataFrame, tx: DataFrame, responses: DataFrame) -> DataFrame:
@@ -312,15 +317,14 @@ def tax_return_resolve(templates: DataFrame, tx: DataFrame, responses: DataFrame
     rules = fill_returns(templates, tax_rule_amounts(tx))
     chosen = rules.join(model_documents(responses), "user_id", "left")
     use_model = F.col("model_json").isNotNull()
-    model_income, model_deductions = return_sections(F.col("model_json"))
+    model_income, model_deductions = return_sections(F.col("model_doc"))
     picked = chosen.select(
         "user_id",
         F.when(use_model, F.lit("model")).otherwise(F.lit("rules")).alias("source"),
         F.when(use_model, model_income).otherwise(F.col("income")).alias("income"),
         F.when(use_model, model_deductions).otherwise(F.col("deductions")).alias("deductions"),
         F.when(use_model, F.col("model_json"))
-        .otherwise(return_json(F.col("template")))
-        .alias("return_json"))
+        .otherwise(return_json(F.col("_doc"))).alias("return_json"))
     return with_totals(picked)
 
 

@@ -58,7 +58,7 @@ def tax_return_generate(spark: SparkSession, tables_dir: str,
     path = out_dir(spark, "tax_return_generate", output)
     returns = stage(tax.generated_returns(t.tax_templates, t.expenses))
     tax.users_without_return(t.tax_templates, t.expenses).write.parquet(f"{path}/missing")
-    (returns.select(tax.return_json(F.col("template")))
+    (returns.select(tax.return_json(F.col("_doc")))
      .write.text(f"{path}/returns"))
     tax.statement_lines(returns).write.parquet(f"{path}/statement_lines")
     summary = returns.select("user_id", "salary_set", "deduction_80d_set", "total_income",

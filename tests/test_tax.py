@@ -139,5 +139,5 @@ def test_custom_rules_fill_their_sections(spark):
     assert filled[1].deductions["80G"] == D("100.01")
     assert filled[2].deductions is None
     docs = {r.user_id: json.loads(r.j) for r in tax.fill_returns(templates(spark), amounts, rules)
-            .select("user_id", tax.return_json(F.col("template"), rules).alias("j")).collect()}
+            .select("user_id", tax.return_json(F.col("_doc"), rules).alias("j")).collect()}
     assert docs[1]["IncomeDetails"]["Bonus"] == 1079.0 and docs[1]["Deduction"]["80G"] == 100.01
