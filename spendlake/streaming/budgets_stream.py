@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlake import schemas
 from spendlake.functions.ids import max_id
-from spendlake.operators.budgets import UPSERT_COLUMNS, latest_changes, merge_latest
+from spendlake.operators.budgets import KEYS, UPSERT_COLUMNS, latest_changes, merge_latest
 from spendlake.plans.common import out_dir, tables
-from spendlake.streaming.common import (latest_version, publish, read_stream, run_available,
-                                        start)
+from spendlake.session import stage
+from spendlake.streaming.common import (current_rows, publish, read_stream, run_available,
+                                        start, write_snapshot)
 
 PUBLISHED = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -23,9 +24,13 @@ PUBLISHED = T.StructType([
 ])
 
 
+COMPACT_EVERY = 20  # batches between snapshots of the budget change log
+
+
 def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (tables(spark, tables_dir).budgets.withColumn("is_new", F.lit(False))
-            .withColumn("last_change", F.lit(None).cast(PUBLISHED["last_change"].dataType)))
+            .withColumn("last_change", F.lit(None).cast(PUBLISHED["last_change"].dataType))
+            .select(*PUBLISHED.fieldNames()))
 
 
 def start_budget_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: str,
@@ -34,21 +39,28 @@ def start_budget_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: s
                                every: str | None = None) -> StreamingQuery:
     """Start keeping the budget table current as changes arrive, in any order.
 
-    Every micro-batch merges its per-key winners into the previous version of
-    the table and publishes a new version under ``<work_dir>/budgets``. The
-    table remembers which change set each limit, so a change arriving after a
-    newer one for the same key does not override it. A replayed batch rebuilds
-    the same version from the same predecessor.
+    The table is the stored budgets plus a change log under
+    ``<work_dir>/budgets``: each micro-batch merges its per-key winners into
+    the current rows of the keys it touches and writes only those rows (and
+    inserted keys) as version ``batch_id``. Rows remember which change set
+    their limit, so a change arriving after a newer one for the same key does
+    not override it. A replayed batch rewrites the same version from the same
+    predecessors; every ``COMPACT_EVERY`` batches a snapshot lets readers skip
+    older versions.
     """
     t = tables(spark, tables_dir)
-    published = f"{work_dir}/budgets"
+    log_root = f"{work_dir}/budgets"
     base = _base(spark, tables_dir)
+    base_max = max_id(base)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = latest_version(spark, published, PUBLISHED, before=batch_id)
-        current = base if current is None else current
-        merged = merge_latest(current, latest_changes(batch), max_id(current))
-        publish(merged.select(*PUBLISHED.fieldNames()), published, batch_id)
+        before = stage(current_rows(spark, log_root, PUBLISHED, ["id"], base, before=batch_id))
+        winners = latest_changes(batch)
+        touched = before.join(winners.select(*KEYS), KEYS, "left_semi")
+        merged = merge_latest(touched, winners, max(base_max, max_id(before)))
+        publish(merged.select(*PUBLISHED.fieldNames()), log_root, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            write_snapshot(spark, log_root, PUBLISHED, ["id"], batch_id, base)
 
     changes = read_stream(spark, source or t.path("budget_changes"), schemas.BUDGET_CHANGES,
                           max_files_per_trigger)
@@ -58,9 +70,10 @@ def start_budget_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: s
 
 
 def current_budgets(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
-    """The newest published budget table (the stored one before any change arrived)."""
-    final = latest_version(spark, f"{work_dir}/budgets", PUBLISHED)
-    return (_base(spark, tables_dir) if final is None else final).select(*UPSERT_COLUMNS)
+    """The budget table as of the last processed micro-batch."""
+    current = current_rows(spark, f"{work_dir}/budgets", PUBLISHED, ["id"],
+                           _base(spark, tables_dir))
+    return current.select(*UPSERT_COLUMNS)
 
 
 def budget_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

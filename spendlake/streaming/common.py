@@ -72,14 +72,43 @@ def publish(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(versioned_path(root, batch_id))
 
 
-def latest_version(spark: SparkSession, root: str, schema: T.StructType,
-                   before: int | None = None) -> DataFrame | None:
-    """The newest published version (older than ``before`` when given), or None."""
-    with_version = T.StructType(list(schema.fields) + [T.StructField("version", T.LongType())])
-    versions = read_or_empty(spark, root, with_version)
+def _snapshots(log_root: str) -> str:
+    return f"{log_root}_snapshots"
+
+
+def current_rows(spark: SparkSession, log_root: str, schema: T.StructType, keys: list[str],
+                 base: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    """The newest version of every key in a change log (null keys included).
+
+    The log holds one version per micro-batch under ``version=<batch id>``.
+    Reads the newest snapshot and only the versions after it (the filter on
+    the ``version`` partition column prunes older folders from the scan);
+    before the first snapshot, ``base`` rows count as the oldest version.
+    With ``before``, only versions and snapshots older than that batch count,
+    so a replayed batch sees exactly the input it saw the first time.
+    """
+    with_upto = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())])
+    snaps = read_or_empty(spark, _snapshots(log_root), with_upto)
+    logged = T.StructType(list(schema.fields) + [T.StructField("version", T.LongType())])
+    log = read_or_empty(spark, log_root, logged)
     if before is not None:
-        versions = versions.filter(F.col("version") < before)
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return spark.read.schema(schema).parquet(versioned_path(root, newest))
+        snaps = snaps.filter(F.col("upto") < before)
+        log = log.filter(F.col("version") < before)
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is not None:
+        older = snaps.filter(F.col("upto") == upto).withColumnRenamed("upto", "version")
+        log = older.unionByName(log.filter(F.col("version") > upto))
+    elif base is not None:
+        log = base.select(*schema.fieldNames(), F.lit(-1).cast("long").alias("version")) \
+            .unionByName(log)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("version")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def write_snapshot(spark: SparkSession, log_root: str, schema: T.StructType, keys: list[str],
+                   batch_id: int, base: DataFrame | None = None) -> None:
+    """Record the current rows as of ``batch_id`` so readers skip the versions they cover."""
+    current = current_rows(spark, log_root, schema, keys, base, before=batch_id + 1)
+    current.write.mode("overwrite").parquet(f"{_snapshots(log_root)}/upto={batch_id}")

@@ -21,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from spendlake import schemas
 from spendlake.functions.money import zero_sum
 from spendlake.plans.common import out_dir, tables
-from spendlake.sources.ledger_store import read_or_empty
-from spendlake.streaming.common import publish, read_stream, run_available, start
+from spendlake.streaming.common import (current_rows, publish, read_stream, run_available,
+                                        start, write_snapshot)
 
 
 PAIRS = T.StructType([
@@ -54,39 +54,13 @@ def _start(aggregated: DataFrame, work_dir: str, keys: list[str], every: str | N
     def write(batch: DataFrame, batch_id: int) -> None:
         publish(batch, changes, batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
-            snapshot = current_rows(batch.sparkSession, changes, schema, keys)
-            snapshot.write.mode("overwrite").parquet(f"{_snapshots(changes)}/upto={batch_id}")
+            write_snapshot(batch.sparkSession, changes, schema, keys, batch_id)
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     return start(writer, every)
 
 
-def _snapshots(changes: str) -> str:
-    return f"{changes}_snapshots"
-
-
-def current_rows(spark: SparkSession, changes: str, schema: T.StructType,
-                 keys: list[str]) -> DataFrame:
-    """The newest version of every key in a change log (null keys included).
-
-    Reads the newest snapshot and only the versions after it; the filter on
-    the ``version`` partition column prunes the older folders from the scan.
-    """
-    snaps = read_or_empty(spark, _snapshots(changes),
-                          T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())]))
-    upto = snaps.agg(F.max("upto")).first()[0]
-    logged = T.StructType(list(schema.fields) + [T.StructField("version", T.LongType())])
-    log = read_or_empty(spark, changes, logged)
-    if upto is not None:
-        base = snaps.filter(F.col("upto") == upto).withColumnRenamed("upto", "version")
-        log = base.unionByName(log.filter(F.col("version") > upto))
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("version")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def kpis_from_pairs(pairs: DataFrame) -> DataFrame:
     """Per-user headline metrics from per-(user, category) running totals."""
     total = F.sum("total")

@@ -175,3 +175,27 @@ def test_change_log_snapshots_keep_results_exact(spark, tmp_path, monkeypatch):
     got = metrics_stream.dashboard_kpis_stream(spark, tables, work, src, 1)
     assert sorted(got.collect()) == sorted(dashboard_kpis(fx.ledger(spark), ["user_id"]).collect())
     assert (tmp_path / "work" / "changes_snapshots").exists()
+
+
+def test_budget_stream_with_snapshots_matches_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(budgets_stream, "COMPACT_EVERY", 1)
+    tables = tables_dir(spark, tmp_path)
+    src, work = str(tmp_path / "in"), str(tmp_path / "work")
+    at = [fx.T0 + dt.timedelta(hours=h) for h in range(6)]
+    parts = [[(1, 1, "Food", D("120.00"), at[3]), (2, 2, "Food", D("5.00"), at[1])],
+             [(3, 1, "Food", D("150.00"), at[0]), (4, 2, "Food", D("6.00"), at[2]),
+              (5, 3, "Other", D("7.00"), at[1])],
+             [(6, 2, "Food", D("4.00"), at[2]), (7, 3, "Other", D("8.00"), at[0]),
+              (8, 1, "Shopping", D("50.00"), at[5])]]
+    for i, rows in enumerate(parts):
+        write_part(src, f"p{i}", schemas.BUDGET_CHANGES, rows, i)
+    final = budgets_stream.budget_upsert_stream(spark, tables, work, src, 1)
+    changes = spark.createDataFrame([r for p in parts for r in p], schemas.BUDGET_CHANGES)
+    expected = budgets.budget_upsert(fx.budgets(spark), changes)
+
+    def key(r):
+        return (r.user_id, r.category, r.monthly_limit, r.created_at, r.is_new)
+
+    assert sorted(map(key, final.collect())) == sorted(map(key, expected.collect()))
+    ids = [r.id for r in final.collect()]
+    assert len(ids) == len(set(ids)) and max(ids) == 7
