@@ -28,13 +28,21 @@ def trim_ws(text: Column) -> Column:
     return F.regexp_replace(text, rf"^{_WS}+|{_WS}+$", "")
 
 
-def unfence(text: Column) -> Column:
-    """Trimmed text with an opening fence and the last three characters removed."""
-    t = trim_ws(text)
-    n = F.length(t)
-    return (F.when(t.startswith(FENCE + "json"), t.substr(F.lit(8), n - 10))
-            .when(t.startswith(FENCE), t.substr(F.lit(4), n - 6))
-            .otherwise(t))
+def strip_fence(trimmed: Column) -> Column:
+    """Remove an opening fence and the last three characters from already trimmed text."""
+    n = F.length(trimmed)
+    return (F.when(trimmed.startswith(FENCE + "json"), trimmed.substr(F.lit(8), n - 10))
+            .when(trimmed.startswith(FENCE), trimmed.substr(F.lit(4), n - 6))
+            .otherwise(trimmed))
+
+
+def with_unfenced(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: ``text`` trimmed, with an opening fence and the last three characters
+    removed. The trimmed text is its own projection, so the trimming regex runs once
+    per row rather than once per branch of the fence test."""
+    trimmed = f"_{out}_trimmed"
+    return (df.withColumn(trimmed, trim_ws(F.col(text)))
+            .withColumn(out, strip_fence(F.col(trimmed))).drop(trimmed))
 
 
 def with_document(df: DataFrame, text: Column, name: str, min_keys: int) -> DataFrame:
@@ -81,3 +89,16 @@ def number_or_zero(v: Column, decimal_type: str) -> Column:
     """A JSON number rounded half up into ``decimal_type``; any other value gives 0."""
     return F.when(is_number(v), F.try_variant_get(v, "$", decimal_type)).otherwise(
         F.lit(0).cast(decimal_type))
+
+
+def filter_parsed(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on the result of a parse without parsing twice.
+
+    Catalyst pushes a filter below the projections it reads from and puts the
+    projected expressions into the filter, so a filter on a parse result would
+    run the whole parse once in the filter and again in the projection. A
+    column holding the task's partition id is not deterministic, so a filter
+    that also reads it stays above the projection that computes it.
+    """
+    guarded = df.withColumn("_guard", F.spark_partition_id())
+    return guarded.filter(condition & (F.col("_guard") >= 0)).drop("_guard")

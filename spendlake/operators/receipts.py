@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlake.functions.documents import (field, is_number, trim_ws, unfence, variant_text,
-                                           with_document)
+from spendlake.functions.documents import (field, is_number, trim_ws, variant_text,
+                                           filter_parsed, with_document, with_unfenced)
 from spendlake.functions.vocabulary import Vocabulary
 from spendlake.operators.ledger import VENDOR_MAX, first_failure, positive, vendor_present
 from spendlake.schemas import MONEY
@@ -43,7 +43,7 @@ def parse_answers(answers: DataFrame) -> DataFrame:
     The fence is removed and the text parsed once per answer; later field
     reads use the ``_doc`` variant column.
     """
-    body = answers.withColumn("_body", unfence(F.col("response")))
+    body = with_unfenced(answers, "response", "_body")
     parsed = with_document(body, F.col("_body"), "answer", min_keys=1)
     return (parsed.withColumnRenamed("answer_ok", "parsed")
             .withColumn("json_text", F.when(F.col("parsed"), trim_ws(F.col("_body"))))
@@ -57,13 +57,13 @@ def responses_parse(responses: DataFrame) -> DataFrame:
                                            "json_text")
 
 
-def document_amount(raw: Column) -> Column:
+def document_amount(raw: Column, text: Column) -> Column:
     """total_amount as money: a JSON number, or a string holding a plain decimal, else 0.
 
+    ``raw`` is the value as a variant and ``text`` its trimmed string form.
     Rounding is half up to two decimals; a value that does not fit
     decimal(10,2) is null.
     """
-    text = trim_ws(F.try_variant_get(raw, "$", "string"))
     plain_text = (F.schema_of_variant(raw) == "STRING") & text.rlike(_PLAIN_DECIMAL)
     return (F.when(is_number(raw), F.try_variant_get(raw, "$", MONEY.simpleString()))
             .when(F.coalesce(plain_text, F.lit(False)), text.try_cast(MONEY))
@@ -87,20 +87,23 @@ def document_fields(docs: DataFrame, prefix: str = "") -> DataFrame:
     raw = {k: f"_raw_{k}" for k in ("vendor", "total_amount", "date", "category")}
     for key, col in raw.items():
         docs = docs.withColumn(col, field(F.col("_doc"), f"$.{key}"))
+    docs = docs.withColumn("_amount_text", trim_ws(F.try_variant_get(F.col(raw["total_amount"]),
+                                                                    "$", "string")))
     vendor = F.coalesce(variant_text(F.col(raw["vendor"])), F.lit(""))
     docs = (docs.withColumn(prefix + "vendor", vendor)
-            .withColumn(prefix + "amount", document_amount(F.col(raw["total_amount"])))
+            .withColumn(prefix + "amount", document_amount(F.col(raw["total_amount"]),
+                                                           F.col("_amount_text")))
             .withColumn(prefix + "transaction_date",
                         document_date(F.col(raw["date"]), F.to_date("responded_at")))
             .withColumn(prefix + "category", variant_text(F.col(raw["category"])))
             .withColumn(prefix + "description",
                         F.concat(F.lit(DESCRIPTION_PREFIX), F.col(prefix + "vendor"))))
-    return docs.drop(*raw.values())
+    return docs.drop(*raw.values(), "_amount_text")
 
 
 def receipts_normalize(responses: DataFrame) -> DataFrame:
     """Ledger fields of every answer that parses, with defaults for missing values."""
-    docs = parse_answers(responses).filter("parsed")
+    docs = filter_parsed(parse_answers(responses), F.col("parsed"))
     return document_fields(docs).select("receipt_id", "attempt", "user_id", "vendor", "amount",
                                         "transaction_date", "category", "description")
 

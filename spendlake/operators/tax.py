@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlake.functions.documents import (number_or_zero, trim_ws, unfence, variant_text,
-                                           with_document)
+from spendlake.functions.documents import (filter_parsed, number_or_zero, trim_ws,
+                                           variant_text, with_document, with_unfenced)
 from spendlake.functions.money import exact_sum
 from spendlake.schemas import MONEY_SUM
 from spendlake.session import ship_with_tasks
@@ -130,7 +130,7 @@ def fill_returns(templates: DataFrame, amounts: DataFrame,
     parsed document (``_doc``) for export alongside the filled ``income`` and
     ``deductions`` maps.
     """
-    parsed = with_template(templates).filter("valid").select(
+    parsed = filter_parsed(with_template(templates), F.col("valid")).select(
         "user_id", "template", "_doc", *return_fields(F.col("_doc")))
     filled = parsed.join(amounts, "user_id")
     for rule in rules:
@@ -303,7 +303,7 @@ def model_documents(responses: DataFrame) -> DataFrame:
     The fence is removed and the answer parsed once; ``model_json`` is the
     document's text and ``model_doc`` the parsed document.
     """
-    body = responses.select("user_id", unfence(F.col("response")).alias("_body"))
+    body = with_unfenced(responses.select("user_id", "response"), "response", "_body")
     parsed = with_document(body, F.col("_body"), "model", min_keys=1)
     return parsed.select("user_id", F.when(F.col("model_ok"), trim_ws(F.col("_body")))
                          .alias("model_json"), "model_doc")

@@ -61,3 +61,11 @@ def test_running_sums_window_over_id_chunks(spark, sf_dir):
 def test_duplicate_search_shuffles_hashes_before_text(spark, sf_dir):
     text = plan(ledger_jobs.identical_ledger_rows(spark, sf_dir))
     assert "xxhash64" in text and "LeftSemi" in text
+
+
+def test_parse_filters_stay_above_the_parse(spark, sf_dir):
+    from spendlake.operators import receipts
+    text = plan(receipts.receipts_normalize(Tables(spark, sf_dir).receipt_responses))
+    filters = [line for line in text.splitlines() if "Filter" in line]
+    assert filters and all("regexp_replace" not in line and "parse_json" not in line
+                           for line in filters)
