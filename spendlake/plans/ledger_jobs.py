@@ -41,14 +41,18 @@ def manual_entry_ingest(spark: SparkSession, tables_dir: str,
 def ingest_entries(store: LedgerStore, entries: DataFrame, vocab, load_id: str | None = None):
     """Load entries into ``store``: append accepted rows, quarantine the others.
 
-    Returns ``(appended, quarantined)`` for this load.
+    Entries already appended or quarantined by an earlier load are dropped
+    first, so a rerun or a replayed micro-batch adds nothing twice. Returns
+    ``(appended, quarantined)`` for this load.
     """
     at = load_time()
-    rows = stage(ledger.manual_entries(entries, vocab))
+    rows = stage(ledger.manual_entries(entries, vocab)
+                 .join(store.decided_keys("entry_id"), "entry_id", "left_anti"))
     accepted = rows.filter("accepted").drop("accepted", "reject_reason", "submitted_at")
     rejected = rows.filter(~F.col("accepted")).drop("accepted")
-    appended = store.append(accepted, "entry_id", at, load_id)
-    quarantined = store.quarantine(rejected, "entry_id", "validation", at, load_id)
+    appended = store.append(accepted, "entry_id", at, load_id, undecided=True)
+    quarantined = store.quarantine(rejected, "entry_id", "validation", at, load_id,
+                                   undecided=True)
     return appended, quarantined
 
 

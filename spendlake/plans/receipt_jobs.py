@@ -81,10 +81,10 @@ def ingest_answers(store: LedgerStore, answers: DataFrame, corrections: DataFram
     classified = stage(receipts.classify_receipts(answers, corrections, vocab)
                        .join(store.decided_keys("receipt_id"), "receipt_id", "left_anti"))
     accepted = classified.filter(F.col("status") == receipts.ACCEPTED).select(*LEDGER_FIELDS)
-    appended = store.append(accepted, "receipt_id", at, load_id)
+    appended = store.append(accepted, "receipt_id", at, load_id, undecided=True)
     rejected = classified.filter(F.col("status").isin(receipts.PARSE_REJECT,
                                                        receipts.VALIDATION_REJECT))
-    store.quarantine(rejected, "receipt_id", F.col("status"), at, load_id)
+    store.quarantine(rejected, "receipt_id", F.col("status"), at, load_id, undecided=True)
     if failed_path:
         (classified.filter(F.col("status") == receipts.FAILED)
          .select("receipt_id", "user_id", "reject_reason")

@@ -102,13 +102,15 @@ class LedgerStore:
         return done.filter(F.col(key).isNotNull())
 
     def append(self, rows: DataFrame, key: str, created_at: dt.datetime,
-               load_id: str | None = None) -> DataFrame:
+               load_id: str | None = None, undecided: bool = False) -> DataFrame:
         """Append ``rows`` (ledger columns without ``id`` and ``created_at``, plus ``key``).
 
-        Returns this load's appended rows as stored.
+        Rows whose key is already appended or quarantined are skipped, unless
+        the caller has removed them already (``undecided``). Returns this
+        load's appended rows as stored.
         """
         load_id = load_id or uuid.uuid4().hex
-        fresh = rows.join(self.decided_keys(key), key, "left_anti")
+        fresh = rows if undecided else rows.join(self.decided_keys(key), key, "left_anti")
         numbered = dense_ids(fresh, self.high_water(), "id", order_by=[key])
         out = numbered.withColumn("created_at", F.lit(created_at).cast(schemas.TS))
         for k in KEY_COLUMNS:
@@ -119,13 +121,15 @@ class LedgerStore:
         return self.appended().filter(F.col("load_id") == load_id)
 
     def quarantine(self, rejected: DataFrame, key: str, stage: str | Column, at: dt.datetime,
-                   load_id: str | None = None) -> DataFrame:
+                   load_id: str | None = None, undecided: bool = False) -> DataFrame:
         """Record rejected rows (``key``, ``reject_reason`` and any payload) once per key.
 
-        ``stage`` names the step that rejected them, as text or as a column.
+        ``stage`` names the step that rejected them, as text or as a column;
+        ``undecided`` says the caller already removed keys decided earlier.
         """
         load_id = load_id or uuid.uuid4().hex
-        fresh = rejected.join(self.decided_keys(key), key, "left_anti")
+        fresh = rejected if undecided else rejected.join(self.decided_keys(key), key,
+                                                         "left_anti")
         stage_col = F.lit(stage) if isinstance(stage, str) else stage
         fresh = fresh.withColumn("_stage", stage_col)
         payload = [c for c in fresh.columns if c not in (key, "reject_reason", "_stage")]
