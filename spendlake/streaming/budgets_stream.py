@@ -12,6 +12,7 @@ from spendlake.functions.ids import max_id
 from spendlake.operators.budgets import KEYS, UPSERT_COLUMNS, latest_changes, merge_latest
 from spendlake.plans.common import out_dir, tables
 from spendlake.session import stage
+from spendlake.sources.ledger_store import read_or_empty
 from spendlake.streaming.common import (current_rows, publish, read_stream, run_available,
                                         start, write_snapshot)
 
@@ -25,6 +26,7 @@ PUBLISHED = T.StructType([
 
 
 COMPACT_EVERY = 20  # batches between snapshots of the budget change log
+LOGGED = T.StructType(list(PUBLISHED.fields) + [T.StructField("version", T.LongType())])
 
 
 def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,8 +43,9 @@ def start_budget_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: s
 
     The table is the stored budgets plus a change log under
     ``<work_dir>/budgets``: each micro-batch merges its per-key winners into
-    the current rows of the keys it touches and writes only those rows (and
-    inserted keys) as version ``batch_id``. Rows remember which change set
+    the current rows of the keys it touches (only those rows are gathered and
+    shuffled) and writes only those rows and inserted keys as version
+    ``batch_id``. Rows remember which change set
     their limit, so a change arriving after a newer one for the same key does
     not override it. A replayed batch rewrites the same version from the same
     predecessors; every ``COMPACT_EVERY`` batches a snapshot lets readers skip
@@ -54,10 +57,11 @@ def start_budget_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: s
     base_max = max_id(base)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        before = stage(current_rows(spark, log_root, PUBLISHED, ["id"], base, before=batch_id))
-        winners = latest_changes(batch)
-        touched = before.join(winners.select(*KEYS), KEYS, "left_semi")
-        merged = merge_latest(touched, winners, max(base_max, max_id(before)))
+        winners = stage(latest_changes(batch))
+        touched = current_rows(spark, log_root, PUBLISHED, ["id"], base, before=batch_id,
+                               only=winners.select(*KEYS))
+        logged = read_or_empty(spark, log_root, LOGGED).filter(F.col("version") < batch_id)
+        merged = merge_latest(touched, winners, max(base_max, max_id(logged)))
         publish(merged.select(*PUBLISHED.fieldNames()), log_root, batch_id)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             write_snapshot(spark, log_root, PUBLISHED, ["id"], batch_id, base)

@@ -77,7 +77,8 @@ def _snapshots(log_root: str) -> str:
 
 
 def current_rows(spark: SparkSession, log_root: str, schema: T.StructType, keys: list[str],
-                 base: DataFrame | None = None, before: int | None = None) -> DataFrame:
+                 base: DataFrame | None = None, before: int | None = None,
+                 only: DataFrame | None = None) -> DataFrame:
     """The newest version of every key in a change log (null keys included).
 
     The log holds one version per micro-batch under ``version=<batch id>``.
@@ -85,7 +86,9 @@ def current_rows(spark: SparkSession, log_root: str, schema: T.StructType, keys:
     the ``version`` partition column prunes older folders from the scan);
     before the first snapshot, ``base`` rows count as the oldest version.
     With ``before``, only versions and snapshots older than that batch count,
-    so a replayed batch sees exactly the input it saw the first time.
+    so a replayed batch sees exactly the input it saw the first time. With
+    ``only``, rows are first semi-joined to it on its columns, so the newest
+    version is computed (and shuffled) for those rows alone.
     """
     with_upto = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())])
     snaps = read_or_empty(spark, _snapshots(log_root), with_upto)
@@ -101,6 +104,8 @@ def current_rows(spark: SparkSession, log_root: str, schema: T.StructType, keys:
     elif base is not None:
         log = base.select(*schema.fieldNames(), F.lit(-1).cast("long").alias("version")) \
             .unionByName(log)
+    if only is not None:
+        log = log.join(only, only.columns, "left_semi")
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("version")).alias("_v"))
