@@ -22,18 +22,21 @@ def budget_status_report(spark: SparkSession, tables_dir: str, as_of: dt.date =
 def budget_status_all_months(spark: SparkSession, tables_dir: str,
                              first_month: dt.date = DEFAULT_FIRST_MONTH,
                              last_month: dt.date = DEFAULT_LAST_MONTH) -> DataFrame:
+    """Status of every budget in every month of a range, against today's limits."""
     t = tables(spark, tables_dir)
     return budgets.budget_status_all_months(t.budgets, t.expenses, first_month, last_month)
 
 
 def users_over_budget(spark: SparkSession, tables_dir: str,
                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per user, how many budgets are Over Budget or in Warning in ``as_of``'s month."""
     t = tables(spark, tables_dir)
     return budgets.users_over_budget(budgets.budget_status_report(t.budgets, t.expenses, as_of))
 
 
 def month_transactions(spark: SparkSession, tables_dir: str,
                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Ledger rows dated in ``as_of``'s calendar month."""
     t = tables(spark, tables_dir)
     return budgets.month_transactions(t.expenses, as_of).select(
         "id", "user_id", "vendor", "amount", "category", "transaction_date", "source_type")
@@ -41,6 +44,7 @@ def month_transactions(spark: SparkSession, tables_dir: str,
 
 def budget_vs_spend(spark: SparkSession, tables_dir: str,
                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Chart data: each budget's limit and this month's spending as two series."""
     t = tables(spark, tables_dir)
     return budgets.budget_vs_spend(budgets.budget_summary(t.budgets, t.expenses, as_of))
 
@@ -57,16 +61,19 @@ def budget_upsert(spark: SparkSession, tables_dir: str, output: str | None = Non
 
 
 def budget_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near and exceeded alerts of manual entries against month-to-date spending."""
     t = tables(spark, tables_dir)
     return alerts.budget_alerts(t.expenses, t.budgets)
 
 
 def budget_alerts_summary_mode(spark: SparkSession, tables_dir: str,
                                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Alerts from ``as_of``'s month summary plus each entry's amount again."""
     t = tables(spark, tables_dir)
     return alerts.budget_alerts_summary_mode(t.expenses, t.budgets, as_of)
 
 
 def alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and month, how many near and exceeded alerts were raised."""
     t = tables(spark, tables_dir)
     return alerts.alert_counts(alerts.budget_alerts(t.expenses, t.budgets))

@@ -12,7 +12,8 @@ from spendlake.operators import budgets, spending, suggest
 from spendlake.plans.common import DEFAULT_AS_OF, DEFAULT_VOCABULARY, tables
 
 
-def dashboard(tx: DataFrame, budget_table: DataFrame, as_of: dt.date, recent: int = 10) -> DataFrame:
+def dashboard(tx: DataFrame, budget_table: DataFrame, as_of: dt.date,
+              recent: int = 10) -> DataFrame:
     """One row per user with every panel of the dashboard page.
 
     Each panel is its own query — headline metrics, category shares, recent
@@ -43,11 +44,13 @@ def dashboard(tx: DataFrame, budget_table: DataFrame, as_of: dt.date, recent: in
 
 def dashboard_view(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                    recent: int = 10) -> DataFrame:
+    """One row per user with headline metrics, category shares, recent rows and budget bars."""
     t = tables(spark, tables_dir)
     return dashboard(t.expenses, t.budgets, as_of, recent)
 
 
 def category_suggest(spark: SparkSession, tables_dir: str,
                      vocabulary: str = DEFAULT_VOCABULARY) -> DataFrame:
+    """Suggested vocabulary categories for rows with a missing or unknown category."""
     t = tables(spark, tables_dir)
     return suggest.category_suggest(t.expenses, load_vocabulary(t.categories, vocabulary))

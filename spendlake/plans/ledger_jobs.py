@@ -24,16 +24,19 @@ def ledger_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transaction_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger row flagged valid (non-empty vendor, positive amount) or not."""
     return ledger.transaction_validate(tables(spark, tables_dir).expenses)
 
 
 def table_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries fitted to the ledger schema with defaults, rounding and a conformance flag."""
     entries = tables(spark, tables_dir).expense_entries.drop("submitted_at")
     return ledger.table_conform(entries)
 
 
 def manual_entry_ingest(spark: SparkSession, tables_dir: str,
                         vocabulary: str = DEFAULT_VOCABULARY) -> DataFrame:
+    """Distinct entries as ledger rows marked accepted or rejected, nothing written."""
     t = tables(spark, tables_dir)
     return ledger.manual_entry_ingest(t.expense_entries, load_vocabulary(t.categories, vocabulary))
 
@@ -74,6 +77,7 @@ def ledger_batch_ingest(spark: SparkSession, tables_dir: str,
 
 
 def identical_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of rows equal in every column but id and creation time."""
     return ledger.identical_ledger_rows(tables(spark, tables_dir).expenses)
 
 
@@ -91,7 +95,8 @@ def ledger_export_by_month(spark: SparkSession, tables_dir: str,
     staged = (tx.withColumn("month", ledger.month_of(F.col("transaction_date")))
               .repartitionByRange("month", "id"))
     staged.write.partitionBy("month").parquet(path)
-    back_schema = T.StructType(list(schemas.EXPENSES.fields) + [T.StructField("month", T.DateType())])
+    back_schema = T.StructType(list(schemas.EXPENSES.fields)
+                               + [T.StructField("month", T.DateType())])
     written = spark.read.schema(back_schema).parquet(path)
     return ledger.month_folder_summary(written)
 

@@ -24,31 +24,37 @@ LEDGER_FIELDS = ["receipt_id", "user_id", "vendor", "amount", "category", "trans
 
 
 def receipt_image_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The uploaded files that are jpg, jpeg or png images."""
     files = tables(spark, tables_dir).receipt_images
     return image_files(files).select("receipt_id", "user_id", "path", "modification_time",
                                      "length")
 
 
 def responses_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every extractor answer split into parsed JSON text or a reject."""
     return receipts.responses_parse(tables(spark, tables_dir).receipt_responses)
 
 
 def receipts_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger fields of every parsed answer, with defaults for missing values."""
     return receipts.receipts_normalize(tables(spark, tables_dir).receipt_responses)
 
 
 def category_resolve(spark: SparkSession, tables_dir: str,
                      vocabulary: str = DEFAULT_VOCABULARY) -> DataFrame:
+    """Every ledger row's category mapped onto the vocabulary."""
     t = tables(spark, tables_dir)
     return receipts.category_resolve(t.expenses, load_vocabulary(t.categories, vocabulary))
 
 
 def receipt_corrections_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per receipt, the latest non-null reviewer value of each field."""
     return receipts.receipt_corrections_latest(tables(spark, tables_dir).receipt_corrections)
 
 
 def receipt_reject_summary(spark: SparkSession, tables_dir: str,
                            vocabulary: str = DEFAULT_VOCABULARY) -> DataFrame:
+    """Per user, receipts accepted and failed at extraction, parsing or validation."""
     t = tables(spark, tables_dir)
     classified = receipts.classify_receipts(t.receipt_responses, t.receipt_corrections,
                                             load_vocabulary(t.categories, vocabulary))

@@ -9,52 +9,65 @@ from spendlake.plans.common import tables
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total spent, mean, row count and distinct categories over the whole ledger."""
     return spending.dashboard_kpis(tables(spark, tables_dir).expenses)
 
 
 def dashboard_kpis_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline metrics for every user."""
     return spending.dashboard_kpis(tables(spark, tables_dir).expenses, ["user_id"])
 
 
 def spend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time total and share per category over the whole ledger."""
     return spending.spend_by_category(tables(spark, tables_dir).expenses)
 
 
 def spend_by_category_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time total and share per user and category."""
     return spending.spend_by_category(tables(spark, tables_dir).expenses, ["user_id"])
 
 
 def ledger_quick_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and total of the whole ledger; one row even when empty."""
     return spending.ledger_quick_stats(tables(spark, tables_dir).expenses)
 
 
 def ledger_quick_stats_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and total per user."""
     return spending.ledger_quick_stats(tables(spark, tables_dir).expenses, ["user_id"])
 
 
 def latest_n_kpis(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
+    """Headline metrics over each user's ``n`` newest rows."""
     return spending.latest_n_kpis(tables(spark, tables_dir).expenses, n)
 
 
 def latest_n_spend_by_category(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
+    """Category totals and shares over each user's ``n`` newest rows."""
     return spending.latest_n_spend_by_category(tables(spark, tables_dir).expenses, n)
 
 
 def list_transactions(spark: SparkSession, tables_dir: str, n: int | None = 100) -> DataFrame:
+    """The ``n`` newest ledger rows with their position (0 or None: all rows)."""
     return spending.list_transactions(tables(spark, tables_dir).expenses, n)
 
 
 def list_transactions_by_user(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Each user's ``n`` newest rows with their position."""
     return spending.list_transactions_by_user(tables(spark, tables_dir).expenses, n)
 
 
 def recent_transactions(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Each user's recent rows with a rupee amount text and a one-line label."""
     return spending.recent_transactions(tables(spark, tables_dir).expenses, n)
 
 
 def dashboard_kpis_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user totals with sketch estimates of distinct categories and vendors."""
     return spending.dashboard_kpis_approx(tables(spark, tables_dir).expenses)
 
 
 def amount_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: row count, approximate median and 90th percentile amount."""
     return spending.amount_percentiles_approx(tables(spark, tables_dir).expenses)

@@ -21,20 +21,24 @@ def tax_template_scan(spark: SparkSession, tables_dir: str,
 
 
 def tax_rule_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, the demo mapping's salary and 80D amounts."""
     return tax.tax_rule_amounts(tables(spark, tables_dir).expenses)
 
 
 def tax_template_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's template with Salary and 80D set where their sections exist."""
     t = tables(spark, tables_dir)
     return tax.tax_template_fill(t.tax_templates, t.expenses)
 
 
 def tax_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total income, total deductions and taxable income of each filled return."""
     t = tables(spark, tables_dir)
     return tax.tax_summary(t.tax_templates, t.expenses)
 
 
 def tax_statement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each filled return as its twelve printed lines."""
     t = tables(spark, tables_dir)
     return tax.tax_statement_lines(t.tax_templates, t.expenses)
 
@@ -75,6 +79,7 @@ def tax_model_map(spark: SparkSession, tables_dir: str, mapper: tax.Mapper,
 
 
 def tax_return_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, totals of the model's return when usable, else the rule-based one."""
     t = tables(spark, tables_dir)
     resolved = tax.tax_return_resolve(t.tax_templates, t.expenses, t.tax_model_responses)
     return resolved.select(*tax.RESOLVE_COLUMNS)
