@@ -46,6 +46,8 @@ COUNTED = 4_000_000
 MOST_MATCHES = 12
 #: Cost of comparing two sets, in looked-up prefix entries.
 COMPARISON = 40.0
+#: Size of the table that sorts out texts before they are shuffled: at most 4 MB in 64-bit words.
+SIEVE_BITS = 1 << 24
 #: Members and asking documents that meet in one block.
 BLOCK_MEMBERS = 256
 BLOCK_ASKING = 2_048
@@ -93,21 +95,31 @@ def _prefix(found: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tupl
 
 
 def _prefixes(frequent):
-    """Entries (shingle, doc, size, matches) of the documents' prefixes."""
-    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The prefix of each document that has shingles, and how many of it a partner must share."""
+    def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         values, counts = frequent.value
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start:start + 500]
-                found = [_prefix(shingle_set(t), values, counts) for t in part["text"]]
-                sizes = [len(p) for p, _ in found]
-                if sum(sizes):
-                    yield pd.DataFrame({
-                        "shingle": np.concatenate([p for p, _ in found]).view(np.int64),
-                        "doc": np.repeat(part["doc"].to_numpy(), sizes),
-                        "n": np.repeat(part["n"].to_numpy(), sizes).astype(np.int32),
-                        "m": np.repeat([m for _, m in found], sizes).astype(np.int32)})
-    return entries
+            rows = []
+            for doc, text in zip(batch["doc"], batch["text"]):
+                found = shingle_set(text)
+                if len(found):
+                    prefix, matches = _prefix(found, values, counts)
+                    rows.append((doc, matches, prefix.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc", "m", "prefix"])
+    return prefixes
+
+
+def _sieve(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Most of the texts of other documents than ``docs`` removed, before any shuffle.
+
+    The wanted documents set bits of a table of fixed size, which all tasks get. With very many
+    wanted documents it lets more of the others pass.
+    """
+    place = F.pmod(F.xxhash64("doc"), F.lit(SIEVE_BITS))
+    bits = (docs.select(F.shiftright(place, 6).alias("word"), place.bitwiseAND(63).cast("int").alias("bit"))
+            .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+    return (texts.withColumn("word", F.shiftright(place, 6)).join(F.broadcast(bits), "word")
+            .filter(F.getbit("bits", place.bitwiseAND(63).cast("int")) == 1).drop("word", "bits"))
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,7 +174,8 @@ def _links(asking: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame
     here = asking.join(sizes, "target").select(
         "target", "doc", spread("blocks").alias("block"), dealt("parts").alias("part"),
         F.lit(1).alias("asks"))
-    rows = there.unionByName(here).join(texts, "doc")
+    involved = asking.select("doc").unionByName(there.select("doc")).distinct()
+    rows = there.unionByName(here).join(_sieve(texts, involved), "doc")
     keys = ["target", "block", "part"]
     return (rows.repartition(*keys).sortWithinPartitions(*keys, "asks")
             .select(*keys, "asks", "doc", "text").mapInPandas(_compare, "a bigint, b bigint"))
@@ -186,9 +199,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     order = np.argsort(values)
     sent = spark.sparkContext.broadcast((values[order], frequent["count"].to_numpy(np.int64)[order]))
 
-    distinct = texts.join(classes.select(F.col("class").alias("doc"), "n"), "doc")
-    entries = distinct.select("doc", "n", "text").mapInPandas(
-        _prefixes(sent), "shingle bigint, doc bigint, n int, m int")
+    prefixes = texts.mapInPandas(_prefixes(sent), "doc bigint, m int, prefix array<bigint>")
+    entries = (prefixes.join(classes.select(F.col("class").alias("doc"), "n"), "doc")
+               .select(F.explode("prefix").alias("shingle"), "doc", F.col("n").cast("int").alias("n"), "m"))
     entries = stage(_shared(entries))
 
     # Each class asks the first document of the shingles it shares most of.
