@@ -10,8 +10,9 @@ more of them before they are compared. A pair must share the smaller ``m`` of th
 Groups of near copies can be very large, and only their components are wanted. So:
 
 1. equal sets become one class, represented by its smallest document;
-2. each class is compared with the smallest document of the prefix shingles it shares
-   most of, which joins most of a group at linear cost;
+2. each class is compared with one document of the largest component that it shares most
+   prefix shingles with, and, after a few such turns, with all of that component; this joins
+   most of a group with one question per document and turn;
 3. classes still apart from a component with which they share enough prefix shingles are compared
    with all of its members, in blocks, and the smaller component asks the larger. This leaves
    no link between different sets out.
@@ -42,6 +43,8 @@ MOST_FREQUENT = 1_000_000
 LEAST_FREQUENT = 8
 #: Shingles counted together within a part of the documents.
 COUNTED = 4_000_000
+#: Turns of one question per document; in the last one, components are searched whole.
+TURNS = 3
 #: The most prefix shingles that a pair may have to share.
 MOST_MATCHES = 12
 #: Cost of comparing two sets, in looked-up prefix entries.
@@ -199,24 +202,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     order = np.argsort(values)
     sent = spark.sparkContext.broadcast((values[order], frequent["count"].to_numpy(np.int64)[order]))
 
-    prefixes = texts.mapInPandas(_prefixes(sent), "doc bigint, m int, prefix array<bigint>")
+    prefixes = stage(texts.mapInPandas(_prefixes(sent), "doc bigint, m int, prefix array<bigint>"))
     entries = (prefixes.join(classes.select(F.col("class").alias("doc"), "n"), "doc")
                .select(F.explode("prefix").alias("shingle"), "doc", F.col("n").cast("int").alias("n"), "m"))
     entries = stage(_shared(entries))
 
-    # Each class asks the first document of the shingles it shares most of.
-    votes = (entries.filter("doc <> first").groupBy("doc", "first")
-             .agg(F.count("*").alias("votes")).groupBy("doc")
-             .agg(F.max_by("first", F.struct("votes", -F.col("first"))).alias("target")))
-    firsts = votes.select("target", F.col("target").alias("doc")).distinct()
-    near = stage(_links(votes, firsts, texts))
-    groups = stage(components(near))
+    near = spark.createDataFrame([], "a bigint, b bigint")
+    groups = spark.createDataFrame([], "node bigint, component bigint")
+    for turn in range(TURNS):
+        whole = turn == TURNS - 1
+        asking = stage(_votes(_placed(entries, groups), turn, "own" if whole else "doc"))
+        members = (_members(entries, groups) if whole
+                   else asking.select("target", F.col("target").alias("doc")).distinct())
+        near = near.unionByName(stage(_links(asking, members, texts)))
+        groups = stage(components(near))
 
     # What is still apart asks the larger component.
     apart = stage(_apart(entries, groups))
-    members = (entries.select("doc").distinct().join(groups, F.col("doc") == F.col("node"), "left")
-               .select(F.coalesce("component", "doc").alias("target"), "doc"))
-    rest = stage(_links(apart, members, texts))
+    rest = stage(_links(apart, _members(entries, groups), texts))
     found = components(near.unionByName(rest))
 
     return (sets.join(classes, ["n", "x", "y"], "left")
@@ -226,19 +229,43 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def _shared(entries: DataFrame) -> DataFrame:
-    """Entries whose shingle is in several prefixes, with the first of these documents."""
+    """Entries whose shingle is in several prefixes."""
     several = (entries.groupBy("shingle").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-               .filter("first < last").drop("last"))
+               .filter("first < last").select("shingle"))
     return entries.join(several, "shingle")
 
 
-def _apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """(doc, target): documents and other components with which they share enough of their prefixes."""
+def _placed(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries with their document's component so far (``own``) and its ``size``."""
     size = groups.groupBy("component").agg(F.count("*").alias("size"))
     known = (groups.join(size, "component")
              .select(F.col("node").alias("doc"), F.col("component").alias("own"), "size"))
-    placed = (entries.join(known, "doc", "left")
-              .withColumn("own", F.coalesce("own", "doc")).withColumn("size", F.coalesce("size", F.lit(1))))
+    return (entries.join(known, "doc", "left").withColumn("own", F.coalesce("own", "doc"))
+            .withColumn("size", F.coalesce("size", F.lit(1))))
+
+
+def _members(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """(target, doc): the documents of every component, those of one document included."""
+    return (entries.select("doc").distinct().join(groups, F.col("doc") == F.col("node"), "left")
+            .select(F.coalesce("component", "doc").alias("target"), "doc"))
+
+
+def _votes(placed: DataFrame, turn: int, what: str) -> DataFrame:
+    """(doc, target): for each document the head of most of its shingles, if it is in another component.
+
+    A shingle's head is in the largest component that has it; which member, changes by turn. The
+    target is the head itself (``what`` is "doc") or its component ("own").
+    """
+    heads = placed.groupBy("shingle").agg(
+        F.max(F.struct("size", F.xxhash64("doc", F.lit(turn)).alias("rank"), "doc", "own")).alias("head"))
+    return (placed.join(heads, "shingle").filter("own <> head.own")
+            .groupBy("doc", "m", F.col(f"head.{what}").alias("target")).agg(F.count("*").alias("votes"))
+            .filter("votes >= m").groupBy("doc").agg(F.max_by("target", F.struct("votes", "target")).alias("target")))
+
+
+def _apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc, target): documents and other components with which they share enough of their prefixes."""
+    placed = _placed(entries, groups)
     by_group = placed.groupBy("shingle", "own", "size").agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.min("m").alias("matches"))
     mixed = (by_group.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high"))
