@@ -52,12 +52,17 @@ def with_document(df: DataFrame, text: Column, name: str, min_keys: int) -> Data
     at least ``min_keys`` keys; ``<name>_doc`` is that object as a variant (null
     otherwise). Each step is its own projection, so Catalyst keeps the parsed
     value in a column instead of re-parsing it for every field read later.
+
+    The parser ignores what follows the first complete value, so the text is
+    parsed inside an array and once more inside an object: no text can close
+    both early.
     """
     wrapped, keys = f"_{name}_wrapped", f"_{name}_keys"
     df = df.withColumn(wrapped, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     df = df.withColumn(keys, F.size(F.try_variant_get(F.col(wrapped), "$[0]",
                                                       "map<string,variant>")))
-    ok = (text.isNotNull() & F.col(wrapped).isNotNull()
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    ok = (text.isNotNull() & F.col(wrapped).isNotNull() & inside.isNotNull()
           & F.try_variant_get(F.col(wrapped), "$[1]", "variant").isNull()
           & (F.col(keys) >= min_keys))
     df = df.withColumn(f"{name}_ok", F.coalesce(ok, F.lit(False)))

@@ -1,9 +1,8 @@
 """Dense new ids for appended rows, assigned without a single-task window.
 
 A sequence has no Parquet equivalent. Rows to append are first written as a
-table in the shared folder and read back, which fixes their partitioning and
-order; each
-partition then counts its rows, the per-partition counts (one row per
+table in the shared folder together with their partition and their position in
+it, as files read back come in another order; each partition then counts its rows, the per-partition counts (one row per
 partition, so bounded by the partition count) become running offsets, and
 every row gets ``base + offset + position in its partition``. The result is
 dense, unique and repeatable after an executor is lost.
@@ -29,11 +28,9 @@ def dense_ids(df: DataFrame, base: int, id_col: str = "id",
     """
     staged = (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
               if order_by else df)
-    stable = stage(staged)
-    positioned = (stable
-                  .withColumn("_pid", F.spark_partition_id())
-                  .withColumn("_pos", F.monotonically_increasing_id()
-                              - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))
+    positioned = stage(staged.withColumn("_pid", F.spark_partition_id())
+                       .withColumn("_pos", F.monotonically_increasing_id()
+                                   - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))
     counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.ids import dense_ids
-from spendlake.functions.money import amount_text, exact_sum, ratio
-from spendlake.functions.sql_text import mean_6
-from spendlake.schemas import MEAN
+from spendlake.functions.documents import field, is_number, with_document
+from spendlake.functions.money import MONEY_LIMIT, amount_text, exact_sum, ratio, zero_sum
+from spendlake.functions.sql_text import half_up_div, mean_6, paise
+from spendlake.schemas import MEAN, MONEY_SUM
 
 LIST_COLUMNS = ["id", "user_id", "vendor", "amount", "category", "transaction_date",
                 "description", "source_type"]
 HLL_LG_K = 14  # 2^14 registers: about 0.8% relative standard error
 PERCENTILE_ACCURACY = 10_000
-TOP_K_MAX = 100_000  # larger lists are numbered by partition offsets, not one task
 
 
 def newest_first() -> list[Column]:
@@ -72,7 +72,7 @@ def ledger_quick_stats(tx: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 def newest_rows(tx: DataFrame, n: int, by: list[str]) -> DataFrame:
-    """Each group's ``n`` newest rows with their ``position`` from 1.
+    """Each group's ``n`` newest rows (all when ``n`` is 0) with their ``position`` from 1.
 
     ``row_number() <= n`` lets Spark insert a per-task group limit before the
     shuffle, so a busy group ships at most ``n`` rows per task. Without groups
@@ -81,8 +81,8 @@ def newest_rows(tx: DataFrame, n: int, by: list[str]) -> DataFrame:
     if not by:
         return _global_newest(tx, n)
     w = Window.partitionBy(*by).orderBy(*newest_first())
-    return (tx.withColumn("position", F.row_number().over(w))
-            .filter(F.col("position") <= n))
+    numbered = tx.withColumn("position", F.row_number().over(w))
+    return numbered.filter(F.col("position") <= n) if n else numbered
 
 
 def latest_n_kpis(tx: DataFrame, n: int = 50, by: list[str] | None = None) -> DataFrame:
@@ -108,26 +108,80 @@ def latest_n_dashboard(tx: DataFrame, n: int = 50,
     return latest_n_kpis(tx, n, by), latest_n_spend_by_category(tx, n, by)
 
 
+def spending_trends(tx: DataFrame) -> DataFrame:
+    """Each user's spending per calendar month, and its change from the month before.
+
+    Rows without a date are left out; rows without a user are one group. A month
+    without rows counts as 0.00 for the month after it, so gaps are not skipped.
+    """
+    months = (tx.filter(F.col("transaction_date").isNotNull())
+              .groupBy("user_id", F.trunc("transaction_date", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n_transactions"), exact_sum(F.col("amount")).alias("spent")))
+    before = Window.partitionBy("user_id").orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    previous = F.when(follows, F.lag("spent").over(before)).otherwise(zero_sum())
+    return (months.withColumn("previous_spent", previous)
+            .withColumn("change", (F.col("spent") - F.col("previous_spent")).cast("decimal(21,2)"))
+            .withColumn("change_percent", F.when(F.col("previous_spent") > 0, F.round(
+                F.col("change") * 100 / F.col("previous_spent"), 1).cast("double"))))
+
+
+def receipt_item_spend(tx: DataFrame) -> DataFrame:
+    """What each user buys, from the line items in the stored receipt documents.
+
+    Only documents that are one strict JSON object count. Items need a text name;
+    a price counts when it is a number below 100,000,000 in size.
+    """
+    parsed = with_document(tx.select("id", "user_id", "transaction_date", "raw_data"),
+                           F.col("raw_data"), "receipt", 0)
+    items = parsed.select("id", "user_id", "transaction_date", F.explode(
+        F.try_variant_get("receipt_doc", "$.items", "array<variant>")).alias("entry"))
+    name, price = field(F.col("entry"), "$.name"), field(F.col("entry"), "$.price")
+    amount = F.try_variant_get(price, "$", "decimal(38,10)")
+    bought = items.select(
+        "id", "user_id", "transaction_date",
+        F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string")).alias("item"),
+        F.when(is_number(price) & (F.abs(amount) < MONEY_LIMIT), F.round(amount, 2).cast("decimal(11,2)"))
+        .alias("price")).filter(F.col("item").isNotNull())
+    per_row = bought.groupBy("user_id", "item", "id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"), F.min("price").alias("low"),
+        F.max("price").alias("high"), F.max("transaction_date").alias("day"))
+    return per_row.groupBy("user_id", "item").agg(
+        F.sum("n").alias("n_items"), F.count(F.lit(1)).alias("n_transactions"),
+        F.coalesce(F.sum("spent"), F.lit(0)).cast(MONEY_SUM).alias("spent"),
+        F.min("low").alias("min_price"), F.max("high").alias("max_price"), F.max("day").alias("last_bought"))
+
+
+def _days_of_newest(tx: DataFrame, n: int) -> Column:
+    """A condition that holds for the days of the ``n`` newest rows, from one count per day."""
+    days = tx.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("rows"))
+    newest = F.desc_nulls_first("transaction_date")
+    last = (days.withColumn("so_far", F.sum("rows").over(Window.orderBy(newest)))
+            .filter(F.col("so_far") >= n).orderBy(newest).first())
+    if last is None:
+        return F.lit(True)
+    undated = F.col("transaction_date").isNull()
+    if last["transaction_date"] is None:
+        return undated
+    return undated | (F.col("transaction_date") >= F.lit(last["transaction_date"]))
+
+
 def _global_newest(tx: DataFrame, n: int | None) -> DataFrame:
     """The ``n`` newest rows (all when ``n`` is 0 or None) with ``position`` from 1."""
-    if n and n <= TOP_K_MAX:
-        w = Window.orderBy(*newest_first())
-        return tx.orderBy(*newest_first()).limit(n).withColumn("position",
-                                                               F.row_number().over(w))
-    numbered = dense_ids(tx, 0, "position", order_by=newest_first())
+    wanted = tx.filter(_days_of_newest(tx, n)) if n else tx
+    numbered = dense_ids(wanted, 0, "position", order_by=newest_first())
     return numbered.filter(F.col("position") <= n) if n else numbered
 
 
 def list_transactions(tx: DataFrame, n: int | None = 100) -> DataFrame:
     """The ``n`` newest rows of the whole ledger with ``position``; 0 or None means all.
 
-    With a limit up to ``TOP_K_MAX`` Spark runs a top-k
-    (``TakeOrderedAndProject``) and numbers the few rows it keeps. Without a
-    limit, or with a larger one, rows are range-partitioned on the sort order
-    and numbered by per-partition offsets, never through a single task.
+    Only days that can hold these rows are sorted. They are range-partitioned on
+    the sort order and numbered by per-partition offsets, never through a single task.
     """
     numbered = _global_newest(tx.select(*LIST_COLUMNS), n)
-    return numbered.select(F.col("position").cast("int").alias("position"), *LIST_COLUMNS)
+    return (numbered.select(F.col("position").cast("int").alias("position"), *LIST_COLUMNS)
+            .orderBy("position"))
 
 
 def list_transactions_by_user(tx: DataFrame, n: int = 10) -> DataFrame:
@@ -280,3 +334,20 @@ FROM (
   FROM expenses) t
 WHERE position <= 10
 """
+
+SPENDING_TRENDS_SQL = f"""
+WITH m AS (
+  SELECT user_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+         COUNT(*) AS n_transactions, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(20,2)) AS spent
+  FROM expenses WHERE transaction_date IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT m.*, CAST(COALESCE(b.spent, 0) AS DECIMAL(20,2)) AS previous_spent
+  FROM m LEFT JOIN m b ON b.user_id IS NOT DISTINCT FROM m.user_id
+                      AND b.month = m.month - INTERVAL 1 MONTH
+)
+SELECT *, CAST(spent - previous_spent AS DECIMAL(21,2)) AS change,
+       CASE WHEN previous_spent > 0 THEN
+         {half_up_div(paise("spent - previous_spent") + " * 1000", paise("previous_spent"))} / 10.0
+       END AS change_percent
+FROM p
+"""

@@ -1,6 +1,8 @@
+import datetime as dt
 import math
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendlake import schemas
@@ -106,5 +108,26 @@ def test_percentiles_within_rank_tolerance(spark, sf_dir):
 def test_latest_n_over_the_whole_ledger(spark):
     [row] = s.latest_n_kpis(fx.ledger(spark), 2, by=[]).collect()
     assert row.n_transactions == 2 and row.total_spent == D("40.00")
-    big = s.list_transactions(fx.ledger(spark), s.TOP_K_MAX + 1).orderBy("position").collect()
-    assert [r.id for r in big] == [9, 2, 4, 3, 5, 8, 1, 7, 6]
+    for n in (0, None, 9, 100_001):
+        assert [r.id for r in s.list_transactions(fx.ledger(spark), n).collect()] == [
+            9, 2, 4, 3, 5, 8, 1, 7, 6]
+
+
+@pytest.mark.parametrize("n", [0, 1, 100, 5_000, 10_000])
+def test_positions_hold_over_many_files(spark, sf_dir, n):
+    tx = read_table(spark, f"{sf_dir}/expenses.parquet", schemas.EXPENSES)
+    day = {r.id: r.transaction_date or dt.date.max for r in tx.select("id", "transaction_date").collect()}
+    expected = sorted(day, key=lambda i: (day[i], i), reverse=True)[:n or None]
+    got = s.list_transactions(tx.repartition(7), n).select("position", "id").collect()
+    assert [tuple(r) for r in got] == list(enumerate(expected, 1))
+
+
+def test_items_of_receipts(spark):
+    texts = ['{"items": [{"name": "Tea", "price": 2.345}, {"name": "Tea"}, {"name": 5}, 7]}',
+             '{"items": [{"name": "Tea", "price": "3"}, {"name": "tea", "price": 1}]}',
+             '{"items": []}] {', None, "[]"]
+    rows = [(i, 1, dt.date(2024, 1, i + 1), t) for i, t in enumerate(texts)]
+    tx = spark.createDataFrame(rows, "id long, user_id long, transaction_date date, raw_data string")
+    got = {r.item: tuple(r)[2:] for r in s.receipt_item_spend(tx).collect()}
+    assert got == {"Tea": (3, 2, D("2.35"), D("2.35"), D("2.35"), dt.date(2024, 1, 2)),
+                   "tea": (1, 1, D("1.00"), D("1.00"), D("1.00"), dt.date(2024, 1, 2))}
