@@ -407,3 +407,31 @@ SELECT receipt_id, (SELECT MAX(id) FROM expenses) + ROW_NUMBER() OVER (ORDER BY
        FALSE AS is_recurring, 'receipt_scan' AS source_type, json_text AS raw_data
 FROM k WHERE status = 'accepted'
 """
+
+
+def receipt_failed_report(responses: DataFrame) -> DataFrame:
+    """Receipts whose every attempt failed (no response), with their last error.
+
+    A receipt leaves the report once a later attempt gets any response.
+    """
+    last = F.max_by(F.struct("user_id", "error", "responded_at"), "attempt")
+    failed = (responses.groupBy("receipt_id")
+              .agg(F.count(F.lit(1)).alias("n_attempts"), F.count("response").alias("answers"),
+                   last.alias("last"))
+              .filter("answers = 0")
+              .select("last.user_id", "receipt_id", "n_attempts", F.col("last.error").alias("last_error"),
+                      F.col("last.responded_at").alias("last_tried_at")))
+    per_user = (failed.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_user_failed"))
+                .withColumnRenamed("user_id", "_user"))
+    return failed.join(per_user, F.col("user_id").eqNullSafe(F.col("_user"))).drop("_user")
+
+
+RECEIPT_FAILED_REPORT_SQL = """
+WITH f AS (
+  SELECT receipt_id, COUNT(*) AS n_attempts, MAX(attempt) AS attempt
+  FROM receipt_responses GROUP BY receipt_id HAVING COUNT(response) = 0
+)
+SELECT r.user_id, f.receipt_id, f.n_attempts, r.error AS last_error, r.responded_at AS last_tried_at,
+       COUNT(*) OVER (PARTITION BY r.user_id) AS n_user_failed
+FROM f JOIN receipt_responses r USING (receipt_id, attempt)
+"""

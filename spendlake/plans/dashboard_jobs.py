@@ -19,15 +19,15 @@ def dashboard(tx: DataFrame, budget_table: DataFrame, as_of: dt.date,
     Each panel is its own query — headline metrics, category shares, recent
     transactions and budget bars for ``as_of``'s month — and the panels meet
     in joins on ``user_id``. Panel lists are bounded per user: categories the
-    user spent in, ``recent`` rows, and the user's budgets.
+    user spent in, ``recent`` rows, and the user's budgets. Rows without a user
+    are one group, which has no budgets.
     """
-    users = tx.filter(F.col("user_id").isNotNull())
-    kpis = spending.dashboard_kpis(users, ["user_id"])
-    shares = (spending.spend_by_category(users, ["user_id"])
+    kpis = spending.dashboard_kpis(tx, ["user_id"])
+    shares = (spending.spend_by_category(tx, ["user_id"])
               .groupBy("user_id")
               .agg(F.sort_array(F.collect_list(F.struct("category", "total", "share")))
                    .alias("categories")))
-    latest = (spending.recent_transactions(users, recent)
+    latest = (spending.recent_transactions(tx, recent)
               .groupBy("user_id")
               .agg(F.sort_array(F.collect_list(F.struct(
                   "position", "vendor", "amount_text", "category", "transaction_date",
@@ -38,8 +38,15 @@ def dashboard(tx: DataFrame, budget_table: DataFrame, as_of: dt.date,
             .agg(F.sort_array(F.collect_list(F.struct(
                 "category", "monthly_limit", "spent", "percentage", "status", "progress")))
                  .alias("budgets")))
-    return (kpis.join(shares, "user_id", "left").join(latest, "user_id", "left")
-            .join(bars, "user_id", "full_outer"))
+    view = _beside(_beside(kpis, shares, "left"), latest, "left")
+    return _beside(view, bars, "full_outer")
+
+
+def _beside(panels: DataFrame, panel: DataFrame, how: str) -> DataFrame:
+    """Join one more panel by user, where no user equals no user."""
+    other = panel.withColumnRenamed("user_id", "_user")
+    joined = panels.join(other, panels["user_id"].eqNullSafe(other["_user"]), how)
+    return joined.withColumn("user_id", F.coalesce("user_id", "_user")).drop("_user")
 
 
 def dashboard_view(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,

@@ -62,18 +62,18 @@ def ingest_entries(store: LedgerStore, entries: DataFrame, vocab, load_id: str |
 def ledger_batch_ingest(spark: SparkSession, tables_dir: str,
                         vocabulary: str = DEFAULT_VOCABULARY,
                         ledger_dir: str | None = None) -> DataFrame:
-    """Load ``expense_entries`` into the ledger and return the appended rows.
+    """Load ``expense_entries`` into the ledger and return the rows that they became.
 
     The stored ``expenses`` table is the ledger's base; accepted rows are
     appended under ``<ledger_dir>/appended`` and rejects recorded under
-    ``<ledger_dir>/quarantine``. Running it again appends nothing twice.
+    ``<ledger_dir>/quarantine``. Running it again appends nothing twice and
+    returns the same rows.
     """
     t = tables(spark, tables_dir)
     root = out_dir(spark, "ledger", ledger_dir)
     store = LedgerStore(spark, t.expenses, f"{root}/appended", f"{root}/quarantine")
-    appended, _ = ingest_entries(store, t.expense_entries,
-                                 load_vocabulary(t.categories, vocabulary))
-    return appended.select(*INGEST_COLUMNS)
+    ingest_entries(store, t.expense_entries, load_vocabulary(t.categories, vocabulary))
+    return store.loaded(t.expense_entries, "entry_id").select(*INGEST_COLUMNS)
 
 
 def identical_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

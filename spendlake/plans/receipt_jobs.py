@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlake.functions.vocabulary import load_vocabulary
-from spendlake.operators import receipts
+from spendlake.operators import receipts, spending
 from spendlake.plans.common import DEFAULT_VOCABULARY, out_dir, tables, write_and_read
+from spendlake.plans.ledger_jobs import ingest_entries
 from spendlake.session import load_time, stage
 from spendlake.sources.files import image_files
 from spendlake.sources.ledger_store import LedgerStore, read_or_empty
@@ -92,22 +93,62 @@ def ingest_answers(store: LedgerStore, answers: DataFrame, corrections: DataFram
                                                        receipts.VALIDATION_REJECT))
     store.quarantine(rejected, "receipt_id", F.col("status"), at, load_id, undecided=True)
     if failed_path:
+        reported = read_or_empty(store.spark, failed_path, FAILED_RECEIPTS).select("receipt_id")
         (classified.filter(F.col("status") == receipts.FAILED)
          .select("receipt_id", "user_id", "reject_reason")
+         .join(reported, "receipt_id", "left_anti")
          .write.mode("append").parquet(failed_path))
     return appended
 
 
 def receipts_ingest(spark: SparkSession, tables_dir: str, vocabulary: str = DEFAULT_VOCABULARY,
                     ledger_dir: str | None = None) -> DataFrame:
-    """Load stored extractor answers into the ledger and return the appended rows."""
+    """Load stored extractor answers into the ledger and return the rows that they became.
+
+    Running it again appends nothing twice and returns the same rows.
+    """
+    t = tables(spark, tables_dir)
+    root = out_dir(spark, "ledger", ledger_dir)
+    store = LedgerStore(spark, t.expenses, f"{root}/appended", f"{root}/quarantine")
+    ingest_answers(store, t.receipt_responses, t.receipt_corrections,
+                   load_vocabulary(t.categories, vocabulary), failed_path=f"{root}/failed_receipts")
+    return store.loaded(t.receipt_responses, "receipt_id").select(*INGEST_COLUMNS)
+
+
+def failed_receipts(store: LedgerStore, failed_path: str) -> DataFrame:
+    """Receipts without any usable answer so far; later successes are left out."""
+    return (read_or_empty(store.spark, failed_path, FAILED_RECEIPTS)
+            .join(store.decided_keys("receipt_id"), "receipt_id", "left_anti"))
+
+
+def receipt_failed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts that no extraction attempt could read, with the last error and the user's total."""
+    return receipts.receipt_failed_report(tables(spark, tables_dir).receipt_responses)
+
+
+def ledger_refresh(spark: SparkSession, tables_dir: str, vocabulary: str = DEFAULT_VOCABULARY,
+                   ledger_dir: str | None = None) -> DataFrame:
+    """Load delivered entries and receipt answers into one ledger, then report spending per user.
+
+    Both loads share one folder and one range of ids, and the report covers stored and
+    new rows together. Running it again loads nothing twice and returns the same rows. Other
+    reports run over the same ledger through ``LedgerStore.ledger()``.
+    """
     t = tables(spark, tables_dir)
     root = out_dir(spark, "ledger", ledger_dir)
+    vocab = load_vocabulary(t.categories, vocabulary)
     store = LedgerStore(spark, t.expenses, f"{root}/appended", f"{root}/quarantine")
-    appended = ingest_answers(store, t.receipt_responses, t.receipt_corrections,
-                              load_vocabulary(t.categories, vocabulary),
-                              failed_path=f"{root}/failed_receipts")
-    return appended.select(*INGEST_COLUMNS)
+    ingest_entries(store, t.expense_entries, vocab)
+    ingest_answers(store, t.receipt_responses, t.receipt_corrections, vocab,
+                   failed_path=f"{root}/failed_receipts")
+    metrics = spending.dashboard_kpis(store.ledger(), ["user_id"])
+    loaded = (store.appended().groupBy(F.col("user_id").alias("_user"))
+              .agg(F.count("entry_id").alias("_entries"), F.count("receipt_id").alias("_receipts")))
+    return (metrics.join(loaded, F.col("user_id").eqNullSafe(F.col("_user")), "left")
+            .select("user_id", "n_transactions",
+                    F.coalesce("_entries", F.lit(0)).cast("bigint").alias("n_from_entries"),
+                    F.coalesce("_receipts", F.lit(0)).cast("bigint").alias("n_from_receipts"),
+                    "total_spent", "mean_amount", "n_categories"))
 
 
 def receipt_scan_to_ledger(spark: SparkSession, tables_dir: str,
@@ -130,7 +171,7 @@ def receipt_scan_to_ledger(spark: SparkSession, tables_dir: str,
     ingest_answers(store, answers, t.receipt_corrections, vocab,
                    failed_path=f"{root}/ledger/failed_receipts")
     appended = store.appended().select("receipt_id", F.col("id").alias("ledger_id"))
-    failed = read_or_empty(spark, f"{root}/ledger/failed_receipts", FAILED_RECEIPTS)
+    failed = failed_receipts(store, f"{root}/ledger/failed_receipts")
     outcomes = (store.quarantined().select("receipt_id", F.col("stage").alias("status"),
                                            "reject_reason")
                 .unionByName(failed.select("receipt_id", F.lit(receipts.FAILED).alias("status"),

@@ -71,3 +71,13 @@ def dashboard_kpis_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amount_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: row count, approximate median and 90th percentile amount."""
     return spending.amount_percentiles_approx(tables(spark, tables_dir).expenses)
+
+
+def spending_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's spending month by month, with its change from the month before."""
+    return spending.spending_trends(tables(spark, tables_dir).expenses)
+
+
+def receipt_item_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number, prices and total of every item that each user's scanned receipts list."""
+    return spending.receipt_item_spend(tables(spark, tables_dir).expenses)

@@ -29,8 +29,6 @@ APPENDED = T.StructType(list(schemas.EXPENSES.fields) + [
     T.StructField("load_id", T.StringType(), True),
 ])
 
-HIGH_WATER = T.StructType([T.StructField("max_id", T.LongType(), False)])
-
 QUARANTINE = T.StructType([
     T.StructField("entry_id", T.LongType(), True),
     T.StructField("receipt_id", T.LongType(), True),
@@ -60,7 +58,6 @@ class LedgerStore:
         self.base = base
         self.append_path = append_path
         self.quarantine_path = quarantine_path
-        self._base_max: int | None = None
 
     def appended(self) -> DataFrame:
         return read_or_empty(self.spark, self.append_path, APPENDED)
@@ -73,28 +70,13 @@ class LedgerStore:
         return self.base.select(*schemas.LEDGER_COLUMNS).unionByName(
             self.appended().select(*schemas.LEDGER_COLUMNS))
 
-    def base_high_water(self) -> int:
-        """Largest id of the stored base ledger, computed once and recorded.
-
-        The base is never written by this store, so its largest id is scanned
-        once and kept in a one-row table beside the appended loads; later
-        loads and micro-batches read that row instead of the whole id column.
-        """
-        if self._base_max is None:
-            path = f"{self.append_path}_base_high_water"
-            mark = read_or_empty(self.spark, path, HIGH_WATER).first()
-            if mark is None:
-                value = max_id(self.base.select("id"))
-                self.spark.createDataFrame([(value,)], HIGH_WATER).coalesce(1).write.mode(
-                    "overwrite").parquet(path)
-            else:
-                value = mark.max_id
-            self._base_max = value
-        return self._base_max
-
     def high_water(self) -> int:
-        """Largest id in the ledger: the base's recorded mark or any appended id."""
-        return max(self.base_high_water(), max_id(self.appended().select("id")))
+        """Largest id in the ledger, of base and appended rows as they are now."""
+        return max(max_id(self.base.select("id")), max_id(self.appended().select("id")))
+
+    def loaded(self, keys: DataFrame, key: str) -> DataFrame:
+        """Every appended row that came from one of ``keys``, by this load or an earlier one."""
+        return self.appended().join(keys.select(key), key, "left_semi")
 
     def decided_keys(self, key: str) -> DataFrame:
         """Keys already appended or quarantined."""

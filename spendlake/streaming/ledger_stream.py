@@ -25,10 +25,10 @@ def start_ledger_ingest_stream(spark: SparkSession, tables_dir: str, work_dir: s
     and quarantines the rest. Progress lives in ``<work_dir>/checkpoint``.
     """
     t = tables(spark, tables_dir)
-    store = ledger_store(spark, tables_dir, work_dir)
     vocab = load_vocabulary(t.categories, vocabulary)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        store = ledger_store(spark, tables_dir, work_dir)  # sees the base ledger as it is now
         ingest_entries(store, batch, vocab, load_id=f"batch-{batch_id}")
 
     entries = read_stream(spark, source or t.path("expense_entries"), schemas.EXPENSE_ENTRIES,

@@ -28,6 +28,8 @@ PAIRS = [
     (spending_jobs.list_transactions, spending.LIST_TRANSACTIONS_SQL),
     (spending_jobs.list_transactions_by_user, spending.LIST_TRANSACTIONS_BY_USER_SQL),
     (spending_jobs.recent_transactions, spending.RECENT_TRANSACTIONS_SQL),
+    (spending_jobs.spending_trends, spending.SPENDING_TRENDS_SQL),
+    (receipt_jobs.receipt_failed_report, receipts.RECEIPT_FAILED_REPORT_SQL),
     (ledger_jobs.manual_entry_ingest, ledger.MANUAL_ENTRY_INGEST_SQL),
     (ledger_jobs.transaction_validate, ledger.TRANSACTION_VALIDATE_SQL),
     (ledger_jobs.table_conform, ledger.TABLE_CONFORM_SQL),

@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendlake import schemas
@@ -143,3 +144,24 @@ def test_extract_keeps_failures(spark):
     assert set(got) == {1, 2}
     assert got[1].response == "3:Food" and got[1].error is None
     assert got[2].response is None and "empty" in got[2].error
+
+
+@pytest.mark.parametrize("text", ['{"a":1}]', '{"a":1}] junk', '{"a":1}} junk', '{"a":1},{"b":2}'])
+def test_text_after_a_document_is_rejected(spark, text):
+    from spendlake.functions.documents import with_document
+    df = spark.createDataFrame([(text,)], "t string")
+    assert not with_document(df, F.col("t"), "d", 0).first().d_ok
+
+
+def test_refresh_and_reruns_give_the_same_rows(spark, sf_dir, tmp_path):
+    from spendlake.plans import ledger_jobs, receipt_jobs
+    folder = str(tmp_path / "ledger")
+    first = sorted(map(tuple, receipt_jobs.ledger_refresh(spark, sf_dir, ledger_dir=folder).collect()), key=str)
+    failed = spark.read.parquet(f"{folder}/failed_receipts").count()
+    again = sorted(map(tuple, receipt_jobs.ledger_refresh(spark, sf_dir, ledger_dir=folder).collect()), key=str)
+    assert first == again and spark.read.parquet(f"{folder}/failed_receipts").count() == failed
+    entries = ledger_jobs.ledger_batch_ingest(spark, sf_dir, ledger_dir=folder)
+    answers = receipt_jobs.receipts_ingest(spark, sf_dir, ledger_dir=folder)
+    assert entries.count() == sum(r[2] for r in first) > 0 and answers.count() == sum(r[3] for r in first) > 0
+    ids = [r.id for r in spark.read.parquet(f"{folder}/appended", f"{sf_dir}/expenses.parquet").select("id").collect()]
+    assert len(ids) == len(set(ids)) == sum(r[1] for r in first)
