@@ -27,7 +27,7 @@ TRAIN_TEXTS = 6_000
 #: At this length a text's own features and the presumption that it is good weigh the same.
 SHORT_CHARS = 60
 #: Bins of the hashed features.
-BINS = 4_096
+BINS = 2_048
 #: Each heuristic looks for one fault, and calls at most this share of good texts bad.
 FALSE_ALARMS = 0.005
 ABSTAIN, BAD, GOOD = 0, 1, 2
@@ -145,7 +145,9 @@ def pattern_quality(counts: dict[int, int], rounds: int = 200) -> tuple[dict[int
 
 def train(texts: list[str], good: list[float], rounds: int = 300) -> np.ndarray:
     """Weights of the linear scorer (last: intercept) for texts with their probability of good."""
-    x = np.column_stack([np.stack([_features(t) for t in texts]), np.ones(len(texts))])
+    x = np.ones((len(texts), BINS + 1), np.float32)  # 50 MB at most
+    for row, text in zip(x, texts):
+        row[:-1] = _features(text)
     used = np.flatnonzero(x.any(axis=0))
     x, y = x[:, used], np.array(good)
     balance = np.where(y >= 0.5, 0.5 / max(1e-9, (y >= 0.5).mean()), 0.5 / max(1e-9, (y < 0.5).mean()))

@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from spendlake.llm.common import read
 
 #: Labelled texts of each class that fitting reads at most.
-MAX_TOXIC = 1_500
-MAX_CLEAN = 3_000
+MAX_TOXIC = 1_000
+MAX_CLEAN = 2_500
 #: Lengths of lexicon terms, in letters.
 TERM_LETTERS = range(4, 13)
 #: Toxic texts that must hold a term, and least log odds for it to be picked.
@@ -123,9 +123,12 @@ def learn(texts: list[str | None], toxic: list[int]) -> Lexicon:
         words = set(_WORD.findall(fold(text)))
         return {w[:n] for w in words for n in TERM_LETTERS if n <= len(w)}
 
-    held = [beginnings(t) for t, label in zip(texts, toxic) if label == 1]
-    n_toxic, n_clean = len(held), int((y == 0).sum())
-    support = Counter(term for terms in held for term in terms)
+    # Terms of single texts are worked out again where needed, as all of them together are large.
+    bad = [t for t, label in zip(texts, toxic) if label == 1]
+    n_toxic, n_clean = len(bad), int((y == 0).sum())
+    support: Counter = Counter()
+    for text in bad:
+        support.update(beginnings(text))
     support = {t: n for t, n in support.items() if n >= min(LEAST_TEXTS, n_toxic)}
     clean: Counter = Counter()
     for text, label in zip(texts, toxic):
@@ -136,8 +139,8 @@ def learn(texts: list[str | None], toxic: list[int]) -> Lexicon:
     ranked = sorted((t for t in odds if odds[t] >= LEAST_WEIGHT),
                     key=lambda t: (-odds[t] * support[t], len(t), t))[:20_000]
     place = {t: i for i, t in enumerate(ranked)}
-    pairs = np.array([(place[t], d) for d, terms in enumerate(held) for t in terms if t in place],
-                     dtype=np.int64).reshape(-1, 2)
+    pairs = np.array([(place[t], d) for d, text in enumerate(bad)
+                      for t in place.keys() & beginnings(text)], dtype=np.int64).reshape(-1, 2)
     weight = np.array([odds[t] for t in ranked])
     left = np.ones(n_toxic)
     terms: dict[str, float] = {}
