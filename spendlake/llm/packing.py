@@ -35,7 +35,7 @@ END_ID = 0
 #: Pieces packed together. Each group wastes less than one sequence against a joint packing.
 GROUP_PIECES = 10_000
 #: Distinct words whose ids a worker remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,crc32:bigint>>"
 
 
