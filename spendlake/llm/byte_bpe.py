@@ -34,11 +34,11 @@ from spendlake.llm.common import read
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENS = "struct<ids:array<int>,ends:array<int>>"
 #: Distinct pieces whose tokens a worker remembers.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 400_000
 #: Pieces of more bytes are merged with a queue and not cached.
 LONG_PIECE = 200
 #: Characters worked on at once, and per strip.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 250_000
 STRIP = 128
 
 # What a character is to the automaton.
