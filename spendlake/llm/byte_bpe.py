@@ -37,6 +37,8 @@ TOKENS = "struct<ids:array<int>,ends:array<int>>"
 CACHED_PIECES = 400_000
 #: Pieces of more bytes are merged with a queue and not cached.
 LONG_PIECE = 200
+#: Rows that leave a worker together.
+ROWS_OUT = 250
 #: Characters worked on at once, and per strip.
 BATCH_CHARS = 250_000
 STRIP = 128
@@ -285,13 +287,30 @@ def decode(tokens: Column, ranks: bytes) -> Column:
     return content(tokens)
 
 
+def round_trip(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``key``, ids, decoded): every text's token ids, and the bytes that they decode to.
+
+    Tokens take more room than text, so they leave the worker in parts of ``ROWS_OUT`` rows.
+    """
+    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = load(ranks)
+        for frame in frames:
+            for start in range(0, len(frame), ROWS_OUT):
+                part = frame.iloc[start:start + ROWS_OUT]
+                found = [pair for batch in _batches(part[text].fillna("").tolist())
+                         for pair in vocabulary.encode(batch)]
+                yield pd.DataFrame({key: part[key].to_numpy(), "ids": [ids for ids, _ in found],
+                                    "decoded": [vocabulary.decode(*pair) for pair in found]})
+
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(key, text).mapInPandas(rows, f"{key} {kind}, ids array<int>, decoded binary")
+
+
 def document_tokens(spark: SparkSession, tables_dir: str,
                     tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: token counts, and digests of ids and bytes."""
     ranks = rank_file(tokenizer_dir)
-    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return (docs.withColumn("tokens", encode(F.col("text"), ranks))
-            .withColumn("decoded", decode(F.col("tokens"), ranks))
-            .select("doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
-                    F.sha2(F.array_join("tokens.ids", " "), 256).alias("ids_sha256"),
+    return (round_trip(read(spark, tables_dir, "documents"), ranks)
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
