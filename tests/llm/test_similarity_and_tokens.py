@@ -123,3 +123,16 @@ def test_packing_places_every_piece(spark, ranks):
         (1, 0, 0, 1), (2, 0, 0, 1), (3, 0, 0, 2048), (3, 1, 2048, 2048), (3, 2, 4096, 905), (4, 0, 0, 3)]
     assert len({r.sequence_id for r in rows}) == 3
     assert packing.pack(stage(docs.filter("false").selectExpr("doc_id", "1L as length"))).count() == 0
+
+
+def test_pieces_have_the_tokenizer_s_ids():
+    # Made-up odd text: other scripts, composed and decomposed letters, marks, special strings.
+    parts = ["Don't", "WORD,", "é", "é.", "İs", "ΟΔΟΣ!", "क़", "한", "x1y2;", "<|endoftext|>", "?!", ",", "",
+             "\x85", "\u3000", "\n\n", "ﬁn", "😀.", "</w>", "a" * 300]
+    rng = random.Random(5)
+    words = packing._Words(packing.tokenizer_file())
+    for _ in range(2_000):
+        text = "".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(9)))
+        packed = b"".join(words[word] for word in text.replace("\n", " ").split(" "))
+        expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(packed, "<u4").tolist() == expected, text
