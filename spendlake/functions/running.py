@@ -6,7 +6,7 @@ Here the ordering column is cut into fixed-size chunks. Chunk totals are
 aggregated (with map-side combine), prefixed per key over the chunks, and
 joined back; the row-level running sum then runs per ``(key, chunk)``, which
 holds at most ``chunk_size`` distinct order values. Join and window share the
-same partitioning keys, so the join's shuffle serves the window too.
+same partitioning keys, so rows are shuffled once, never by the key alone.
 
 Keys must be non-null; callers filter null keys first.
 """
@@ -20,19 +20,26 @@ CHUNK_SIZE = 1 << 20
 
 
 def running_sum(rows: DataFrame, keys: list[str], order_col: str, value_col: str,
-                out_col: str, tie_col: str | None = None,
+                out_col: str, groups: DataFrame | None = None,
                 chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over rows of the same ``keys``
-    whose ``(order_col, tie_col)`` is not after the row's own."""
+    whose ``order_col`` is not above the row's own.
+
+    ``groups`` has at most one row per group, identified by some of the ``keys``. Only rows of
+    these groups are kept, and they get its other columns. It meets the chunk totals, not the rows.
+    """
     chunked = rows.withColumn("_chunk", F.expr(f"`{order_col}` div {int(chunk_size)}"))
     totals = chunked.groupBy(*keys, "_chunk").agg(F.sum(value_col).alias("_ct"))
+    added = []
+    if groups is not None:
+        totals = totals.join(groups, [k for k in keys if k in groups.columns])
+        added = [c for c in groups.columns if c not in keys]
     before = (Window.partitionBy(*keys).orderBy("_chunk")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*keys, "_chunk",
+    offsets = totals.select(*keys, "_chunk", *added,
                             F.coalesce(F.sum("_ct").over(before), F.lit(0)).alias("_off"))
-    order = [F.col(order_col)] + ([F.col(tie_col)] if tie_col else [])
-    upto = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, 0))
+    upto = (Window.partitionBy(*keys, "_chunk").orderBy(order_col)
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     return (chunked.join(offsets, [*keys, "_chunk"])
             .withColumn(out_col, F.col("_off") + F.coalesce(F.sum(value_col).over(upto), F.lit(0)))
             .drop("_chunk", "_off"))

@@ -20,6 +20,7 @@ from spendlake.schemas import MONEY_SUM
 from spendlake.functions.sql_text import percent_1
 
 KEYS = ["user_id", "category"]
+MONTH_KEYS = [*KEYS, "month"]
 MANUAL = "manual_entry"
 EXCEEDED, NEAR = "exceeded", "near"
 ALERT_COLUMNS = ["id", "user_id", "category", "month", "spent", "monthly_limit", "level",
@@ -32,7 +33,7 @@ def budgeted_keys(budgets: DataFrame) -> DataFrame:
             .select(*KEYS, "monthly_limit"))
 
 
-def is_manual_entry(tx_cols=None) -> Column:
+def is_manual_entry() -> Column:
     """A manual entry with every field an alert needs."""
     return ((F.col("source_type") == MANUAL) & F.col("amount").isNotNull()
             & F.col("user_id").isNotNull() & F.col("category").isNotNull()
@@ -57,16 +58,28 @@ def _finish(rows: DataFrame) -> DataFrame:
             .select(*ALERT_COLUMNS))
 
 
+def dated_spending(tx: DataFrame) -> DataFrame:
+    """Ledger rows that count towards a month's spending; ``entry`` marks those that can alert."""
+    return (tx.filter(F.col("user_id").isNotNull() & F.col("category").isNotNull()
+                      & F.col("transaction_date").isNotNull())
+            .select("id", *KEYS, F.trunc("transaction_date", "month").alias("month"), "amount",
+                    is_manual_entry().alias("entry")))
+
+
+def month_alerts(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Alerts of ``dated_spending`` rows.
+
+    ``groups`` has each budget's ``monthly_limit`` and what was spent ``before`` these rows, per
+    user and category, or per month as well.
+    """
+    running = running_sum(rows, MONTH_KEYS, "id", "amount", "spent", groups)
+    return _finish(running.filter("entry")
+                   .withColumn("spent", (F.col("before") + F.col("spent")).cast(MONEY_SUM)))
+
+
 def budget_alerts(tx: DataFrame, budgets: DataFrame) -> DataFrame:
     """One alert row per manual entry whose month-to-date spending is near or over its limit."""
-    rows = (tx.filter(F.col("user_id").isNotNull() & F.col("category").isNotNull()
-                      & F.col("transaction_date").isNotNull())
-            .join(budgeted_keys(budgets), KEYS)
-            .select("id", *KEYS, F.trunc("transaction_date", "month").alias("month"),
-                    "amount", "monthly_limit", is_manual_entry().alias("_entry")))
-    running = running_sum(rows, [*KEYS, "month"], "id", "amount", "spent")
-    return _finish(running.filter("_entry")
-                   .withColumn("spent", F.col("spent").cast(MONEY_SUM)))
+    return month_alerts(dated_spending(tx), budgeted_keys(budgets).withColumn("before", F.lit(0)))
 
 
 def budget_alerts_summary_mode(tx: DataFrame, budgets: DataFrame, as_of: dt.date) -> DataFrame:
@@ -76,22 +89,15 @@ def budget_alerts_summary_mode(tx: DataFrame, budgets: DataFrame, as_of: dt.date
     (the entry included when dated in that month) plus the entry's amount
     again, whatever its date. ``month`` is ``as_of``'s month.
     """
-    keys = budgeted_keys(budgets)
-    valid = tx.filter(F.col("user_id").isNotNull() & F.col("category").isNotNull())
-    contributions = (valid.filter(in_month(F.col("transaction_date"), as_of))
-                     .join(keys.select(*KEYS), KEYS, "left_semi")
-                     .select("id", *KEYS, "amount", F.lit(None).cast("decimal(10,2)").alias("own"),
-                             F.lit(0).alias("_marker")))
-    entries = (valid.filter(is_manual_entry()).join(keys.select(*KEYS), KEYS, "left_semi")
-               .select("id", *KEYS, F.lit(None).cast("decimal(10,2)").alias("amount"),
-                       F.col("amount").alias("own"), F.lit(1).alias("_marker")))
-    running = running_sum(contributions.unionByName(entries), KEYS, "id", "amount", "before",
-                          tie_col="_marker")
-    alerts = (running.filter(F.col("_marker") == 1)
-              .join(keys, KEYS)
-              .withColumn("spent", (F.col("before") + F.col("own")).cast(MONEY_SUM))
-              .withColumn("month", F.lit(month_start(as_of))))
-    return _finish(alerts)
+    in_summary = F.coalesce(in_month(F.col("transaction_date"), as_of), F.lit(False))
+    rows = (tx.filter(F.col("user_id").isNotNull() & F.col("category").isNotNull()
+                      & (in_summary | is_manual_entry()))
+            .select("id", *KEYS, "amount", F.when(in_summary, F.col("amount")).alias("counted"),
+                    is_manual_entry().alias("entry")))
+    running = running_sum(rows, KEYS, "id", "counted", "summary", budgeted_keys(budgets))
+    return _finish(running.filter("entry")
+                   .withColumn("spent", (F.col("summary") + F.col("amount")).cast(MONEY_SUM))
+                   .withColumn("month", F.lit(month_start(as_of))))
 
 
 def alert_counts(alerts: DataFrame) -> DataFrame:

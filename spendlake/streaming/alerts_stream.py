@@ -1,32 +1,27 @@
 """Budget alerts emitted as ledger rows arrive.
 
-Month-to-date spending is kept in Spark's state store per ``(user_id,
-category)``, one whole-paise total per calendar month, so a micro-batch makes
-one Python call per budgeted key it touches. Rows are processed in id order within
-each group and micro-batch, every source adds to the spending, and only
-manual entries raise alerts. No watermark is used: back-dated rows count in
-their own month however late they arrive.
+Each micro-batch adds its rows to the month-to-date spending that earlier batches
+stored per user, category and month, and writes its alerts. Rows are processed in id order
+within a micro-batch, every source adds to the spending, and only manual entries
+raise alerts. No watermark is used: back-dated rows count in their own month
+however late they arrive.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spendlake import schemas
-from spendlake.operators.alerts import (EXCEEDED, KEYS, NEAR, alert_percentage, budgeted_keys,
-                                        is_manual_entry)
+from spendlake.operators.alerts import (KEYS, MONTH_KEYS, budgeted_keys, dated_spending,
+                                        month_alerts)
 from spendlake.plans.common import out_dir, tables
-from spendlake.session import ship_with_tasks
-from spendlake.streaming.common import read_stream, run_available, start
+from spendlake.session import stage
+from spendlake.sources.ledger_store import read_or_empty
+from spendlake.streaming.common import (current_rows, publish, read_stream, run_available, start,
+                                        write_snapshot)
 
 ALERTS = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -34,48 +29,8 @@ ALERTS = T.StructType([
     T.StructField("spent", schemas.MONEY_SUM), T.StructField("monthly_limit", schemas.MONEY),
     T.StructField("level", T.StringType()), T.StructField("percentage", T.DoubleType()),
 ])
-# What the state function emits: money as whole paise, converted back to decimals in Spark.
-EMITTED = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("user_id", T.LongType()),
-    T.StructField("category", T.StringType()), T.StructField("month", T.DateType()),
-    T.StructField("spent_paise", T.LongType()), T.StructField("limit_paise", T.LongType()),
-    T.StructField("level", T.StringType()),
-])
-STATE = "months array<int>, spent array<long>"
-
-
-def month_to_date(key: tuple, chunks: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one ``(user, category)``'s month-to-date spending in id order and emit alerts.
-
-    The state holds the running total of every month seen so far (months as
-    ``year * 12 + month``, totals as whole paise). Amounts arrive as whole
-    paise, so every running total is exact integer arithmetic.
-    """
-    parts = list(chunks)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    rows = rows.sort_values("id", kind="stable").reset_index(drop=True)
-    totals = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-    base = rows["month_key"].map(lambda m: totals.get(m, 0)).astype("int64")
-    running = rows["amount_paise"].fillna(0).astype("int64").groupby(rows["month_key"]).cumsum()
-    spent = base + running
-    last = spent.groupby(rows["month_key"]).last()
-    totals.update({int(m): int(v) for m, v in last.items()})
-    state.update((list(totals), list(totals.values())))
-    limit = rows["limit_paise"].astype("int64")
-    exceeded = (spent > limit).to_numpy()
-    near = (spent * 5 > limit * 4).to_numpy()
-    alert = rows["entry"].to_numpy(dtype=bool) & (exceeded | near)
-    if alert.any():
-        yield pd.DataFrame({
-            "id": rows["id"][alert], "user_id": rows["user_id"][alert],
-            "category": rows["category"][alert], "month": rows["month"][alert],
-            "spent_paise": spent[alert], "limit_paise": limit[alert],
-            "level": np.where(exceeded, EXCEEDED, NEAR)[alert]})
-
-
-def _from_paise(col: str, dtype) -> Column:
-    return (F.col(col).cast("decimal(38,0)") / 100).cast(dtype)
+SPENT = T.StructType([ALERTS[name] for name in [*MONTH_KEYS, "spent"]])
+SNAPSHOT_EVERY = 20  # batches between snapshots of the stored spending
 
 
 def start_budget_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str,
@@ -84,33 +39,32 @@ def start_budget_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: s
                                every: str | None = None) -> StreamingQuery:
     """Start alerting on arriving manual entries into ``<work_dir>/alerts``.
 
-    Budgets are a static side of a stream-static join. Alerts go to a Parquet
-    sink whose commit log, with the state checkpoint, makes each alert appear
-    exactly once across restarts.
+    A batch writes its alerts, and the new spending of the months it touched, as version
+    ``batch_id``. A replayed batch starts from the spending before it and overwrites
+    its own version, so no alert is lost or repeated across restarts.
     """
-    ship_with_tasks(sys.modules["spendlake"])
     t = tables(spark, tables_dir)
+    spent_root = f"{work_dir}/spent"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = dated_spending(batch)
+        arrived = (rows.groupBy(*MONTH_KEYS).agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("arrived"))
+                   .join(budgeted_keys(t.budgets), KEYS))
+        earlier = current_rows(spark, spent_root, SPENT, MONTH_KEYS, before=batch_id,
+                               only=arrived.select(*MONTH_KEYS))
+        months = stage(arrived.join(earlier, MONTH_KEYS, "left")
+                       .withColumn("before", F.coalesce("spent", F.lit(0))).drop("spent"))
+        alerts = month_alerts(rows, months.drop("arrived"))
+        publish(alerts.select(*ALERTS.fieldNames()), f"{work_dir}/alerts", batch_id)
+        total = (F.col("before") + F.col("arrived")).cast(schemas.MONEY_SUM)
+        publish(months.select(*MONTH_KEYS, total.alias("spent")), spent_root, batch_id)
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            write_snapshot(spark, spent_root, SPENT, MONTH_KEYS, batch_id)
+
     ledger = read_stream(spark, source or t.path("expenses"), schemas.EXPENSES,
                          max_files_per_trigger)
-    rows = (ledger.filter(F.col("user_id").isNotNull() & F.col("category").isNotNull()
-                          & F.col("transaction_date").isNotNull())
-            .join(budgeted_keys(t.budgets), KEYS)
-            .select("id", *KEYS, F.trunc("transaction_date", "month").alias("month"),
-                    (F.year("transaction_date") * 12 + F.month("transaction_date"))
-                    .alias("month_key"),
-                    (F.col("amount") * 100).cast("long").alias("amount_paise"),
-                    (F.col("monthly_limit") * 100).cast("long").alias("limit_paise"),
-                    is_manual_entry().alias("entry")))
-    emitted = rows.groupBy(*KEYS).applyInPandasWithState(
-        month_to_date, EMITTED, STATE, "append", GroupStateTimeout.NoTimeout)
-    spent, limit = _from_paise("spent_paise", schemas.MONEY_SUM), _from_paise(
-        "limit_paise", schemas.MONEY)
-    alerts = emitted.select("id", *KEYS, "month", spent.alias("spent"),
-                            limit.alias("monthly_limit"), "level",
-                            alert_percentage(spent, limit).alias("percentage"))
-    writer = (alerts.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{work_dir}/alerts")
-              .option("checkpointLocation", f"{work_dir}/checkpoint"))
+    writer = ledger.writeStream.foreachBatch(apply).option("checkpointLocation",
+                                                           f"{work_dir}/checkpoint")
     return start(writer, every)
 
 
@@ -121,4 +75,4 @@ def budget_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     root = out_dir(spark, "budget_alerts_stream", work_dir)
     run_available(start_budget_alerts_stream(spark, tables_dir, root, source,
                                              max_files_per_trigger))
-    return spark.read.schema(ALERTS).parquet(f"{root}/alerts")
+    return read_or_empty(spark, f"{root}/alerts", ALERTS).select(*ALERTS.fieldNames())

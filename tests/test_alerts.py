@@ -48,6 +48,14 @@ def test_running_sum_does_not_depend_on_chunk_size(spark):
             (r.id, r.s) for r in expected.collect())
 
 
+def test_running_sum_counts_all_rows_of_an_id_and_keeps_given_groups(spark):
+    rows = spark.createDataFrame([(1, 1, 5), (1, 2, 7), (1, 2, 1), (2, 1, 9)], "k int, id int, v int")
+    groups = spark.createDataFrame([(1, "kept")], "k int, name string")
+    got = running_sum(rows, ["k"], "id", "v", "s", groups, chunk_size=2).collect()
+    assert sorted((r.id, r.v, r.s, r.name) for r in got) == [
+        (1, 5, 5, "kept"), (2, 1, 13, "kept"), (2, 7, 13, "kept")]
+
+
 def test_alert_counts(spark):
     alerts = a.budget_alerts(fx.ledger(spark), fx.budgets(spark))
     got = {(r.user_id, r.month): (r.n_near, r.n_exceeded) for r in a.alert_counts(alerts).collect()}

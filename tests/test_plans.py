@@ -1,4 +1,4 @@
-"""Physical plans: filters reach the scan, top-k avoids a full sort, Python stays out of
+"""Physical plans: filters reach the scan, newest rows avoid a full sort, Python stays out of
 the batch paths."""
 
 import datetime as dt
@@ -24,8 +24,11 @@ def test_projection_is_pruned(spark, sf_dir):
     assert "ReadSchema: struct<amount:decimal(10,2)>" in text
 
 
-def test_top_k_without_full_sort(spark, sf_dir):
-    assert "TakeOrderedAndProject" in plan(spending_jobs.list_transactions(spark, sf_dir))
+def test_newest_rows_sort_only_the_days_that_hold_them(spark, sf_dir):
+    tx = Tables(spark, sf_dir).expenses
+    candidates = tx.filter(spending._days_of_newest(tx, 100))
+    assert "GreaterThanOrEqual(transaction_date" in plan(candidates)
+    assert 100 <= candidates.count() < tx.count() / 10
 
 
 def test_per_user_limit_runs_before_the_shuffle(spark, sf_dir):
@@ -58,6 +61,25 @@ def test_running_sums_window_over_id_chunks(spark, sf_dir):
     assert running and all("_chunk" in line for line in running)
 
 
+def test_alerts_shuffle_ledger_rows_by_id_chunk_only(spark, sf_dir):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        texts = [plan(job(spark, sf_dir)) for job in
+                 (budget_jobs.budget_alerts, budget_jobs.budget_alerts_summary_mode)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for text in texts:
+        lines = text.splitlines()
+        rows = [above for above, below in zip(lines, lines[1:])
+                if "Exchange hashpartitioning" in above and "AS entry" in below]
+        assert len(rows) == 1 and "_chunk" in rows[0]
+        assert text.count("Scan parquet") == 3  # the ledger for totals and for rows, and budgets
+
+
 def test_duplicate_search_shuffles_hashes_before_text(spark, sf_dir):
     text = plan(ledger_jobs.identical_ledger_rows(spark, sf_dir))
     assert "xxhash64" in text and "LeftSemi" in text
