@@ -29,9 +29,18 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    firsts = near_text.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    """The first document of each group of near duplicates, as one row.
+
+    Documents without a doc_id are told apart by row; rows that share a doc_id are one document.
+    """
+    columns = docs.columns
+    docs, _ = near_text.keyed(docs)
+    firsts = stage(near_text.near_duplicates(docs, "key").groupBy("key")
+                   .agg(F.count("*").alias("copies"), F.bool_or(F.expr("key = component_id")).alias("first"))
+                   .filter("first"))
+    single = docs.join(firsts.filter("copies = 1"), "key", "left_semi")
+    repeated = docs.join(firsts.filter("copies > 1"), "key", "left_semi").dropDuplicates(["key"])
+    return single.unionByName(repeated).select(columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

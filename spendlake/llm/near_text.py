@@ -19,7 +19,8 @@ Groups of near copies can be very large, and only their components are wanted. S
 
 The order only decides speed. It puts shingles last that are frequent in some part of
 the documents; at most ``MOST_FREQUENT`` of them are sent to the tasks. Null, blank
-and empty texts have no shingles and link with nothing.
+and empty texts have no shingles and link with nothing. Documents without a key get one of
+their own and take part like all others.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.functions.ids import dense_ids
 from spendlake.llm.common import read
 from spendlake.llm.components import components
 from spendlake.llm.shingles import scramble, shingle_set
@@ -57,14 +59,18 @@ BLOCK_ASKING = 2_048
 
 
 def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row (doc, size, two checksums) per document, and (shingle, count) for locally frequent ones."""
+    """A row (doc, size, two checksums) per document, and (shingle, count) for locally frequent ones.
+
+    Rows of shingles are marked as ``counted``.
+    """
     waiting: list[np.ndarray] = []
     held = 0
 
     def frequent() -> pd.DataFrame:
         values, counts = np.unique(np.concatenate(waiting), return_counts=True)
         often = counts >= 3
-        return pd.DataFrame({"doc": None, "n": counts[often], "x": values[often].view(np.int64), "y": 0})
+        return pd.DataFrame({"doc": 0, "n": counts[often], "x": values[often].view(np.int64), "y": 0,
+                             "counted": True})
 
     for batch in batches:
         rows = []
@@ -77,7 +83,7 @@ def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if held > COUNTED:
                 yield frequent()
                 waiting, held = [], 0
-        yield pd.DataFrame(rows, columns=["doc", "n", "x", "y"])
+        yield pd.DataFrame(rows, columns=["doc", "n", "x", "y"]).assign(counted=False)
     if waiting:
         yield frequent()
 
@@ -184,18 +190,31 @@ def _links(asking: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame
             .select(*keys, "asks", "doc", "text").mapInPandas(_compare, "a bigint, b bigint"))
 
 
+def keyed(docs: DataFrame, key: str = "doc_id", to: str = "key") -> tuple[DataFrame, int]:
+    """``docs`` with ``to``, and the largest ``key``.
+
+    ``to`` is the row's ``key``, or a number of its own above all keys where that is null.
+    """
+    last, missing = docs.agg(F.max(key), F.count_if(F.col(key).isNull())).first()
+    last = last or 0
+    known = docs.filter(F.col(key).isNotNull()).withColumn(to, F.col(key))
+    if missing:
+        known = known.unionByName(dense_ids(docs.filter(F.col(key).isNull()), last, to))
+    return known, last
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, n_shingles, component_id) for every document; ``key`` is a unique integer.
+    """(``key``, n_shingles, component_id) for every document; ``key`` is an integer, never null.
 
     The component is the smallest key that links reach, the document's own included.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    survey = stage(texts.mapInPandas(_survey, "doc bigint, n bigint, x bigint, y bigint"))
+    survey = stage(texts.mapInPandas(_survey, "doc bigint, n bigint, x bigint, y bigint, counted boolean"))
 
-    sets = survey.filter("doc is not null")
+    sets = survey.filter("not counted")
     classes = sets.filter("n > 0").groupBy("n", "x", "y").agg(F.min("doc").alias("class"))
-    frequent = (survey.filter("doc is null").groupBy("x").agg(F.sum("n").alias("count"))
+    frequent = (survey.filter("counted").groupBy("x").agg(F.sum("n").alias("count"))
                 .filter(F.col("count") >= LEAST_FREQUENT)
                 .orderBy(F.desc("count"), "x").limit(MOST_FREQUENT).toPandas())
     values = frequent["x"].to_numpy(np.int64).view(np.uint64)
@@ -282,5 +301,10 @@ def _apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its number of distinct shingles and its group of near duplicates."""
-    return near_duplicates(read(spark, tables_dir, "documents"))
+    """Every document with its number of distinct shingles and its group of near duplicates.
+
+    A group in which no document has a doc_id is named by a number above all doc_ids.
+    """
+    docs, last = keyed(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return near_duplicates(docs, "key").select(
+        F.when(F.col("key") <= last, F.col("key")).alias("doc_id"), "n_shingles", "component_id")

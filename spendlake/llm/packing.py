@@ -24,6 +24,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,14 +144,18 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) ->
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
 
-    def packed(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        packing = Packing(group[length].tolist(), capacity)
+    names = pieces.columns
+
+    def packed(key: tuple, group: pa.Table) -> pa.Table:
+        # Arrow keeps large keys exact beside null ones, where pandas turns them into floats.
+        packing = Packing(group[length].to_pylist(), capacity)
         packing.search()
         sequence, offset = packing.places()
-        return group.assign(sequence_id=key[0] * (1 << 32) + sequence, offset=offset)[schema.names]
+        return (group.select(names).append_column("sequence_id", pa.array(key[0].as_py() * (1 << 32) + sequence))
+                .append_column("offset", pa.array(offset)))
 
     deal = F.pmod(F.xxhash64(*pieces.columns), F.lit(groups))
-    return pieces.groupBy(deal.alias("group")).applyInPandas(packed, schema)
+    return pieces.groupBy(deal.alias("group")).applyInArrow(packed, schema)
 
 
 class _Letters(dict):

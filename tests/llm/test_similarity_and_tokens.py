@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from spendlake.llm import byte_bpe, components, near_text, near_vectors, packing
 from spendlake.session import stage
 
@@ -48,6 +49,25 @@ def test_near_text_equals_all_pairs(spark):
     assert near_text.near_duplicates(docs.filter("false")).count() == 0
 
 
+def test_documents_without_or_with_repeated_keys_stay_once(spark, scratch):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (7, three), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs.write.parquet(os.path.join(scratch, "documents.parquet"))
+    found = near_text.document_components(spark, scratch).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles) for r in found) == [
+        (0, 0), (0, 36), (0, 36), (0, 36), (1, 36), (1, 36), (2, 36), (7, 36)]
+    assert sum(r.component_id == 1 for r in found) == 4 and len({r.component_id for r in found}) == 4
+    kept = corpus_pipeline.one_per_group(spark, docs, scratch).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, two), (1, one), (7, three)]
+
+
+def test_packing_keeps_large_keys_beside_null_ones(spark):
+    large = 2 ** 62 + 1
+    pieces = stage(spark.createDataFrame([(large, 5), (None, 7)], "doc_id bigint, length int").coalesce(1))
+    assert {(r.doc_id, r.length) for r in packing.pack(pieces).collect()} == {(large, 5), (None, 7)}
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((6, 32))
