@@ -27,8 +27,10 @@ from spendlake.llm.common import read
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 _FOUND = "array<struct<start:int,end:int,match:string,before:string>>"
-#: Code points before a span in which context words count.
+#: Code points before a span in which context words count; other matches of its kind are left out,
+#: so that one word serves a list, as far as this many matches back.
 CONTEXT_CHARS = 40
+CONTEXT_MATCHES = 20
 #: What a context word adds to a span's score.
 CONTEXT_BONUS = 0.2
 
@@ -78,6 +80,28 @@ def _mod97(match: Column) -> Column:
             & (F.aggregate(places, F.lit(0), add) == 1))
 
 
+#: Lengths of bank account numbers by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}
+
+
+def _iban() -> str:
+    """Account numbers of their country's length, in groups of four; any length for other countries."""
+    def grouped(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+    known = [grouped(length, countries) for length, countries in IBAN_LENGTHS.items()]
+    listed = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    other = (f"(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?")
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9])(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data: pattern, validator, context words and scores.
@@ -103,8 +127,7 @@ KINDS = (
          r"\b(card|visa|mastercard|credit|debit|pay)\b", 0.7),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone,
          r"\b(phone|tel|call|mobile|fax|whatsapp)\b", 0.6),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
-                 r"(?![A-Za-z0-9])", _mod97, r"\b(iban|account|bank|konto)\b", 0.7),
+    Kind("iban", _iban(), _mod97, r"\b(iban|account|bank|konto)\b", 0.7),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", None,
          r"\b(ssn|social security)\b", 0.4, least=0.5),
 )
@@ -112,13 +135,23 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def _pieces(df: DataFrame, text: str, kind: Kind, to: str) -> DataFrame:
-    """Add ``to``: the text as (gap, match) pairs; the last pair has a null match."""
-    matches, gaps = f"{to}_m", f"{to}_g"
+    """Add ``to``: the text as (gap, match, before) triples; the last one has a null match.
+
+    ``before`` is the text in which the match's context words count.
+    """
+    matches, gaps, ends = f"{to}_m", f"{to}_g", f"{to}_e"
+
+    def before(_, i):
+        first = F.greatest(i + 2 - CONTEXT_MATCHES, F.lit(1))
+        return F.right(F.array_join(F.slice(ends, first, i + 2 - first), " "), F.lit(CONTEXT_CHARS))
+
     pattern = F.lit(kind.pattern)
     return (df.withColumn(matches, F.regexp_extract_all(text, pattern, F.lit(0)))
             .withColumn(gaps, F.when(F.size(matches) > 0, F.split(text, kind.pattern, -1)))
-            .withColumn(to, F.arrays_zip(F.col(gaps).alias("gap"), F.col(matches).alias("match")))
-            .drop(matches, gaps))
+            .withColumn(ends, F.transform(gaps, lambda gap: F.right(gap, F.lit(CONTEXT_CHARS))))
+            .withColumn(to, F.arrays_zip(F.col(gaps).alias("gap"), F.col(matches).alias("match"),
+                                         F.transform(ends, before).alias("before")))
+            .drop(matches, gaps, ends))
 
 
 def _kind_spans(pieces: Column, kind: Kind) -> Column:
@@ -130,7 +163,7 @@ def _kind_spans(pieces: Column, kind: Kind) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
         found = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"),
-                         F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
+                         pair["before"].alias("before"))
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(found)).alias("out"))
 
     found = F.aggregate(pairs, first, step, lambda state: state["out"])
@@ -179,8 +212,7 @@ def _rewritten(pieces: Column, kind: Kind) -> Column:
     def written(pair):
         kept = kind.valid(pair["match"]) if kind.valid else F.lit(True)
         if kind.least:
-            before = F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS)))
-            kept = kept & before.rlike(kind.context)
+            kept = kept & F.lower(pair["before"]).rlike(kind.context)
         return F.concat(pair["gap"], F.when(pair["match"].isNull(), "")
                         .when(kept, f"[{kind.name}]").otherwise(pair["match"]))
 
