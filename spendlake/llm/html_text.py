@@ -24,11 +24,15 @@ from pyspark.sql import functions as F
 
 from spendlake.llm.common import read
 
-#: Elements whose content is never text of the page.
-_UNSEEN = "script|style|noscript|template|svg|math|iframe|object|textarea|select|title|canvas|video|audio"
+#: Comments, declarations and code; what is not closed goes on to the end of the page.
 _SKIPPED = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
-_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
+    r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
+_ATTRIBUTES = r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)"
+#: Other elements whose content is never text of the page.
+_UNSEEN = re.compile(
+    r"<(/?)(noscript|template|svg|math|iframe|object|textarea|select|title|canvas|video|audio)"
+    rf"(?=[\s/>]){_ATTRIBUTES}>", re.I)
+_TAG = re.compile(rf"<(/?)([a-zA-Z][a-zA-Z0-9:-]*){_ATTRIBUTES}>")
 
 #: Tags that stay inside a block of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
@@ -71,9 +75,30 @@ class Block:
     in_article: bool
 
 
+def _seen(page: str) -> str:
+    """The page without unseen elements. One that is never closed ends at its own tag."""
+    page = _SKIPPED.sub(" ", page)
+    opened: dict[str, list[int]] = {}
+    hidden: list[tuple[int, int]] = []
+    for tag in _UNSEEN.finditer(page):
+        name = tag[2].lower()
+        starts = opened.setdefault(name, [])
+        if not tag[1]:
+            if not (name in ("svg", "math") and tag[3].endswith("/")):
+                starts.append(tag.start())
+        elif starts:
+            hidden.append((starts.pop(), tag.end()))
+    parts, at = [], 0
+    for start, end in sorted(hidden):
+        if start >= at:
+            parts.append(page[at:start])
+        at = max(at, end)
+    return " ".join([*parts, page[at:]])
+
+
 def blocks(page: str) -> list[Block]:
     """The page's blocks in order."""
-    page = _SKIPPED.sub(" ", page)
+    page = _seen(page)
     found: list[Block] = []
     # Open sections: (tag, number, whether it is beside the article, whether it is in one).
     open_ = [("", 0, False, False)]
