@@ -13,6 +13,7 @@ bounded sample (``TRAIN_TEXTS``). A null or empty text has no votes and scores 0
 
 from __future__ import annotations
 
+import re
 from typing import Iterator
 
 import numpy as np
@@ -33,9 +34,18 @@ FALSE_ALARMS = 0.005
 ABSTAIN, BAD, GOOD = 0, 1, 2
 LABELLERS = ("signs", "capitals", "repeated_neighbours", "distinct_words", "separators",
              "sentence_ends", "digits", "word_length")
+#: Added to the votes on a text without words to measure: its missing votes say nothing about it.
+WORDLESS = 3 ** len(LABELLERS)
+_OF_WORDS = [i for i, name in enumerate(LABELLERS) if name not in ("signs", "digits")]
+
+#: Letters of scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\U00020000-\U0003ffff]+")
+#: From this share of such letters on, a text has no words to measure.
+UNSPACED_SHARE = 0.3
 
 #: Character classes: 0 space, 1 small letter, 2 capital, 3 digit, 4 sentence end, 5 comma and
-#: quotes, 6 line break, 7 bar, 8 other sign. Bytes beyond ASCII count as small letters.
+#: quotes, 6 line break, 7 bar, 8 other sign. Characters beyond ASCII count as small letters.
 _CLASS = np.full(256, 8, np.uint8)
 _CLASS[[9, 11, 12, 32]] = 0
 _CLASS[128:] = 1
@@ -49,14 +59,18 @@ _CLASS[ord("|")] = 7
 
 
 def _measures(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The character classes of a text, and one figure for each labeller."""
-    classes = _CLASS[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
+    """The character classes of a text, and one figure for each labeller.
+
+    Figures about words are missing (NaN) for texts in scripts written without spaces.
+    """
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    classes = _CLASS[data if text.isascii() else data[data & 0xC0 != 0x80]]  # one for each character
     n = np.bincount(classes, minlength=9)
     written = max(1, n.sum() - n[0] - n[6])
     words = text.split()
     count = max(1, len(words))
     capitals = sum(map(str.isupper, words)) if n[2] > 0.2 * written else 0
-    return classes, np.array([
+    figures = np.array([
         n[8] / written,
         capitals / count,
         sum(a == b for a, b in zip(words, words[1:])) / count,
@@ -66,6 +80,9 @@ def _measures(text: str) -> tuple[np.ndarray, np.ndarray]:
         n[3] / written,
         written / count,
     ])
+    if not text.isascii() and sum(map(len, _UNSPACED.findall(text))) > UNSPACED_SHARE * written:
+        figures[_OF_WORDS] = np.nan
+    return classes, figures
 
 
 #: For each labeller: a text is bad beyond these bounds and good within the inner ones.
@@ -80,7 +97,7 @@ def _votes(figures: np.ndarray) -> int:
     bad = (figures < _BAD_BELOW) | (figures > _BAD_ABOVE)
     good = (figures >= _GOOD_FROM) & (figures <= _GOOD_TO)
     votes = np.where(bad, BAD, np.where(good, GOOD, ABSTAIN))
-    return int(votes @ 3 ** np.arange(len(votes)))
+    return int(votes @ 3 ** np.arange(len(votes))) + WORDLESS * int(np.isnan(figures).any())
 
 
 def _features(text: str | None) -> np.ndarray:
@@ -93,8 +110,9 @@ def _features(text: str | None) -> np.ndarray:
     if len(code) > 2:
         seen = np.bincount(code[:-2] * 81 + code[1:-1] * 9 + code[2:], minlength=729)
         row[:729] = np.sqrt(seen / seen.sum())
-    binned = np.minimum(np.sqrt(np.maximum(figures, 0)) * 8, 31).astype(np.int64)
-    keys = np.arange(len(figures)) * 64 + binned
+    known = np.flatnonzero(~np.isnan(figures))
+    binned = np.minimum(np.sqrt(np.maximum(figures[known], 0)) * 8, 31).astype(np.int64)
+    keys = known * 64 + binned
     row[729 + keys * 2_654_435_761 % (BINS - 729)] += 0.5
     return row
 
@@ -121,6 +139,7 @@ def pattern_quality(counts: dict[int, int], rounds: int = 200) -> tuple[dict[int
     number = np.array([counts[int(p)] for p in patterns], dtype=float)
     each = patterns[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
     cast = np.eye(3)[each]
+    cast[np.ix_(patterns >= WORDLESS, _OF_WORDS)] = 0
     blamed = (each == BAD).astype(float) + 0.01
     clear = ~(each == BAD).any(axis=1)
     belongs = np.column_stack([np.where(clear, 9.0, 0.1), blamed])
@@ -166,7 +185,7 @@ def fit(df: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
     """Fit the scorer on ``df``: vote patterns of all texts, then a bounded sample of texts."""
     voted = df.select(key, text, votes(F.col(text)).alias("__votes"))
     counts = {r["__votes"]: r["n"] for r in voted.filter(F.length(text) > 0)
-              .groupBy("__votes").agg(F.count("*").alias("n")).collect()}  # 3 ^ labellers at most
+              .groupBy("__votes").agg(F.count("*").alias("n")).collect()}  # 2 * 3 ^ labellers at most
     quality, _ = pattern_quality(counts)
     bad = [p for p, good in quality.items() if good < 0.5]
     order = [F.xxhash64(key), F.col(key)]
