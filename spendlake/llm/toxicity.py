@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first: lower case, letters of other scripts that look like Latin
-ones replaced by these, digits and signs inside words read as the letters they
+Texts are folded first: full-width and other variant forms made plain, lower case,
+letters of other scripts that look like Latin ones replaced by these, digits and
+signs inside words read as the letters they
 stand for. An Aho-Corasick automaton then finds all lexicon terms in one pass.
 A term counts where a word begins with it, unless it lies in an exception
 phrase. The weighted matches, plain and per length, give the score.
@@ -23,6 +24,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from typing import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -43,8 +45,13 @@ MAX_TERMS = 400
 #: Harmless phrases that contain words often used as insults.
 EXCEPTIONS = ("clown fish", "dumb bell", "idiot proof", "trash bag", "trash bin", "trash can")
 
-#: Greek and Cyrillic letters and the Latin letters they look like.
-_LOOKALIKES = str.maketrans("αεικνορτυχаеіјкорсутхѕԁ", "aeiknoptuxaeijkopcytxsd")
+#: What may follow an exception phrase: an ending, and then no more of a word ("trash can't").
+_PHRASE_END = re.compile(r"(?:e?s|ed|ing|['’]s)?(?!['’]?[^\W_])")
+
+#: Greek and Cyrillic letters and the Latin letters they look like; some do as capitals only.
+_CAPITALS = str.maketrans("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧАВЕЅІЈКМНОРСТУХҮԚԜӀ", "abezhikmnoptyxabesijkmhopctyxyqwl")
+_LOOKALIKES = str.maketrans("αβγεηικμνορστυχωавеіјкмнорсутхѕԁһүԛԝӏѵ",
+                            "abyenikunopotuxwabeijkmhopcytxsdhyqwlv")
 #: Digits and signs and the letters they stand for inside words.
 _STAND_INS = str.maketrans("013457@$!", "oieastasi")
 _INSIDE_WORD = re.compile(r"(?<=[^\W\d_])[013457@$!]+(?=[^\W\d_])|(?<![\w@$!])[0-57@$](?=[^\W\d_])")
@@ -53,7 +60,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 def fold(text: str | None) -> str:
     """``text`` in lower case with look-alikes and stand-ins replaced."""
-    plain = (text or "").lower().translate(_LOOKALIKES)
+    plain = normalize("NFKC", text or "").translate(_CAPITALS).lower().translate(_LOOKALIKES)
     return _INSIDE_WORD.sub(lambda m: m[0].translate(_STAND_INS), plain)
 
 
@@ -86,7 +93,8 @@ class Lexicon:
                 if start and plain[start - 1].isalpha():
                     continue
                 if entry is None:
-                    spared.append((start, end))
+                    if _PHRASE_END.match(plain, end + 1):
+                        spared.append((start, end))
                 else:
                     found.append((start, end, entry))
             counts: Counter = Counter()
