@@ -7,6 +7,9 @@ many stop words stay. In the second pass every undecided short block takes the l
 of the nearest decided block, where blocks of the same section count as nearer, and a
 heading looks forward first.
 
+Names such as "sidebar", and forms, tell little by themselves, as they also stand on
+wrappers of whole pages. They do not count on what holds the article.
+
 Markup may be broken: tags that are never closed end with their section. Null, empty
 and text-free pages have the empty text. Pages are read whole, in one pass of one
 linear pattern.
@@ -17,6 +20,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,13 +44,15 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements that hold blocks and are tracked.
 _SECTIONS = frozenset("article aside body div dialog fieldset footer form header main menu nav ol "
                       "section table ul".split())
-_ASIDE = frozenset("aside button dialog fieldset footer form menu nav".split())
+_ASIDE = frozenset("aside button dialog fieldset footer menu nav".split())
 #: Words in class, id or role that mark sections beside the article.
 _ASIDE_NAMES = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|"
     r"disqus|footer|gdpr|legal|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|"
     r"pager|pagination|popup|promo\w*|recommend\w*|related|repl(?:y|ies)|respond|search|shar(?:e|ing)|"
     r"sidebar|signup|social|sponsor\w*|subscri\w*|toolbar|widgets?)(?![a-z])", re.I)
+#: Names of what follows an article and can be longer than it.
+_AFTER_NAMES = re.compile(r"comment|disqus|recommend|related|repl(?:y|ies)|respond", re.I)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
@@ -75,6 +81,49 @@ class Block:
     in_article: bool
 
 
+@dataclass
+class Holder:
+    """A section marked by its name or as a form, or an article: its sections and blocks."""
+    section: int
+    first: int
+    marks: int
+    article: bool
+    marked: bool
+    follows: bool
+    last_section: int = 0
+    end: int = 0
+
+
+def _judge_marks(found: list[Block], holders: list[Holder]) -> None:
+    """Put blocks aside that lie in marked sections, but for sections that hold the article.
+
+    The article is the article or main element with the fewest marks around it and then the most
+    text, or, if there is none, most of the text in long blocks.
+    """
+    free = [0 if b.aside or b.linked > LINK_SHARE * b.words else b.words for b in found]
+    text = [0, *accumulate(free)]
+    long = [0, *accumulate(n if n >= LONG_WORDS else 0 for n in free)]
+    articles = [h for h in holders if h.article and text[h.end] > text[h.first]]
+    article = min(articles, key=lambda h: (h.marks, text[h.first] - text[h.end], -h.section), default=None)
+    aside_to = at = 0
+    before = False  # whether a long block that stays has come
+    for holder in holders:
+        if not holder.marked:
+            continue
+        while at < holder.first:
+            before = before or (at >= aside_to and free[at] >= LONG_WORDS)
+            at += 1
+        if article:
+            holds = holder.section <= article.section <= holder.last_section
+        else:
+            holds = 2 * (long[holder.end] - long[holder.first]) > long[-1]
+        if holds and not (before and holder.follows):
+            continue
+        for i in range(max(aside_to, holder.first), holder.end):
+            found[i].aside = True
+        aside_to = max(aside_to, holder.end)
+
+
 def _seen(page: str) -> str:
     """The page without unseen elements. One that is never closed ends at its own tag."""
     page = _SKIPPED.sub(" ", page)
@@ -100,8 +149,9 @@ def blocks(page: str) -> list[Block]:
     """The page's blocks in order."""
     page = _seen(page)
     found: list[Block] = []
-    # Open sections: (tag, number, whether it is beside the article, whether it is in one).
-    open_ = [("", 0, False, False)]
+    # Open sections: (tag, number, whether it is beside the article, whether it is in one, marks, holder).
+    open_ = [("", 0, False, False, 0, None)]
+    holders: list[Holder] = []
     parts: list[tuple[str, bool]] = []
     state = {"heading": False, "links": 0}
     at = number = 0
@@ -110,11 +160,17 @@ def blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = sum(len(t.split()) for t, in_link in parts if in_link)
-            _, section, aside, in_article = open_[-1]
+            _, section, aside, in_article, _, _ = open_[-1]
             found.append(Block(text, len(text.split()), linked, section, aside,
                                state["heading"], in_article))
         parts.clear()
 
+    def leave(depth: int) -> None:
+        for *_, holder in open_[depth:]:
+            if holder:
+                holder.last_section, holder.end = number, len(found)
+        del open_[depth:]
+
     for tag in _TAG.finditer(page):
         if tag.start() > at:
             parts.append((page[at:tag.start()], state["links"] > 0))
@@ -133,19 +189,27 @@ def blocks(page: str) -> list[Block]:
             continue
         if not closing:
             number += 1
-            _, _, aside, in_article = open_[-1]
+            _, _, aside, in_article, marks, _ = open_[-1]
             named = " ".join(_NAMES.findall(attributes)) if attributes else ""
             aside = (aside or name in _ASIDE or (name == "header" and not in_article)
-                     or (name != "body" and bool(_ASIDE_NAMES.search(named)))
                      or bool(attributes and _HIDDEN.search(attributes)))
-            open_.append((name, number, aside, in_article or name in ("article", "main")))
+            marked = name == "form" or (name != "body" and bool(_ASIDE_NAMES.search(named)))
+            article = name in ("article", "main")
+            marks += marked
+            holder = None
+            if marked or article:
+                holder = Holder(number, len(found), marks, article, marked, bool(_AFTER_NAMES.search(named)))
+                holders.append(holder)
+            open_.append((name, number, aside, in_article or article, marks, holder))
         else:
             for depth in range(len(open_) - 1, 0, -1):
                 if open_[depth][0] == name:
-                    del open_[depth:]
+                    leave(depth)
                     break
     parts.append((page[at:], state["links"] > 0))
     close()
+    leave(1)
+    _judge_marks(found, holders)
     return found
 
 

@@ -18,3 +18,15 @@ def test_unseen_elements_end_where_they_should(before):
 
 def test_many_unclosed_elements_take_linear_time():
     assert html_text.main_text("<svg><video>" * 100_000 + f"<p>{LONG}") == LONG
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='layout has-sidebar'><article><p>{LONG}</article><div class=sidebar><p>{LONG}</div></div>",
+    f"<form id=page><div><p>{LONG}</div><div class=comments><p>{LONG} {LONG}</div></form>",
+    f"<div id=search-page><p>{LONG}</div><div class=legal><p>All rights are ours</div>",
+    f"<main class=legal><p>{LONG}</main><div class=related><article><p>{LONG}</article></div>",
+    f"<div class=post><p>{LONG}</div><div class=comments><article><p>{LONG} {LONG}</article></div>",
+    f"<article><p>{LONG}</article><form><p>{LONG} {LONG}</form>",
+])
+def test_names_and_forms_do_not_hide_the_article(page):
+    assert html_text.main_text(page) == LONG
