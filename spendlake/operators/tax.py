@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlake.functions.documents import (filter_parsed, number_or_zero, trim_ws,
+from spendlake.functions.documents import (filter_parsed, is_number, number_or_zero, trim_ws,
                                            variant_text, with_document, with_unfenced)
+from spendlake.functions.ids import dense_ids
 from spendlake.functions.money import exact_sum
 from spendlake.schemas import MONEY_SUM
-from spendlake.session import ship_with_tasks
+from spendlake.session import ship_with_tasks, stage
 
 SUM_TYPE = MONEY_SUM.simpleString()
 PERSONAL, INCOME, DEDUCTION = "PersonalInformation", "IncomeDetails", "Deduction"
@@ -247,33 +248,87 @@ def users_without_return(templates: DataFrame, tx: DataFrame) -> DataFrame:
 
 Mapper = Callable[[str, str], str]
 
-MODEL_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
+#: Ledger rows that one call of the mapper gets, at most.
+PAGE_ROWS = 500
+
+ANSWER_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
+                             T.StructField("page", T.LongType()),
+                             T.StructField("pages", T.LongType()),
                              T.StructField("response", T.StringType()),
                              T.StructField("error", T.StringType())])
 
 
-def spending_summaries(tx: DataFrame) -> DataFrame:
-    """Per user, a JSON list of ``{category, n, total}`` sorted by category.
+def transaction_pages(tx: DataFrame, rows: int) -> DataFrame:
+    """``(user_id, page, pages, transactions)``: each user's ledger rows as JSON lists of at most ``rows``.
+
+    Pages follow dates. Rows are numbered across all users, so no task needs a user's whole history.
+    """
+    numbered = dense_ids(tx.filter(F.col("user_id").isNotNull()), 0, "_at",
+                         ["user_id", "transaction_date", "id"])
+    users = numbered.groupBy("user_id").agg(
+        F.min("_at").alias("_first"), F.ceil(F.count(F.lit(1)) / rows).cast("long").alias("pages"))
+    row = F.struct(*[c for c in tx.columns if c != "user_id"])
+    return (numbered.join(users, "user_id")
+            .groupBy("user_id", F.floor((F.col("_at") - F.col("_first")) / rows).cast("long").alias("page"), "pages")
+            .agg(F.sort_array(F.collect_list(F.struct("_at", row.alias("row")))).alias("_rows"))
+            .select("user_id", "page", "pages", F.to_json(F.col("_rows.row")).alias("transactions")))
+
+
+def _with_sections(doc: Column, sections: dict[str, Column]) -> Column:
+    """A document as JSON with the given sections (``map<string,variant>``) set; null ones stay as they are."""
+    top = F.try_variant_get(doc, "$", "map<string,variant>")
+    for name, section in sections.items():
+        top = F.when(section.isNull(), top).otherwise(
+            _set_key(top, name, F.to_variant_object(section)))
+    return F.to_json(F.to_variant_object(top))
+
+
+def _emptied(doc: Column) -> Column:
+    """A template as JSON with all amounts 0."""
+    def zeros(section: Column) -> Column:
+        return F.transform_values(section, lambda _, v: F.when(is_number(v), F.lit(0).cast("variant")).otherwise(v))
+    return _with_sections(doc, {name: zeros(_section(doc, name)) for name in SECTION_COLUMNS})
+
+
+def _one_answer_each(answers: DataFrame) -> DataFrame:
+    """Each user's answers as one return: the first page's, with the amounts of all pages added up.
 
-    The mapper sees a user's spending per category rather than every ledger
-    row, so what one call carries is bounded by the user's categories, not by
-    the length of their history.
+    A user with a page that has no usable answer gets the first such page as ``error``.
     """
-    per_category = (tx.filter(F.col("user_id").isNotNull())
-                    .groupBy("user_id", "category")
-                    .agg(F.count(F.lit(1)).alias("n"), exact_sum(F.col("amount")).alias("total")))
-    return (per_category.groupBy("user_id")
-            .agg(F.to_json(F.sort_array(F.collect_list(F.struct("category", "n", "total"))))
-                 .alias("spending")))
+    several = with_unfenced(answers.filter("pages > 1"), "response", "_body")
+    parsed = with_document(several, F.col("_body"), "model", min_keys=1)
+    users = parsed.groupBy("user_id").agg(
+        F.min_by("_body", "page").alias("_body"),
+        F.min(F.when(~F.col("model_ok"), F.struct("page", F.concat(
+            F.lit("page "), F.col("page") + 1, F.lit(" of "), F.col("pages"), F.lit(": "),
+            F.coalesce("error", F.lit("the answer is not a JSON object"))).alias("text")))).alias("_failed"))
+    for name, column in SECTION_COLUMNS.items():
+        numbers = F.map_filter(_section(F.col("model_doc"), name), lambda _, v: is_number(v))
+        sums = (parsed.select("user_id", F.explode(_amounts(numbers)).alias("key", "amount"))
+                .groupBy("user_id", "key").agg(exact_sum(F.col("amount")).cast(SUM_TYPE).alias("amount"))
+                .groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("key", "amount"))).alias(column)))
+        users = users.join(sums, "user_id", "left")
+    first = with_document(users, F.col("_body"), "model", min_keys=1)
+
+    def added(name: str, column: str) -> Column:
+        others = F.coalesce(F.map_filter(_section(F.col("model_doc"), name),
+                                         lambda k, _: ~F.map_contains_key(F.col(column), k)),
+                            F.create_map().cast("map<string,variant>"))
+        return F.map_concat(others, F.transform_values(column, lambda _, v: v.cast("variant")))
+
+    whole = _with_sections(F.col("model_doc"), {n: added(n, c) for n, c in SECTION_COLUMNS.items()})
+    combined = first.select("user_id", F.when(F.col("_failed").isNull(), whole).alias("response"),
+                            F.col("_failed.text").alias("error"))
+    return answers.filter("pages = 1").select("user_id", "response", "error").unionByName(combined)
 
 
 def _map_each(mapper: Mapper):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             responses, errors = [], []
-            for template, spending in zip(pdf["template"], pdf["spending"]):
+            for template, transactions in zip(pdf["template"], pdf["transactions"]):
                 try:
-                    text = mapper(template, spending)
+                    text = mapper(template, transactions)
                     if text is None:
                         raise ValueError("mapper returned no text")
                     responses.append(str(text))
@@ -281,20 +336,23 @@ def _map_each(mapper: Mapper):
                 except Exception as err:  # a failed call is recorded, never fatal
                     responses.append(None)
                     errors.append(f"{type(err).__name__}: {err}")
-            yield pd.DataFrame({"user_id": pdf["user_id"], "response": responses,
-                                "error": errors})
+            yield pdf[["user_id", "page", "pages"]].assign(response=responses, error=errors)
     return run
 
 
 def tax_model_map(templates: DataFrame, tx: DataFrame, mapper: Mapper) -> DataFrame:
-    """Ask ``mapper(template, spending_json)`` for each user's filled return.
+    """Ask ``mapper(template, transactions_json)`` for each user's filled return.
 
-    Users with ledger rows and a template are sent once per run; failures are
-    kept as ``error``. Write the result out once and reread it.
+    The mapper gets whole ledger rows, at most ``PAGE_ROWS`` in a call. Longer histories take several
+    calls, whose amounts are added up; all but the first get the template with its amounts at 0, so
+    those count once. Each page is sent once and its answer stored; failures are kept as ``error``.
     """
     ship_with_tasks(sys.modules["spendlake"])
-    inputs = templates.select("user_id", "template").join(spending_summaries(tx), "user_id")
-    return inputs.mapInPandas(_map_each(mapper), MODEL_SCHEMA)
+    forms = with_template(templates).select("user_id", "template", _emptied(F.col("_doc")).alias("_later"))
+    inputs = forms.join(transaction_pages(tx, PAGE_ROWS), "user_id").select(
+        "user_id", "page", "pages", "transactions",
+        F.when(F.col("page") > 0, F.coalesce("_later", "template")).otherwise(F.col("template")).alias("template"))
+    return _one_answer_each(stage(inputs.mapInPandas(_map_each(mapper), ANSWER_SCHEMA)))
 
 
 def model_documents(responses: DataFrame) -> DataFrame:
