@@ -14,13 +14,9 @@ are documents of one token.
 
 from __future__ import annotations
 
-import os
 import zlib
-from array import array
 from bisect import bisect_left, insort
-from functools import lru_cache
 from typing import Iterator
-from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -30,17 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlake.llm.common import read
+from spendlake.llm.word_tokens import token_ids, tokenizer_file
 from spendlake.session import stage
 
-TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 2_048
 END_ID = 0
 #: Pieces packed together. Each group wastes less than one sequence against a joint packing.
 GROUP_PIECES = 10_000
-#: Distinct words whose ids a worker remembers.
-CACHED_WORDS = 500_000
-#: Marks that often end a word.
-MARKS = frozenset(".,;:!?")
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,crc32:bigint>>"
 
 
@@ -158,78 +150,17 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) ->
     return pieces.groupBy(deal.alias("group")).applyInArrow(packed, schema)
 
 
-class _Letters(dict):
-    """The characters that the tokenizer's model reads for a letter, by code point."""
-
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, letter: int) -> str:
-        plain = self.tokenizer.normalizer.normalize_str(chr(letter))
-        self[letter] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
-        return self[letter]
-
-
-class _Words(dict):
-    """Packed ids by word. The tokenizer lets no token span white space, so words stand alone.
-
-    Within a word, it takes a run of letters as a whole, and a mark after it by itself. Such runs
-    go straight to its model; its patterns, which take most of the time, see other words only.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
-        self.model = self.tokenizer.model
-        self.letters = _Letters(self.tokenizer)
-
-    def __missing__(self, word: str) -> bytes:
-        if word[-1:] in MARKS and _is_letters(word[:-1]):
-            packed = self[word[:-1]] + self[word[-1]]
-        elif _is_letters(word):
-            packed = array("I", [t.id for t in self.model.tokenize(word.translate(self.letters))]).tobytes()
-        else:
-            packed = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(word) <= 100:
-            self[word] = packed
-        return packed
-
-
-def _is_letters(word: str) -> bool:
-    """Whether a word is letters only, and stays so when it is composed and in lower case."""
-    return word.lower().isalpha() and is_normalized("NFC", word)
-
-
-@lru_cache(maxsize=1)
-def _words(definition: str) -> _Words:
-    """A worker keeps the tokenizer and its cache for its next tasks."""
-    return _Words(definition)
-
-
-def tokenizer_file(folder: str | None = None) -> str:
-    """The tokenizer's definition, from ``folder`` or the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE),
-              encoding="utf-8") as file:
-        return file.read()
-
-
 def cut(text: Column, definition: str, capacity: int = CAPACITY) -> Column:
     """A text's pieces: number, first token, length and checksum of the ids."""
 
     @F.pandas_udf(PIECES)
     def pieces(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = _words(definition)
+        encode = token_ids(definition)
         end = np.array([END_ID], "<u4").tobytes()
         for texts in series:
             rows = []
             for text in texts.fillna(""):
-                ids = b"".join(map(words.__getitem__, text.replace("\n", " ").split(" "))) + end
+                ids = encode(text) + end
                 rows.append([
                     {"piece": i, "start": i * capacity, "length": len(part) // 4,
                      "crc32": zlib.crc32(part)}

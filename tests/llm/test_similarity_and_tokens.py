@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from spendlake.llm import byte_bpe, components, near_text, near_vectors, packing
+from spendlake.llm import byte_bpe, components, near_text, near_vectors, packing, word_tokens
 from spendlake.session import stage
 
 
@@ -150,7 +150,7 @@ def test_pieces_have_the_tokenizer_s_ids():
     parts = ["Don't", "WORD,", "é", "é.", "İs", "ΟΔΟΣ!", "क़", "한", "x1y2;", "<|endoftext|>", "?!", ",", "",
              "\x85", "\u3000", "\n\n", "ﬁn", "😀.", "</w>", "a" * 300]
     rng = random.Random(5)
-    words = packing._Words(packing.tokenizer_file())
+    words = word_tokens.Words(word_tokens.tokenizer_file())
     for _ in range(2_000):
         text = "".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(9)))
         packed = b"".join(words[word] for word in text.replace("\n", " ").split(" "))
