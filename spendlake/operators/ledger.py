@@ -218,6 +218,12 @@ SELECT entry_id, COALESCE(user_id, 1) AS user_id, vendor, money AS amount, categ
 FROM e
 """
 
+ACCEPTED_ENTRIES_SQL = _ENTRIES + """, accepted AS (
+  SELECT entry_id, COALESCE(user_id, 1) AS user_id, category, money AS amount, submitted_at,
+         COALESCE(transaction_date, CAST(submitted_at AS DATE)) AS transaction_date
+  FROM e WHERE ok
+)"""
+
 LEDGER_BATCH_INGEST_SQL = _ENTRIES + """
 SELECT entry_id,
        (SELECT MAX(id) FROM expenses) + ROW_NUMBER() OVER (ORDER BY entry_id) AS id,

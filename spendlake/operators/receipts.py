@@ -195,6 +195,23 @@ def receipt_reject_summary(classified: DataFrame) -> DataFrame:
                  n(ACCEPTED).alias("n_accepted")))
 
 
+def extraction_accuracy(responses: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per field: reviewed receipts, and how many of them got another value from their reviewers.
+
+    Reviewed are receipts with a correction whose first answer parses. Only their answers are read.
+    """
+    fixes = receipt_corrections_latest(corrections)
+    answers = first_answers(responses.join(fixes.select("receipt_id"), "receipt_id", "left_semi"))
+    read = document_fields(filter_parsed(parse_answers(answers), F.col("parsed")), prefix="x_")
+    reviewed = read.join(fixes, "receipt_id")
+    changed = [F.count_if(F.col(f).isNotNull() & ~F.col(f).eqNullSafe(F.col("x_" + f))).alias(f)
+               for f in CORRECTED_FIELDS]
+    counts = reviewed.agg(F.count("*").alias("n_reviewed"), *changed)
+    return (counts.unpivot("n_reviewed", CORRECTED_FIELDS, "field", "n_changed")
+            .select("field", "n_reviewed", "n_changed",
+                    F.when(F.col("n_reviewed") > 0, F.col("n_changed") / F.col("n_reviewed")).alias("share_changed")))
+
+
 # Extraction -------------------------------------------------------------
 
 Extractor = Callable[[bytes, list[str]], str]
@@ -435,3 +452,21 @@ SELECT r.user_id, f.receipt_id, f.n_attempts, r.error AS last_error, r.responded
        COUNT(*) OVER (PARTITION BY r.user_id) AS n_user_failed
 FROM f JOIN receipt_responses r USING (receipt_id, attempt)
 """
+
+EXTRACTION_ACCURACY_SQL = f"""
+WITH c AS ({RECEIPT_CORRECTIONS_LATEST_SQL}), n AS ({RECEIPTS_NORMALIZE_SQL}),
+f AS (
+  SELECT receipt_id, MIN(attempt) AS attempt FROM receipt_responses WHERE response IS NOT NULL GROUP BY receipt_id
+), r AS (
+  SELECT c.vendor IS NOT NULL AND c.vendor IS DISTINCT FROM n.vendor AS vendor,
+         c.amount IS NOT NULL AND c.amount IS DISTINCT FROM n.amount AS amount,
+         c.category IS NOT NULL AND c.category IS DISTINCT FROM n.category AS category,
+         c.transaction_date IS NOT NULL AND c.transaction_date IS DISTINCT FROM n.transaction_date AS transaction_date
+  FROM c JOIN f USING (receipt_id) JOIN n USING (receipt_id, attempt)
+), s AS (
+  SELECT COUNT(*) AS n_reviewed, COUNT(*) FILTER (WHERE vendor) AS vendor, COUNT(*) FILTER (WHERE amount) AS amount,
+         COUNT(*) FILTER (WHERE category) AS category, COUNT(*) FILTER (WHERE transaction_date) AS transaction_date
+  FROM r
+), u AS (UNPIVOT s ON vendor, amount, category, transaction_date INTO NAME field VALUE n_changed)
+SELECT field, n_reviewed, n_changed, CASE WHEN n_reviewed > 0 THEN n_changed / n_reviewed END AS share_changed FROM u
+"""

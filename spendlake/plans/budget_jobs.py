@@ -73,6 +73,12 @@ def budget_alerts_summary_mode(spark: SparkSession, tables_dir: str,
     return alerts.budget_alerts_summary_mode(t.expenses, t.budgets, as_of)
 
 
+def budget_history_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of manual entries against the limit in force when each was made."""
+    t = tables(spark, tables_dir)
+    return alerts.budget_history_alerts(t.expenses, t.budget_history)
+
+
 def alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and month, how many near and exceeded alerts were raised."""
     t = tables(spark, tables_dir)

@@ -8,10 +8,11 @@ from pyspark.sql import types as T
 
 from spendlake import schemas
 from spendlake.functions.vocabulary import load_vocabulary
-from spendlake.operators import ledger
+from spendlake.operators import alerts, ledger
 from spendlake.plans.common import DEFAULT_VOCABULARY, out_dir, tables, write_and_read
 from spendlake.session import load_time, stage
 from spendlake.sources.ledger_store import LedgerStore
+from spendlake.sources.month_ledger import MonthLedger
 
 INGEST_COLUMNS = ["entry_id", "id", "user_id", "vendor", "amount", "category",
                   "transaction_date", "description", "is_recurring", "source_type", "raw_data",
@@ -76,6 +77,42 @@ def ledger_batch_ingest(spark: SparkSession, tables_dir: str,
     return store.loaded(t.expense_entries, "entry_id").select(*INGEST_COLUMNS)
 
 
+def entry_load_alerts(spark: SparkSession, tables_dir: str, vocabulary: str = DEFAULT_VOCABULARY,
+                      ledger_dir: str | None = None) -> DataFrame:
+    """Load ``expense_entries`` and tell whether each brings its category near or over budget.
+
+    One row per accepted entry, with the ledger id that it got. Entries count in the order in which
+    they were submitted, on top of the stored ledger. Running it again appends nothing twice and returns
+    the same rows.
+    """
+    t = tables(spark, tables_dir)
+    root = out_dir(spark, "ledger", ledger_dir)
+    store = LedgerStore(spark, t.expenses, f"{root}/appended", f"{root}/quarantine")
+    vocab = load_vocabulary(t.categories, vocabulary)
+    ingest_entries(store, t.expense_entries, vocab)
+    accepted = stage(ledger.manual_entries(t.expense_entries, vocab).filter("accepted")
+                     .select("entry_id", "user_id", "category", "transaction_date", "amount", "submitted_at"))
+    ids = store.loaded(t.expense_entries, "entry_id").select("entry_id", "id")
+    return (alerts.entry_alerts(accepted, t.expenses, t.budgets).join(ids, "entry_id")
+            .select("entry_id", "id", "user_id", "category", "month", "amount", "spent", "monthly_limit",
+                    "level", "percentage"))
+
+
+def ledger_compaction(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Merge the small loads of ``ledger_appends`` into the ledger's month folders and return the ledger.
+
+    The folders lie under ``ledger_dir``; where there are none yet, the stored ``expenses`` come first.
+    Rows keep their ids and load keys, so a :class:`LedgerStore` on top of the returned ledger loads no
+    entry or receipt again.
+    """
+    t = tables(spark, tables_dir)
+    months = MonthLedger(spark, out_dir(spark, "month_ledger", ledger_dir))
+    nothing = {c: F.lit(None).cast("bigint") for c in ("load_id", "entry_id", "receipt_id")}
+    months.merge(t.expenses.withColumns(nothing))
+    months.merge(t.ledger_appends)
+    return months.read().select("id", *nothing, "month", *schemas.LEDGER_COLUMNS[1:])
+
+
 def identical_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of rows equal in every column but id and creation time."""
     return ledger.identical_ledger_rows(tables(spark, tables_dir).expenses)

@@ -53,6 +53,12 @@ def receipt_corrections_latest(spark: SparkSession, tables_dir: str) -> DataFram
     return receipts.receipt_corrections_latest(tables(spark, tables_dir).receipt_corrections)
 
 
+def extraction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per field, how often reviewers changed what the extractor had read."""
+    t = tables(spark, tables_dir)
+    return receipts.extraction_accuracy(t.receipt_responses, t.receipt_corrections)
+
+
 def receipt_reject_summary(spark: SparkSession, tables_dir: str,
                            vocabulary: str = DEFAULT_VOCABULARY) -> DataFrame:
     """Per user, receipts accepted and failed at extraction, parsing or validation."""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.operators import spending
-from spendlake.plans.common import tables
+from spendlake.operators import recurring, spending, suspects
+from spendlake.plans.common import out_dir, tables
+from spendlake.session import stage
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +82,17 @@ def spending_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 def receipt_item_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number, prices and total of every item that each user's scanned receipts list."""
     return spending.receipt_item_spend(tables(spark, tables_dir).expenses)
+
+
+def recurring_expenses(spark: SparkSession, tables_dir: str, min_payments: int = recurring.MIN_PAYMENTS,
+                       output: str | None = None) -> DataFrame:
+    """Regular weekly and monthly payments; the ledger is written to a new folder with them marked."""
+    tx = tables(spark, tables_dir).expenses
+    series = stage(recurring.recurring_expenses(tx, min_payments))
+    recurring.mark_recurring(tx, series).write.parquet(out_dir(spark, "recurring_expenses", output))
+    return series
+
+
+def suspect_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows whose amount is far above what is usual at their vendor."""
+    return suspects.suspect_amounts(tables(spark, tables_dir).expenses)

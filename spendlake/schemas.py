@@ -64,6 +64,13 @@ TAX_TEMPLATES = _schema(("user_id", T.LongType()), ("template", T.StringType()),
 TAX_MODEL_RESPONSES = _schema(("user_id", T.LongType()), ("response", T.StringType()),
                               ("error", T.StringType()))
 
+BUDGET_HISTORY = _schema(("history_id", T.LongType()), ("user_id", T.LongType()), ("category", T.StringType()),
+                         ("monthly_limit", MONEY), ("valid_from", TS))
+
+#: Ledger rows from small loads, with the load and the entry or receipt that they came from.
+LEDGER_APPENDS = T.StructType([EXPENSES["id"], *_schema(("load_id", T.LongType()), ("entry_id", T.LongType()),
+                                                        ("receipt_id", T.LongType())), *EXPENSES.fields[1:]])
+
 TABLES: dict[str, T.StructType] = {
     "categories": CATEGORIES,
     "users": USERS,
@@ -76,6 +83,8 @@ TABLES: dict[str, T.StructType] = {
     "receipt_corrections": RECEIPT_CORRECTIONS,
     "tax_templates": TAX_TEMPLATES,
     "tax_model_responses": TAX_MODEL_RESPONSES,
+    "budget_history": BUDGET_HISTORY,
+    "ledger_appends": LEDGER_APPENDS,
 }
 
 LEDGER_COLUMNS = [f.name for f in EXPENSES.fields]

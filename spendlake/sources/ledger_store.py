@@ -75,12 +75,20 @@ class LedgerStore:
         return max(max_id(self.base.select("id")), max_id(self.appended().select("id")))
 
     def loaded(self, keys: DataFrame, key: str) -> DataFrame:
-        """Every appended row that came from one of ``keys``, by this load or an earlier one."""
-        return self.appended().join(keys.select(key), key, "left_semi")
+        """Every row that came from one of ``keys``, by this load or an earlier one."""
+        return self._keyed(key).join(keys.select(key), key, "left_semi")
+
+    def _keyed(self, key: str) -> DataFrame:
+        """Appended rows, and those of a base that keeps load keys, as a compacted ledger does."""
+        rows = self.appended()
+        if key in self.base.columns:
+            columns = [F.col(f.name).cast(f.dataType) for f in APPENDED.fields]
+            rows = rows.unionByName(self.base.filter(F.col(key).isNotNull()).select(*columns))
+        return rows
 
     def decided_keys(self, key: str) -> DataFrame:
         """Keys already appended or quarantined."""
-        done = self.appended().select(key).unionByName(self.quarantined().select(key))
+        done = self._keyed(key).select(key).unionByName(self.quarantined().select(key))
         return done.filter(F.col(key).isNotNull())
 
     def append(self, rows: DataFrame, key: str, created_at: dt.datetime,

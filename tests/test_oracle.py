@@ -2,7 +2,8 @@
 
 import pytest
 
-from spendlake.operators import alerts, budgets, ledger, receipts, spending, tax
+from spendlake.operators import (alerts, budgets, ledger, receipts, recurring, spending, suspects,
+                                 tax)
 from spendlake.plans import (budget_jobs, ledger_jobs, receipt_jobs, spending_jobs, tax_jobs)
 from spendlake.streaming import metrics_stream
 from tests.compare import assert_same, duck
@@ -17,6 +18,10 @@ PAIRS = [
     (budget_jobs.budget_alerts, alerts.BUDGET_ALERTS_SQL),
     (budget_jobs.budget_alerts_summary_mode, alerts.BUDGET_ALERTS_SUMMARY_MODE_SQL),
     (budget_jobs.alert_counts, alerts.ALERT_COUNTS_SQL),
+    (budget_jobs.budget_history_alerts, alerts.BUDGET_HISTORY_ALERTS_SQL),
+    (receipt_jobs.extraction_accuracy, receipts.EXTRACTION_ACCURACY_SQL),
+    (spending_jobs.recurring_expenses, recurring.RECURRING_EXPENSES_SQL),
+    (spending_jobs.suspect_amounts, suspects.SUSPECT_AMOUNTS_SQL),
     (spending_jobs.dashboard_kpis, spending.DASHBOARD_KPIS_SQL),
     (spending_jobs.dashboard_kpis_by_user, spending.DASHBOARD_KPIS_BY_USER_SQL),
     (spending_jobs.spend_by_category, spending.SPEND_BY_CATEGORY_SQL),
@@ -69,3 +74,9 @@ def test_ingest_matches_reference_sql(spark, sf_dir):
     loaded = receipt_jobs.receipts_ingest(spark, sf_dir).drop("created_at")
     sql = f"SELECT {', '.join(loaded.columns)} FROM ({receipts.RECEIPTS_INGEST_SQL})"
     assert_same(loaded, duck(sf_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_entry_alerts_match_reference_sql(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    assert_same(ledger_jobs.entry_load_alerts(spark, folder).drop("id"), duck(folder), alerts.ENTRY_LOAD_ALERTS_SQL)
