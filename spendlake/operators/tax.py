@@ -246,89 +246,51 @@ def users_without_return(templates: DataFrame, tx: DataFrame) -> DataFrame:
 
 # Model-mapped returns ---------------------------------------------------
 
-Mapper = Callable[[str, str], str]
+@dataclass(frozen=True)
+class Mapper:
+    """An external model that fills returns, asked twice; both callables return JSON text.
 
-#: Ledger rows that one call of the mapper gets, at most.
-PAGE_ROWS = 500
+    ``assign(template, transactions)`` says which of the given ledger rows count for which amount of the
+    return: a list of objects with ``id``, ``section`` and ``key``. ``fill(template, amounts)`` gets the
+    user's totals, a list of objects with ``section``, ``key``, ``amount`` and ``transactions`` (how many
+    rows), and returns the filled return.
+    """
 
-ANSWER_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
-                             T.StructField("page", T.LongType()),
-                             T.StructField("pages", T.LongType()),
-                             T.StructField("response", T.StringType()),
-                             T.StructField("error", T.StringType())])
+    assign: Callable[[str, str], str]
+    fill: Callable[[str, str], str]
+
+
+#: Ledger rows that one call of ``assign`` gets, at most.
+PAGE_ROWS = 500
+ASSIGNED = "array<struct<id:bigint,section:string,key:string>>"
 
 
 def transaction_pages(tx: DataFrame, rows: int) -> DataFrame:
-    """``(user_id, page, pages, transactions)``: each user's ledger rows as JSON lists of at most ``rows``.
+    """``(user_id, page, transactions)``: users' ledger rows as JSON lists of at most ``rows``.
 
-    Pages follow dates. Rows are numbered across all users, so no task needs a user's whole history.
+    Rows are numbered across all users by user and date, and pages are stretches of these numbers, so no
+    task needs a user's whole history.
     """
     numbered = dense_ids(tx.filter(F.col("user_id").isNotNull()), 0, "_at",
                          ["user_id", "transaction_date", "id"])
-    users = numbered.groupBy("user_id").agg(
-        F.min("_at").alias("_first"), F.ceil(F.count(F.lit(1)) / rows).cast("long").alias("pages"))
     row = F.struct(*[c for c in tx.columns if c != "user_id"])
-    return (numbered.join(users, "user_id")
-            .groupBy("user_id", F.floor((F.col("_at") - F.col("_first")) / rows).cast("long").alias("page"), "pages")
+    return (numbered.groupBy("user_id", F.expr(f"_at div {int(rows)}").alias("page"))
             .agg(F.sort_array(F.collect_list(F.struct("_at", row.alias("row")))).alias("_rows"))
-            .select("user_id", "page", "pages", F.to_json(F.col("_rows.row")).alias("transactions")))
+            .select("user_id", "page", F.to_json(F.col("_rows.row")).alias("transactions")))
 
 
-def _with_sections(doc: Column, sections: dict[str, Column]) -> Column:
-    """A document as JSON with the given sections (``map<string,variant>``) set; null ones stay as they are."""
-    top = F.try_variant_get(doc, "$", "map<string,variant>")
-    for name, section in sections.items():
-        top = F.when(section.isNull(), top).otherwise(
-            _set_key(top, name, F.to_variant_object(section)))
-    return F.to_json(F.to_variant_object(top))
+def _ask(inputs: DataFrame, call: Callable[[str, str], str], about: str) -> DataFrame:
+    """Call once per row with ``template`` and ``about``; keep the answer or error and the other columns."""
+    kept = [f for f in inputs.schema.fields if f.name not in ("template", about)]
+    schema = T.StructType([*kept, T.StructField("response", T.StringType()), T.StructField("error", T.StringType())])
+    names = [f.name for f in kept]
 
-
-def _emptied(doc: Column) -> Column:
-    """A template as JSON with all amounts 0."""
-    def zeros(section: Column) -> Column:
-        return F.transform_values(section, lambda _, v: F.when(is_number(v), F.lit(0).cast("variant")).otherwise(v))
-    return _with_sections(doc, {name: zeros(_section(doc, name)) for name in SECTION_COLUMNS})
-
-
-def _one_answer_each(answers: DataFrame) -> DataFrame:
-    """Each user's answers as one return: the first page's, with the amounts of all pages added up.
-
-    A user with a page that has no usable answer gets the first such page as ``error``.
-    """
-    several = with_unfenced(answers.filter("pages > 1"), "response", "_body")
-    parsed = with_document(several, F.col("_body"), "model", min_keys=1)
-    users = parsed.groupBy("user_id").agg(
-        F.min_by("_body", "page").alias("_body"),
-        F.min(F.when(~F.col("model_ok"), F.struct("page", F.concat(
-            F.lit("page "), F.col("page") + 1, F.lit(" of "), F.col("pages"), F.lit(": "),
-            F.coalesce("error", F.lit("the answer is not a JSON object"))).alias("text")))).alias("_failed"))
-    for name, column in SECTION_COLUMNS.items():
-        numbers = F.map_filter(_section(F.col("model_doc"), name), lambda _, v: is_number(v))
-        sums = (parsed.select("user_id", F.explode(_amounts(numbers)).alias("key", "amount"))
-                .groupBy("user_id", "key").agg(exact_sum(F.col("amount")).cast(SUM_TYPE).alias("amount"))
-                .groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("key", "amount"))).alias(column)))
-        users = users.join(sums, "user_id", "left")
-    first = with_document(users, F.col("_body"), "model", min_keys=1)
-
-    def added(name: str, column: str) -> Column:
-        others = F.coalesce(F.map_filter(_section(F.col("model_doc"), name),
-                                         lambda k, _: ~F.map_contains_key(F.col(column), k)),
-                            F.create_map().cast("map<string,variant>"))
-        return F.map_concat(others, F.transform_values(column, lambda _, v: v.cast("variant")))
-
-    whole = _with_sections(F.col("model_doc"), {n: added(n, c) for n, c in SECTION_COLUMNS.items()})
-    combined = first.select("user_id", F.when(F.col("_failed").isNull(), whole).alias("response"),
-                            F.col("_failed.text").alias("error"))
-    return answers.filter("pages = 1").select("user_id", "response", "error").unionByName(combined)
-
-
-def _map_each(mapper: Mapper):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             responses, errors = [], []
-            for template, transactions in zip(pdf["template"], pdf["transactions"]):
+            for template, given in zip(pdf["template"], pdf[about]):
                 try:
-                    text = mapper(template, transactions)
+                    text = call(template, given)
                     if text is None:
                         raise ValueError("mapper returned no text")
                     responses.append(str(text))
@@ -336,23 +298,39 @@ def _map_each(mapper: Mapper):
                 except Exception as err:  # a failed call is recorded, never fatal
                     responses.append(None)
                     errors.append(f"{type(err).__name__}: {err}")
-            yield pdf[["user_id", "page", "pages"]].assign(response=responses, error=errors)
-    return run
+            yield pdf[names].assign(response=responses, error=errors)
+
+    return stage(inputs.mapInPandas(run, schema))
 
 
 def tax_model_map(templates: DataFrame, tx: DataFrame, mapper: Mapper) -> DataFrame:
-    """Ask ``mapper(template, transactions_json)`` for each user's filled return.
+    """Ask ``mapper`` for each user's filled return: ``(user_id, response, error)``.
 
-    The mapper gets whole ledger rows, at most ``PAGE_ROWS`` in a call. Longer histories take several
-    calls, whose amounts are added up; all but the first get the template with its amounts at 0, so
-    those count once. Each page is sent once and its answer stored; failures are kept as ``error``.
+    It first sees all ledger rows, at most ``PAGE_ROWS`` in a call, and assigns them to amounts of the
+    return. Spark adds these up, and one last call per user fills the return from the totals, so the
+    number of pages changes nothing. A row counts once for an amount; ids that aren't the user's are
+    ignored. Answers are stored, never asked for again; a failed or unreadable one gives its user an ``error``.
     """
     ship_with_tasks(sys.modules["spendlake"])
-    forms = with_template(templates).select("user_id", "template", _emptied(F.col("_doc")).alias("_later"))
-    inputs = forms.join(transaction_pages(tx, PAGE_ROWS), "user_id").select(
-        "user_id", "page", "pages", "transactions",
-        F.when(F.col("page") > 0, F.coalesce("_later", "template")).otherwise(F.col("template")).alias("template"))
-    return _one_answer_each(stage(inputs.mapInPandas(_map_each(mapper), ANSWER_SCHEMA)))
+    forms = templates.select("user_id", "template")
+    pages = transaction_pages(tx, PAGE_ROWS)
+    # Each page gets its own copy of the template, so a busy user's pages stay where they are.
+    keys = pages.select("user_id", "page").join(forms, "user_id")
+    answers = _ask(pages.join(keys, ["user_id", "page"]), mapper.assign, "transactions")
+    read = with_unfenced(answers, "response", "_body").withColumn("_lines", F.from_json("_body", ASSIGNED))
+    bad = F.coalesce("error", F.when(F.col("_lines").isNull(), F.lit("the answer is not a JSON list")))
+    users = read.groupBy("user_id").agg(F.min_by(bad, F.when(bad.isNotNull(), F.col("page"))).alias("error"))
+
+    lines = read.select("user_id", F.explode("_lines").alias("_line")).select("user_id", "_line.*").distinct()
+    totals = (lines.join(tx.select("id", "user_id", "amount"), ["id", "user_id"])
+              .groupBy("user_id", "section", "key")
+              .agg(exact_sum(F.col("amount")).alias("amount"), F.count(F.lit(1)).alias("transactions"))
+              .groupBy("user_id").agg(F.to_json(F.sort_array(F.collect_list(
+                  F.struct("section", "key", "amount", "transactions")))).alias("amounts")))
+    ready = (users.filter("error is null").join(forms, "user_id").join(totals, "user_id", "left")
+             .select("user_id", "template", F.coalesce("amounts", F.lit("[]")).alias("amounts")))
+    failed = users.filter("error is not null").select("user_id", F.lit(None).cast("string").alias("response"), "error")
+    return _ask(ready, mapper.fill, "amounts").unionByName(failed)
 
 
 def model_documents(responses: DataFrame) -> DataFrame:
