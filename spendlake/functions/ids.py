@@ -10,7 +10,9 @@ dense, unique and repeatable after an executor is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.session import stage
@@ -43,3 +45,25 @@ def max_id(df: DataFrame, col: str = "id") -> int:
     """Largest value of ``col`` (0 for an empty table), as one scalar on the driver."""
     value = df.agg(F.max(col)).first()[0]
     return int(value) if value is not None else 0
+
+
+#: Keys are looked at in blocks of so many.
+KEY_BLOCK = 1 << 16
+
+
+def key_ranges(keys: DataFrame, key: str, most: int = 32) -> list[tuple[int, int]]:
+    """At most ``most`` ranges, ends included, that hold every ``key``, with the widest gaps between them.
+
+    Blocks of keys reach the driver, not keys; of a batch of new rows, these are few.
+    """
+    blocks = sorted(r.b for r in keys.filter(F.col(key).isNotNull())
+                    .select(F.floor(F.col(key) / KEY_BLOCK).alias("b")).distinct().collect())
+    gaps = [(a, b) for a, b in zip(blocks, blocks[1:]) if b > a + 1]
+    gaps = sorted(sorted(gaps, key=lambda g: g[0] - g[1])[:most - 1])
+    starts, ends = blocks[:1] + [b for _, b in gaps], [a for a, _ in gaps] + blocks[-1:]
+    return [(a * KEY_BLOCK, (b + 1) * KEY_BLOCK - 1) for a, b in zip(starts, ends)]
+
+
+def in_ranges(key: str, ranges: list[tuple[int, int]]) -> Column:
+    """Whether ``key`` lies in one of the ranges, as a filter that skips files without such keys."""
+    return reduce(lambda a, b: a | b, [F.col(key).between(*r) for r in ranges], F.lit(False))

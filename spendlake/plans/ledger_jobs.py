@@ -50,8 +50,7 @@ def ingest_entries(store: LedgerStore, entries: DataFrame, vocab, load_id: str |
     ``(appended, quarantined)`` for this load.
     """
     at = load_time()
-    rows = stage(ledger.manual_entries(entries, vocab)
-                 .join(store.decided_keys("entry_id"), "entry_id", "left_anti"))
+    rows = stage(store.undecided(ledger.manual_entries(entries, vocab), "entry_id"))
     accepted = rows.filter("accepted").drop("accepted", "reject_reason", "submitted_at")
     rejected = rows.filter(~F.col("accepted")).drop("accepted")
     appended = store.append(accepted, "entry_id", at, load_id, undecided=True)

@@ -91,8 +91,7 @@ def ingest_answers(store: LedgerStore, answers: DataFrame, corrections: DataFram
     load are skipped. Returns this load's appended rows.
     """
     at = load_time()
-    classified = stage(receipts.classify_receipts(answers, corrections, vocab)
-                       .join(store.decided_keys("receipt_id"), "receipt_id", "left_anti"))
+    classified = stage(store.undecided(receipts.classify_receipts(answers, corrections, vocab), "receipt_id"))
     accepted = classified.filter(F.col("status") == receipts.ACCEPTED).select(*LEDGER_FIELDS)
     appended = store.append(accepted, "receipt_id", at, load_id, undecided=True)
     rejected = classified.filter(F.col("status").isin(receipts.PARSE_REJECT,
@@ -123,8 +122,7 @@ def receipts_ingest(spark: SparkSession, tables_dir: str, vocabulary: str = DEFA
 
 def failed_receipts(store: LedgerStore, failed_path: str) -> DataFrame:
     """Receipts without any usable answer so far; later successes are left out."""
-    return (read_or_empty(store.spark, failed_path, FAILED_RECEIPTS)
-            .join(store.decided_keys("receipt_id"), "receipt_id", "left_anti"))
+    return store.undecided(read_or_empty(store.spark, failed_path, FAILED_RECEIPTS), "receipt_id")
 
 
 def receipt_failed_report(spark: SparkSession, tables_dir: str) -> DataFrame:

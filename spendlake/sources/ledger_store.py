@@ -5,6 +5,8 @@ entries, ``receipt_id`` for receipts) and a ``load_id``. Before a load is
 written, rows whose key is already in the folder are dropped, so re-running a
 load that failed half way, or replaying a micro-batch, appends nothing twice.
 New ids continue above the largest id of the base and of every earlier load.
+Files of earlier loads are skipped unless they hold keys in the range of the new
+ones, or ids above the largest one recorded so far.
 Rejected rows go to a quarantine folder with their reason, keyed the same way.
 """
 
@@ -19,9 +21,12 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from spendlake import schemas
-from spendlake.functions.ids import dense_ids, max_id
+from spendlake.functions.ids import dense_ids, in_ranges, key_ranges, max_id
 
 KEY_COLUMNS = ("entry_id", "receipt_id")
+#: The largest id is recorded again once it has grown by so much.
+RECORDED_IDS = 1 << 20
+_LARGEST = T.StructType([T.StructField("id", T.LongType())])
 
 APPENDED = T.StructType(list(schemas.EXPENSES.fields) + [
     T.StructField("entry_id", T.LongType(), True),
@@ -71,12 +76,21 @@ class LedgerStore:
             self.appended().select(*schemas.LEDGER_COLUMNS))
 
     def high_water(self) -> int:
-        """Largest id in the ledger, of base and appended rows as they are now."""
-        return max(max_id(self.base.select("id")), max_id(self.appended().select("id")))
+        """Largest id in the ledger, of base and appended rows as they are now.
+
+        Only ids above the recorded one are looked for, so files without any are skipped.
+        """
+        path = f"{self.append_path.rstrip('/')}-largest-id"
+        recorded = max_id(read_or_empty(self.spark, path, _LARGEST))
+        newer = [max_id(rows.select("id").filter(F.col("id") > recorded)) for rows in (self.base, self.appended())]
+        largest = max(recorded, *newer)
+        if largest >= recorded + RECORDED_IDS or largest and not recorded:
+            self.spark.createDataFrame([(largest,)], _LARGEST).coalesce(1).write.mode("append").parquet(path)
+        return largest
 
     def loaded(self, keys: DataFrame, key: str) -> DataFrame:
         """Every row that came from one of ``keys``, by this load or an earlier one."""
-        return self._keyed(key).join(keys.select(key), key, "left_semi")
+        return self._keyed(key).filter(in_ranges(key, key_ranges(keys, key))).join(keys.select(key), key, "left_semi")
 
     def _keyed(self, key: str) -> DataFrame:
         """Appended rows, and those of a base that keeps load keys, as a compacted ledger does."""
@@ -86,10 +100,11 @@ class LedgerStore:
             rows = rows.unionByName(self.base.filter(F.col(key).isNotNull()).select(*columns))
         return rows
 
-    def decided_keys(self, key: str) -> DataFrame:
-        """Keys already appended or quarantined."""
+    def undecided(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` whose key is neither appended nor quarantined yet."""
+        near = in_ranges(key, key_ranges(rows, key))
         done = self._keyed(key).select(key).unionByName(self.quarantined().select(key))
-        return done.filter(F.col(key).isNotNull())
+        return rows.join(done.filter(near), key, "left_anti")
 
     def append(self, rows: DataFrame, key: str, created_at: dt.datetime,
                load_id: str | None = None, undecided: bool = False) -> DataFrame:
@@ -100,7 +115,7 @@ class LedgerStore:
         load's appended rows as stored.
         """
         load_id = load_id or uuid.uuid4().hex
-        fresh = rows if undecided else rows.join(self.decided_keys(key), key, "left_anti")
+        fresh = rows if undecided else self.undecided(rows, key)
         numbered = dense_ids(fresh, self.high_water(), "id", order_by=[key])
         out = numbered.withColumn("created_at", F.lit(created_at).cast(schemas.TS))
         for k in KEY_COLUMNS:
@@ -118,8 +133,7 @@ class LedgerStore:
         ``undecided`` says the caller already removed keys decided earlier.
         """
         load_id = load_id or uuid.uuid4().hex
-        fresh = rejected if undecided else rejected.join(self.decided_keys(key), key,
-                                                         "left_anti")
+        fresh = rejected if undecided else self.undecided(rejected, key)
         stage_col = F.lit(stage) if isinstance(stage, str) else stage
         fresh = fresh.withColumn("_stage", stage_col)
         payload = [c for c in fresh.columns if c not in (key, "reject_reason", "_stage")]

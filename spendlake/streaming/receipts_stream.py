@@ -10,6 +10,7 @@ from spendlake.functions.vocabulary import load_vocabulary
 from spendlake.operators import receipts
 from spendlake.plans.common import DEFAULT_VOCABULARY, out_dir, tables
 from spendlake.plans.receipt_jobs import INGEST_COLUMNS, ingest_answers
+from spendlake.session import stage
 from spendlake.sources.ledger_store import LedgerStore, read_or_empty
 from spendlake.streaming.common import read_stream, run_available, start
 
@@ -59,6 +60,16 @@ def receipts_ingest_stream(spark: SparkSession, tables_dir: str,
     return receipt_ledger(spark, tables_dir, root).appended().select(*INGEST_COLUMNS)
 
 
+def without_repeats(images: DataFrame, done: DataFrame) -> DataFrame:
+    """Images whose receipt isn't in ``done``.
+
+    The ids of repeated ones are stored first. They are few, so Spark sends them to the images, and no
+    image is shuffled.
+    """
+    repeated = stage(images.select("receipt_id").join(done, "receipt_id", "left_semi"))
+    return images.join(repeated, "receipt_id", "left_anti")
+
+
 def start_receipt_extract_stream(spark: SparkSession, tables_dir: str, work_dir: str,
                                  extractor: receipts.Extractor,
                                  vocabulary: str = DEFAULT_VOCABULARY,
@@ -77,7 +88,7 @@ def start_receipt_extract_stream(spark: SparkSession, tables_dir: str, work_dir:
 
     def extract(batch: DataFrame, batch_id: int) -> None:
         done = read_or_empty(spark, answers_path, receipts.EXTRACT_SCHEMA).select("receipt_id")
-        fresh = batch.join(done, "receipt_id", "left_anti")
+        fresh = without_repeats(batch, done)
         receipts.receipt_extract(fresh, extractor, categories).write.mode("append").parquet(
             answers_path)
 
