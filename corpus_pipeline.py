@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm import near_text, packing, pii, quality, toxicity
-from spendlake.llm.common import read
+from spendlake.llm.common import read, small_batches
 from spendlake.session import stage
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality scorer, fitted on these documents, accepts."""
+    small_batches(spark)
     weights = quality.fit(docs)
     return docs.filter(quality.score(F.col("text"), weights) >= 0.5)
 
@@ -33,6 +34,7 @@ def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Documents without a doc_id are told apart by row; rows that share a doc_id are one document.
     """
+    small_batches(spark)
     columns = docs.columns
     docs, _ = near_text.keyed(docs)
     firsts = stage(near_text.near_duplicates(docs, "key").groupBy("key")
@@ -50,6 +52,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's tokens placed in training sequences."""
+    small_batches(spark)
     return packing.pack_documents(docs, packing.tokenizer_file())
 
 
