@@ -11,11 +11,11 @@ Groups of near copies can be very large, and only their components are wanted. S
 
 1. equal sets become one class, represented by its smallest document;
 2. each class is compared with one document of the largest component that it shares most
-   prefix shingles with, and, after a few such turns, with all of that component; this joins
-   most of a group with one question per document and turn;
+   prefix shingles with, and, after a few such turns, with all of that component and all others that
+   ask it; this settles most of a group with one question per document and turn;
 3. classes still apart from a component with which they share enough prefix shingles are compared
-   with all of its members, in blocks, and the smaller component asks the larger. This leaves
-   no link between different sets out.
+   with all of its members, in blocks, and the smaller component asks the larger, unless the two met
+   in the last turn. This leaves no link between different sets out.
 
 The order only decides speed. It puts shingles last that are frequent in some part of
 the documents; at most ``MOST_FREQUENT`` of them are sent to the tasks. Null, blank
@@ -132,7 +132,10 @@ def _sieve(texts: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links from asking documents to a member of the block they are sorted with."""
+    """Links from asking documents to the members of the block they are sorted with.
+
+    Of members that are linked already, by earlier documents of the block, one is enough.
+    """
     key, members, index = None, [], None
     for batch in batches:
         links = []
@@ -148,20 +151,23 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 sizes = np.array([len(s) for _, s in members])
                 values = np.concatenate([s for _, s in members])
                 order = np.argsort(values, kind="stable")
-                index = values[order], np.repeat(np.arange(len(members)), sizes)[order], sizes
-            values, owners, sizes = index
+                index = values[order], np.repeat(np.arange(len(members)), sizes)[order], sizes, np.arange(len(members))
+            values, owners, sizes, linked = index
             low, high = np.searchsorted(values, found), np.searchsorted(values, found, "right")
             runs = high - low
             places = np.repeat(low - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
             shared = np.bincount(owners[places], minlength=len(members))
             near = np.flatnonzero(100 * shared >= PERCENT * (sizes + len(found) - shared))
             if len(near):
-                links.append((doc, members[near[0]][0]))
+                groups, first = np.unique(linked[near], return_index=True)
+                links += [(doc, members[i][0]) for i in near[first]]
+                if len(groups) > 1:
+                    linked[np.isin(linked, groups)] = groups[0]
         yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def _links(asking: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Compare documents with all members of their target: one link per block that has any.
+    """Compare documents with all members of their target, and link what is near, directly or not.
 
     ``asking`` has (doc, target), ``members`` (target, doc). Large targets are split into blocks
     of members, and many asking documents into parts.
@@ -230,14 +236,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = spark.createDataFrame([], "node bigint, component bigint")
     for turn in range(TURNS):
         whole = turn == TURNS - 1
-        asking = stage(_votes(_placed(entries, groups), turn, "own" if whole else "doc"))
-        members = (_members(entries, groups) if whole
-                   else asking.select("target", F.col("target").alias("doc")).distinct())
+        placed = _placed(entries, groups)
+        asking = stage(_votes(placed, turn, "own" if whole else "doc"))
+        members = asking.select("target", F.col("target").alias("doc")).distinct()
+        if whole:  # those that ask the same component meet each other as well
+            members = _members(entries, groups).unionByName(asking.select("target", "doc"))
+            met = stage(placed.select("doc", "own").distinct().join(asking, "doc", "left")
+                        .select("doc", F.coalesce("target", "own").alias("met")))
         near = near.unionByName(stage(_links(asking, members, texts)))
         groups = stage(components(near))
 
     # What is still apart asks the larger component.
-    apart = stage(_apart(entries, groups))
+    apart = stage(_apart(entries.join(met, "doc"), groups))
     rest = stage(_links(apart, _members(entries, groups), texts))
     found = components(near.unionByName(rest))
 
@@ -283,18 +293,24 @@ def _votes(placed: DataFrame, turn: int, what: str) -> DataFrame:
 
 
 def _apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """(doc, target): documents and other components with which they share enough of their prefixes."""
+    """(doc, target): documents and other components with which they share enough of their prefixes.
+
+    Documents with the same ``met`` have been compared.
+    """
     placed = _placed(entries, groups)
     by_group = placed.groupBy("shingle", "own", "size").agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.min("m").alias("matches"))
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("m").alias("matches"),
+        F.min("met").alias("met_low"), F.max("met").alias("met_high"))
     mixed = (by_group.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high"))
              .filter("low < high").select("shingle"))
     there = by_group.join(mixed, "shingle").select(
-        "shingle", F.col("own").alias("target"), F.col("size").alias("target_size"), "least", "most", "matches")
+        "shingle", F.col("own").alias("target"), F.col("size").alias("target_size"), "least", "most", "matches",
+        "met_low", "met_high")
     larger = F.struct("target_size", "target") > F.struct("size", "own")
+    new = (F.col("met") != F.col("met_low")) | (F.col("met") != F.col("met_high"))
     fits = ((F.col("n") * 100 >= F.col("least") * PERCENT)
             & (F.col("most") * 100 >= F.col("n") * PERCENT))
-    return (placed.join(there, "shingle").filter(larger & fits)
+    return (placed.join(there, "shingle").filter(larger & new & fits)
             .groupBy("doc", "target").agg(F.count("*").alias("shared"), F.min("matches").alias("matches"),
                                           F.first("m").alias("m"))
             .filter(F.col("shared") >= F.least("m", "matches")).select("doc", "target"))

@@ -156,3 +156,26 @@ def test_pieces_have_the_tokenizer_s_ids():
         packed = b"".join(words[word] for word in text.replace("\n", " ").split(" "))
         expected = words.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(packed, "<u4").tolist() == expected, text
+
+
+def test_copies_on_either_side_of_the_limit(spark):
+    """Variants of one text: many are near each other, and many are near none or few."""
+    rng = random.Random(29)
+    words = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(260):
+        changed = list(words)
+        for at in rng.sample(range(120), rng.choice([0, 1, 2, 3, 4, 5, 6])):
+            changed[at] = rng.choice([f"x{rng.randrange(3)}", f"y{i}"])
+        rows.append((i, " ".join(changed)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sets = [set(zip(*(t.split()[k:] for k in range(5)))) for _, t in rows]
+    first = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                low, high = sorted((first[i], first[j]))
+                first = [low if f == high else f for f in first]
+    assert 5 < len(set(first)) < 200
+    got = near_text.near_duplicates(docs).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == first
