@@ -5,7 +5,11 @@ clear cases: what lies in menus, page headers, footers, sidebars, notices, adver
 forms or comments goes, and so do blocks made of links; long blocks and blocks with
 many stop words stay. In the second pass every undecided short block takes the label
 of the nearest decided block, where blocks of the same section count as nearer, and a
-heading looks forward first.
+heading looks forward first. Where the first pass finds no text, as in languages whose stop words are not
+listed, length alone decides; and a page with text outside menus and the like never comes out empty.
+
+Words are counted by white space, and by characters in scripts written without it. Within an article a
+linked block counts as text if the list or section around it does, or if it stands alone between text.
 
 Names such as "sidebar", and forms, tell little by themselves, as they also stand on
 wrappers of whole pages. They do not count on what holds the article.
@@ -36,7 +40,8 @@ _ATTRIBUTES = r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)"
 _UNSEEN = re.compile(
     r"<(/?)(noscript|template|svg|math|iframe|object|textarea|select|title|canvas|video|audio)"
     rf"(?=[\s/>]){_ATTRIBUTES}>", re.I)
-_TAG = re.compile(rf"<(/?)([a-zA-Z][a-zA-Z0-9:-]*){_ATTRIBUTES}>")
+#: A tag, also one with a quote that is never closed.
+_TAG = re.compile(rf"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)(?:{_ATTRIBUTES}>|([^>]*)>)")
 
 #: Tags that stay inside a block of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
@@ -53,8 +58,12 @@ _ASIDE_NAMES = re.compile(
     r"sidebar|signup|social|sponsor\w*|subscri\w*|toolbar|widgets?)(?![a-z])", re.I)
 #: Names of what follows an article and can be longer than it.
 _AFTER_NAMES = re.compile(r"comment|disqus|recommend|related|repl(?:y|ies)|respond", re.I)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'>/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_UNSEEN_STYLE = re.compile(r"display\s*:\s*none", re.I)
+_CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
+#: Characters of scripts without spaces between words, by how many make a word.
+_UNSPACED = {2: re.compile("[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"),
+             5: re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]")}
 
 #: Frequent words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -94,6 +103,25 @@ class Holder:
     end: int = 0
 
 
+def _count(text: str) -> int:
+    """The number of words in a text, estimated where they aren't separated."""
+    words = len(text.split())
+    if not text.isascii():
+        words = max(words, *(len(letters.findall(text)) // n for n, letters in _UNSPACED.items()))
+    return words
+
+
+def _names(attributes: str) -> tuple[str, bool]:
+    """An element's class, id and role, names in capitals split up, and whether it is hidden."""
+    named, hidden = [], False
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name in ("class", "id", "role"):
+            named.append(_CAPITAL.sub("-", value))
+        hidden = hidden or name == "hidden" or (name == "style" and bool(_UNSEEN_STYLE.search(value)))
+    return " ".join(named), hidden
+
+
 def _judge_marks(found: list[Block], holders: list[Holder]) -> None:
     """Put blocks aside that lie in marked sections, but for sections that hold the article.
 
@@ -159,9 +187,9 @@ def blocks(page: str) -> list[Block]:
     def close() -> None:
         text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
         if text:
-            linked = sum(len(t.split()) for t, in_link in parts if in_link)
+            linked = sum(_count(t) for t, in_link in parts if in_link)
             _, section, aside, in_article, _, _ = open_[-1]
-            found.append(Block(text, len(text.split()), linked, section, aside,
+            found.append(Block(text, _count(text), linked, section, aside,
                                state["heading"], in_article))
         parts.clear()
 
@@ -175,7 +203,7 @@ def blocks(page: str) -> list[Block]:
         if tag.start() > at:
             parts.append((page[at:tag.start()], state["links"] > 0))
         at = tag.end()
-        closing, name, attributes = tag[1], tag[2].lower(), tag[3]
+        closing, name, attributes = tag[1], tag[2].lower(), tag[3] or tag[4]
         if name == "a":
             state["links"] = 0 if closing else 1
         elif name == "br":
@@ -190,9 +218,8 @@ def blocks(page: str) -> list[Block]:
         if not closing:
             number += 1
             _, _, aside, in_article, marks, _ = open_[-1]
-            named = " ".join(_NAMES.findall(attributes)) if attributes else ""
-            aside = (aside or name in _ASIDE or (name == "header" and not in_article)
-                     or bool(attributes and _HIDDEN.search(attributes)))
+            named, hidden = _names(attributes) if attributes else ("", False)
+            aside = aside or name in _ASIDE or (name == "header" and not in_article) or hidden
             marked = name == "form" or (name != "body" and bool(_ASIDE_NAMES.search(named)))
             article = name in ("article", "main")
             marks += marked
@@ -213,9 +240,28 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def first_pass(block: Block) -> bool | None:
+def _links(found: list[Block]) -> list[bool]:
+    """Which blocks are links rather than text."""
+    linked = [b.linked > LINK_SHARE * b.words for b in found]
+    if not any(n and b.in_article for n, b in zip(linked, found)):
+        return linked
+    around: dict[int, list[int]] = {}
+    for b in found:
+        total = around.setdefault(b.section, [0, 0])
+        total[0] += b.linked
+        total[1] += b.words
+
+    def text(i: int) -> bool:
+        return 0 <= i < len(found) and found[i].in_article and not found[i].aside and not linked[i]
+
+    return [n and not (b.in_article and (around[b.section][0] <= LINK_SHARE * around[b.section][1]
+                                         or (text(i - 1) and text(i + 1))))
+            for i, (n, b) in enumerate(zip(linked, found))]
+
+
+def first_pass(block: Block, links: bool) -> bool | None:
     """Whether a block belongs to the article, or None if it is too short to tell."""
-    if block.aside or block.linked > LINK_SHARE * block.words:
+    if block.aside or links:
         return False
     if block.words >= LONG_WORDS:
         return True
@@ -243,7 +289,11 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     found = blocks(page)
-    labels = [first_pass(b) for b in found]
+    links = _links(found)
+    labels = [first_pass(b, n) for b, n in zip(found, links)]
+    if True not in labels:
+        labels = [True if label is None and b.words >= LEAST_WORDS and not b.heading else label
+                  for label, b in zip(labels, found)]
     sections = [b.section for b in found]
     before, since = _nearest(labels, sections)
     after, until = (x[::-1] for x in _nearest(labels[::-1], sections[::-1]))
@@ -260,7 +310,7 @@ def main_text(page: str | None) -> str:
                 label = True
         if label:
             kept.append(block.text)
-    return "\n".join(kept)
+    return "\n".join(kept or [b.text for b, n in zip(found, links) if not (b.aside or n)])
 
 
 def extract(page: Column) -> Column:

@@ -30,3 +30,44 @@ def test_many_unclosed_elements_take_linear_time():
 ])
 def test_names_and_forms_do_not_hide_the_article(page):
     assert html_text.main_text(page) == LONG
+
+
+MENU = "<ul><li><a href=a>Home</a><li><a href=b>News of the day</a></ul>"
+CHINESE = "这座城市的老图书馆在去年冬天重新开放，读者们可以在明亮的大厅里阅读，也可以把书借回家去看。" * 2
+THAI = "ห้องสมุดเก่าของเมืองเปิดให้บริการอีกครั้งในฤดูหนาวที่ผ่านมา ผู้อ่านสามารถนั่งอ่านหนังสือในห้องโถงที่สว่างไสว"
+
+
+@pytest.mark.parametrize("text", [
+    CHINESE, THAI, "Старая городская библиотека снова открыта, и читатели могут брать книги домой.", "Привет"])
+def test_other_scripts_keep_their_text(text):
+    page = f"<body><div>{MENU}</div><div><p>{text}</p></div><footer><p>{text}</footer>"
+    assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("attributes", ["class='post hidden wide'", "data-title='The hidden valley'",
+                                        "data-x='class=sidebar'"])
+def test_values_of_attributes_hide_nothing(attributes):
+    assert html_text.main_text(f"<div {attributes}><p>{LONG}</div><div hidden><p>{LONG}</div>"
+                               f"<div style='color:red; display : none'>{LONG}</div>") == LONG
+
+
+@pytest.mark.parametrize("linked", ["<ul><li><a href=x>See the rules</a></ul>", f"<p><a href=x>{LONG}</a></p>"])
+def test_linked_blocks_between_text_stay(linked):
+    text = html_text.main_text(f"<article><p>{LONG}</p>{linked}<p>{LONG}</p>{MENU}</article>")
+    assert text.split("\n")[0] == text.split("\n")[2] == LONG and len(text.split("\n")) == 3
+
+
+def test_names_are_split_at_capitals():
+    assert html_text.main_text(f"<p>{LONG}</p><div class='cookieBanner'><p>{LONG}</div>") == LONG
+
+
+def test_open_quotes_leave_no_markup():
+    assert html_text.main_text(f"<p>{LONG}</p><p>See <a href=\"x>the rest of it</a> of the text") == (
+        f"{LONG}\nSee the rest of it of the text")
+
+
+def test_empty_table_and_odd_rows(spark):
+    pages = spark.createDataFrame([(1, None), (1, None), (None, f"<p>{LONG}")], "page_id bigint, html string")
+    got = pages.select("page_id", html_text.extract(pages["html"]).alias("text"))
+    assert sorted(r.text for r in got.collect()) == ["", "", LONG]
+    assert got.filter("false").count() == 0
