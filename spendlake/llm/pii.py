@@ -27,10 +27,10 @@ from spendlake.llm.common import read
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 _FOUND = "array<struct<start:int,end:int,match:string,before:string>>"
-#: Code points before a span in which context words count; other matches of its kind are left out,
-#: so that one word serves a list, as far as this many matches back.
+#: Code points before a span in which context words count. Other matches of its kind, and the marks between
+#: those of a list, are left out, so that one word serves a list of any length.
 CONTEXT_CHARS = 40
-CONTEXT_MATCHES = 20
+LIST_MARKS = r"^[\s,;|/&]*$"
 #: What a context word adds to a span's score.
 CONTEXT_BONUS = 0.2
 
@@ -139,19 +139,20 @@ def _pieces(df: DataFrame, text: str, kind: Kind, to: str) -> DataFrame:
 
     ``before`` is the text in which the match's context words count.
     """
-    matches, gaps, ends = f"{to}_m", f"{to}_g", f"{to}_e"
+    matches, gaps = f"{to}_m", f"{to}_g"
 
-    def before(_, i):
-        first = F.greatest(i + 2 - CONTEXT_MATCHES, F.lit(1))
-        return F.right(F.array_join(F.slice(ends, first, i + 2 - first), " "), F.lit(CONTEXT_CHARS))
+    def before(state, gap):
+        last = F.when(gap.rlike(LIST_MARKS), state["last"]).otherwise(
+            F.right(F.concat(state["last"], F.lit(" "), F.right(gap, F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS)))
+        return F.struct(last.alias("last"), F.concat(state["all"], F.array(last)).alias("all"))
 
+    first = F.struct(F.lit("").alias("last"), F.array().cast("array<string>").alias("all"))
     pattern = F.lit(kind.pattern)
     return (df.withColumn(matches, F.regexp_extract_all(text, pattern, F.lit(0)))
             .withColumn(gaps, F.when(F.size(matches) > 0, F.split(text, kind.pattern, -1)))
-            .withColumn(ends, F.transform(gaps, lambda gap: F.right(gap, F.lit(CONTEXT_CHARS))))
             .withColumn(to, F.arrays_zip(F.col(gaps).alias("gap"), F.col(matches).alias("match"),
-                                         F.transform(ends, before).alias("before")))
-            .drop(matches, gaps, ends))
+                                         F.aggregate(gaps, first, before, lambda s: s["all"]).alias("before")))
+            .drop(matches, gaps))
 
 
 def _kind_spans(pieces: Column, kind: Kind) -> Column:

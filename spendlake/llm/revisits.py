@@ -3,7 +3,7 @@
 A crawler that is told "304 Not Modified" stores a revisit record without a body.
 Each revisit is joined, as of its time, to the latest earlier full response of the
 same canonical URL. The revisit's validators must agree with that response (its entity
-tag, or without one its modification date); the response's headers are then updated
+tag if both have one, else its modification date if both have that); the response's headers are then updated
 with those of the revisit, except the ones that describe the stored body or the
 connection.
 
@@ -12,10 +12,11 @@ and time, each range finds its own latest responses, and only the last response
 URL and range is carried on to later ranges. Bodies take no part in this: they join at
 the end, by record id.
 
-Records: ``record_id`` (unique), ``url``, ``captured_at``, ``status``, ``headers`` (a map) and
+Records: ``record_id``, ``url``, ``captured_at``, ``status``, ``headers`` (a map) and
 ``body``. Revisits without URL or time stay unresolved. Of responses at the same time the
 one with the larger id counts as later; a response at a revisit's own time and with a smaller id
-counts as earlier.
+counts as earlier. A revisit given twice is answered twice; of responses with the same id one is used, and
+those without an id are told apart by URL and time.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def _as_of(slim: DataFrame) -> DataFrame:
     """Add ``source``, the latest earlier full response, to every row with a URL and a time."""
     ordered = stage(slim.repartitionByRange("site", "captured_at", "record_id")
                     .withColumn("range", F.spark_partition_id()))
-    full = F.when(F.col("status") == 200, F.struct("captured_at", "record_id", "etag", "modified"))
+    full = F.when(F.col("status") == 200, F.struct("captured_at", "record_id", "etag", "modified", "key"))
     own = (Window.partitionBy("site", "range").orderBy("captured_at", "record_id")
            .rowsBetween(Window.unboundedPreceding, -1))
     within = ordered.withColumn("own", F.last(full, ignorenulls=True).over(own))
@@ -81,34 +82,35 @@ def resolve(records: DataFrame) -> DataFrame:
     response). Only resolved revisits have ``refers_to``, merged ``headers`` and a ``body``.
     """
     headers = _lower_keys(F.col("headers"))
+    site = canonical_url(F.col("url"))
+    key = F.coalesce(F.col("record_id").cast("string"), F.concat_ws(" ", F.lit("no id"), site, F.col("captured_at")))
     slim = records.filter(F.col("status").isin(200, 304)).select(
-        "record_id", "url", "captured_at", "status", canonical_url(F.col("url")).alias("site"),
+        "record_id", "url", "captured_at", "status", site.alias("site"), key.alias("key"),
         F.regexp_replace(headers["etag"], "^W/", "").alias("etag"),
-        headers["last-modified"].alias("modified"))
+        headers["last-modified"].alias("modified"),
+        F.when(F.col("status") == 304, F.map_filter(headers, lambda name, _: ~name.isin(*KEPT_HEADERS))).alias("news"))
     timed = F.col("site").isNotNull() & F.col("captured_at").isNotNull()
     found = _as_of(slim.filter(timed)).filter("status = 304")
-    agrees = (F.when(F.col("etag").isNotNull(), F.col("etag").eqNullSafe(F.col("source.etag")))
-              .when(F.col("modified").isNotNull(),
-                    F.col("modified").eqNullSafe(F.col("source.modified")))
-              .otherwise(True))
+    agrees = F.coalesce(F.col("etag") == F.col("source.etag"), F.col("modified") == F.col("source.modified"), F.lit(True))
     outcome = (F.when(F.col("source").isNull(), "missing").when(agrees, "resolved")
                .otherwise("changed"))
-    judged = found.select("record_id", "url", "captured_at", outcome.alias("outcome"),
-                          F.when(outcome == "resolved", F.col("source.record_id")).alias("refers_to"))
+    judged = found.select("record_id", "url", "captured_at", outcome.alias("outcome"), "news",
+                          F.when(outcome == "resolved", F.col("source.record_id")).alias("refers_to"),
+                          F.when(outcome == "resolved", F.col("source.key")).alias("key"))
     lost = slim.filter(~timed & (F.col("status") == 304)).select(
-        "record_id", "url", "captured_at", F.lit("missing").alias("outcome"),
-        F.lit(None).cast(slim.schema["record_id"].dataType).alias("refers_to"))
-    judged = judged.unionByName(lost)
-
-    news = records.filter("status = 304").select("record_id", F.map_filter(
-        headers, lambda name, _: ~name.isin(*KEPT_HEADERS)).alias("news"))
-    stored = records.filter("status = 200").select(
-        F.col("record_id").alias("refers_to"), headers.alias("stored"), "body")
+        "record_id", "url", "captured_at", F.lit("missing").alias("outcome"), "news",
+        F.lit(None).cast(slim.schema["record_id"].dataType).alias("refers_to"), F.lit(None).cast("string").alias("key"))
+
+    stored = records.filter("status = 200").select(key.alias("key"), headers.alias("stored"), "body")
+    repeated = stage(slim.filter("status = 200").groupBy("key").count().filter("count > 1").select("key"))
+    if not repeated.isEmpty():
+        stored = (stored.join(repeated, "key", "left_anti")
+                  .unionByName(stored.join(repeated, "key", "left_semi").dropDuplicates(["key"])))
     merged = F.map_concat(F.map_filter("stored", lambda name, _: ~F.array_contains(
         F.map_keys("news"), name)), F.col("news"))
-    return (judged.join(news, "record_id").join(stored, "refers_to", "left")
+    return (judged.unionByName(lost).join(stored, "key", "left")
             .select("record_id", "url", "captured_at", "outcome", "refers_to",
-                    F.when(F.col("refers_to").isNotNull(), merged).alias("headers"), "body"))
+                    F.when(F.col("stored").isNotNull(), merged).alias("headers"), "body"))
 
 
 def resolved_summary(records: DataFrame) -> DataFrame:

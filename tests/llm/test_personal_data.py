@@ -15,3 +15,12 @@ def test_account_numbers_end_at_their_length_and_lists_share_a_context_word(spar
                      "SSN: " + ", ".join(["[ssn]"] * 8), texts[4]]
     found = pii.find(docs).orderBy("doc_id").collect()
     assert [len(r.pii_spans) for r in found] == [1, 1, 2, 8, 0]
+
+
+def test_one_context_word_serves_a_long_list(spark):
+    numbers = [f"{100 + i % 900}-45-{1000 + i}" for i in range(1_000)]
+    docs = spark.createDataFrame([(1, "SSN:\n" + "\n".join(numbers) + " and some more words that are not about them 100-45-1000")],
+                                 "doc_id int, text string")
+    text = pii.redact(docs).first().text
+    assert text.count("[ssn]") == 1_000 and text.endswith("them 100-45-1000")
+    assert len(pii.find(docs).first().pii_spans) == 1_000

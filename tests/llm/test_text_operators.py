@@ -133,3 +133,24 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert out[3].headers == {"etag": 'W/"x"', "content-length": "3", "age": "5"}
     assert out[4].body is None and out[4].headers is None
     assert revisits.resolve(records.filter("false")).count() == 0
+
+
+def test_repeated_and_nameless_records_keep_their_number(spark):
+    day = dt.datetime(2024, 1, 1)
+    hour = dt.timedelta(hours=1)
+    rows = [
+        (1, "http://a.example/", day, 200, {"ETag": "x", "Last-Modified": "m"}, b"one"),
+        (1, "http://a.example/", day, 200, {"ETag": "x", "Last-Modified": "m"}, b"one"),
+        (2, "http://a.example/", day + hour, 304, {"ETag": "x"}, None),
+        (2, "http://a.example/", day + hour, 304, {"ETag": "x"}, None),
+        (None, "http://a.example/", day + hour, 304, {"Last-Modified": "m", "Age": "1"}, None),
+        (None, "http://b.example/", day, 200, {"Last-Modified": "m"}, b"two"),
+        (None, "http://c.example/", day, 200, {}, b"three"),
+        (5, "http://b.example/", day + hour, 304, {"ETag": "y", "Last-Modified": "m"}, None),
+        (6, "http://b.example/", day + hour, 304, {"ETag": "y", "Last-Modified": "n"}, None),
+    ]
+    records = spark.createDataFrame(rows, "record_id bigint, url string, captured_at timestamp, status int, "
+                                          "headers map<string,string>, body binary")
+    out = sorted((r.record_id or 0, r.outcome, bytes(r.body or b"")) for r in revisits.resolve(records).collect())
+    assert out == [(0, "resolved", b"one"), (2, "resolved", b"one"), (2, "resolved", b"one"),
+                   (5, "resolved", b"two"), (6, "changed", b"")]
