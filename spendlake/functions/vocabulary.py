@@ -1,9 +1,9 @@
 """Category vocabularies.
 
 A vocabulary is an ordered list of category names held in the ``categories``
-table; position 6 is its fallback for unknown categories. Vocabularies are
-small and fixed, so they are brought to the driver once (behind a size check)
-and used as literal sets, which keeps membership tests inside generated code
+table; position 6 is its fallback for unknown categories. A vocabulary is the list
+that people choose from in a form and that goes into each request to the receipt extractor. So it is
+brought to the driver once, whatever its length, and used as a literal set, which keeps membership tests inside generated code
 with no join.
 """
 
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FALLBACK_POSITION = 6
-MAX_VOCABULARY = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,9 +38,7 @@ class Vocabulary:
 def load_vocabulary(categories: DataFrame, name: str = "personal") -> Vocabulary:
     rows = (categories.filter(F.col("vocabulary") == name)
             .select("ordinal", "category").distinct()
-            .orderBy("ordinal").limit(MAX_VOCABULARY + 1).collect())
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary {name!r} has more than {MAX_VOCABULARY} entries")
+            .orderBy("ordinal").collect())
     if len(rows) <= FALLBACK_POSITION:
         raise ValueError(f"vocabulary {name!r} has no fallback at position {FALLBACK_POSITION}")
     ordinals = [r.ordinal for r in rows]
