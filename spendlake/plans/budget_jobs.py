@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.operators import alerts, budgets
+from spendlake.operators import alerts, budgets, forecast
 from spendlake.plans.common import (DEFAULT_AS_OF, DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH,
                                     out_dir, tables, write_and_read)
 
@@ -83,3 +83,10 @@ def alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and month, how many near and exceeded alerts were raised."""
     t = tables(spark, tables_dir)
     return alerts.alert_counts(alerts.budget_alerts(t.expenses, t.budgets))
+
+
+def budget_overrun_forecast(spark: SparkSession, tables_dir: str, first_month: dt.date = dt.date(2023, 1, 1),
+                            last_month: dt.date = DEFAULT_LAST_MONTH, day: int = forecast.DAY) -> DataFrame:
+    """Every budget's chance of being exceeded, as seen on one day of each month of a range."""
+    t = tables(spark, tables_dir)
+    return forecast.budget_overrun_forecast(t.budgets, t.expenses, first_month, last_month, day)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.operators import recurring, spending, suspects
+from spendlake.operators import recurring, spending, suspects, twice
 from spendlake.plans.common import out_dir, tables
 from spendlake.session import stage
 
@@ -96,3 +96,8 @@ def recurring_expenses(spark: SparkSession, tables_dir: str, min_payments: int =
 def suspect_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows whose amount is far above what is usual at their vendor."""
     return suspects.suspect_amounts(tables(spark, tables_dir).expenses)
+
+
+def purchases_recorded_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases that their user both typed in and scanned, each row in one pair at most."""
+    return twice.purchases_recorded_twice(tables(spark, tables_dir).expenses)
