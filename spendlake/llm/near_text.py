@@ -44,7 +44,7 @@ PERCENT = 80
 MOST_FREQUENT = 1_000_000
 LEAST_FREQUENT = 8
 #: Shingles counted together within a part of the documents.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 #: Turns of one question per document; in the last one, components are searched whole.
 TURNS = 3
 #: The most prefix shingles that a pair may have to share.

@@ -2,13 +2,14 @@
 
 Texts are folded first: full-width and other variant forms made plain, lower case,
 letters of other scripts that look like Latin ones replaced by these, digits and
-signs inside words read as the letters they
-stand for. An Aho-Corasick automaton then finds all lexicon terms in one pass.
-A term counts where a word begins with it, unless it lies in an exception
-phrase. The weighted matches, plain and per length, give the score.
-
-The lexicon is learned from labelled texts. Its terms are beginnings of words, so
-inflected forms share one, and its weights are log odds. Terms are picked one at
+signs inside words read as the letters they stand for. An Aho-Corasick automaton
+then finds all lexicon terms in one pass; a second pass, without accents, finds terms
+that accents were added to. A term counts where a word begins with it, unless it lies
+in an exception phrase; terms of few letters count as whole words only. The weighted
+matches, plain and per length, give the score.
+
+The lexicon is learned from labelled texts. Its terms are whole short words and beginnings
+of longer ones, so inflected forms share one, and its weights are log odds. Terms are picked one at
 a time; texts that already hold picked terms count for less, so words that only
 accompany the telling ones stay out.
 
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
 from typing import Iterator
@@ -36,12 +38,13 @@ from spendlake.llm.common import read
 #: Labelled texts of each class that fitting reads at most.
 MAX_TOXIC = 1_000
 MAX_CLEAN = 2_500
-#: Lengths of lexicon terms, in letters.
-TERM_LETTERS = range(4, 13)
+#: From this many letters on, a term stands for all words that begin with it.
+STEM_LETTERS = 4
+#: Longer words are known by their first letters, this many.
+LONGEST_STEM = 12
 #: Toxic texts that must hold a term, and least log odds for it to be picked.
 LEAST_TEXTS = 3
 LEAST_WEIGHT = 1.5
-MAX_TERMS = 400
 #: Harmless phrases that contain words often used as insults.
 EXCEPTIONS = ("clown fish", "dumb bell", "idiot proof", "trash bag", "trash bin", "trash can")
 
@@ -55,13 +58,30 @@ _LOOKALIKES = str.maketrans("αβγεηικμνορστυχωавеіјкмно
 #: Digits and signs and the letters they stand for inside words.
 _STAND_INS = str.maketrans("013457@$!", "oieastasi")
 _INSIDE_WORD = re.compile(r"(?<=[^\W\d_])[013457@$!]+(?=[^\W\d_])|(?<![\w@$!])[0-57@$](?=[^\W\d_])")
+#: Accents of their own, which belong to no letter that has them.
+_MARKS = re.compile("[\u0300-\u036f]+")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def fold(text: str | None) -> str:
-    """``text`` in lower case with look-alikes and stand-ins replaced."""
-    plain = normalize("NFKC", text or "").translate(_CAPITALS).lower().translate(_LOOKALIKES)
-    return _INSIDE_WORD.sub(lambda m: m[0].translate(_STAND_INS), plain)
+    """``text`` in lower case and single spaces, with look-alikes and stand-ins replaced."""
+    plain = " ".join((text or "").split())
+    if not plain.isascii():
+        plain = _MARKS.sub("", normalize("NFKC", plain))
+        plain = plain.translate(_CAPITALS).lower().translate(_LOOKALIKES)
+    return _INSIDE_WORD.sub(lambda m: m[0].translate(_STAND_INS), plain.lower())
+
+
+class _Bare(dict):
+    """Letters without their accents, by code point."""
+
+    def __missing__(self, letter: int) -> str:
+        base, *marks = normalize("NFD", chr(letter))
+        self[letter] = base if _MARKS.fullmatch("".join(marks)) else chr(letter)
+        return self[letter]
+
+
+_BARE = _Bare()
 
 
 @dataclass
@@ -87,11 +107,16 @@ class Lexicon:
             plain = fold(text)
             if not len(automaton) or not plain:
                 return 0.0, 0.0
+            hits = set(automaton.iter(plain))
+            if not plain.isascii():  # a term also counts where a text adds accents to it
+                hits.update(automaton.iter(plain.translate(_BARE)))
             found, spared = [], []
-            for end, (size, entry) in automaton.iter(plain):
+            for end, (size, entry) in hits:
                 start = end - size + 1
                 if start and plain[start - 1].isalpha():
                     continue
+                if size < STEM_LETTERS and plain[end + 1:end + 2].isalpha():
+                    continue
                 if entry is None:
                     if _PHRASE_END.match(plain, end + 1):
                         spared.append((start, end))
@@ -121,6 +146,11 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
     return beta
 
 
+def _longer(ranked: list[str], at: int) -> range:
+    """The places of all terms that begin with the one at ``at``, itself included, in sorted ``ranked``."""
+    return range(at, bisect_left(ranked, ranked[at] + chr(0x10FFFF), at))
+
+
 def learn(texts: list[str | None], toxic: list[int]) -> Lexicon:
     """A lexicon from labelled texts. Without texts of both classes it has no terms."""
     y = np.array(toxic, dtype=int)
@@ -129,7 +159,7 @@ def learn(texts: list[str | None], toxic: list[int]) -> Lexicon:
 
     def beginnings(text) -> set[str]:
         words = set(_WORD.findall(fold(text)))
-        return {w[:n] for w in words for n in TERM_LETTERS if n <= len(w)}
+        return {w[:n] for w in words for n in range(min(STEM_LETTERS, len(w)), min(LONGEST_STEM, len(w)) + 1)}
 
     # Terms of single texts are worked out again where needed, as all of them together are large.
     bad = [t for t, label in zip(texts, toxic) if label == 1]
@@ -144,27 +174,28 @@ def learn(texts: list[str | None], toxic: list[int]) -> Lexicon:
             clean.update(support.keys() & beginnings(text))
     odds = {t: math.log((n + 0.5) / (n_toxic + 1)) - math.log((clean[t] + 0.5) / (n_clean + 1))
             for t, n in support.items()}
-    ranked = sorted((t for t in odds if odds[t] >= LEAST_WEIGHT),
-                    key=lambda t: (-odds[t] * support[t], len(t), t))[:20_000]
+    ranked = sorted(t for t in odds if odds[t] >= LEAST_WEIGHT)  # terms that begin alike are neighbours
     place = {t: i for i, t in enumerate(ranked)}
     pairs = np.array([(place[t], d) for d, text in enumerate(bad)
                       for t in place.keys() & beginnings(text)], dtype=np.int64).reshape(-1, 2)
     weight = np.array([odds[t] for t in ranked])
     left = np.ones(n_toxic)
     terms: dict[str, float] = {}
-    while len(terms) < MAX_TERMS and len(pairs):
+    while len(pairs):
         gain = np.bincount(pairs[:, 0], left[pairs[:, 1]], len(ranked))
-        best = int(np.argmax(np.where(gain >= 1.0, gain * weight, 0)))
-        if gain[best] < 1.0:
+        value = np.where(gain >= 1.0, gain * weight, 0)
+        best = int(np.argmax(value))
+        if not value[best]:
             break
         # The longest form that says nearly as much: "pathetic" rather than "path".
-        best = max((i for i, t in enumerate(ranked) if t.startswith(ranked[best])
-                    and gain[i] * weight[i] >= 0.9 * gain[best] * weight[best]),
+        best = max((i for i in _longer(ranked, best) if gain[i] * weight[i] >= 0.9 * value[best]),
                    key=lambda i: len(ranked[i]))
         term = ranked[best]
         terms[term] = float(weight[best])
         left[pairs[pairs[:, 0] == best, 1]] *= 0.5
-        related = np.array([t.startswith(term) or term.startswith(t) for t in ranked])
+        related = np.zeros(len(ranked), bool)
+        related[_longer(ranked, best)] = True
+        related[[place[term[:n]] for n in range(1, len(term)) if term[:n] in place]] = True
         pairs = pairs[~related[pairs[:, 0]]]
     lexicon = Lexicon(terms)
     features = lexicon.matcher()
