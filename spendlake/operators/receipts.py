@@ -183,6 +183,23 @@ def classify_receipts(responses: DataFrame, corrections: DataFrame,
         status.alias("status"), why.alias("reject_reason"))
 
 
+def changed_receipts(saved: DataFrame, now: DataFrame) -> DataFrame:
+    """Receipts whose ledger row differs from the one first saved, with the ``action`` that it took.
+
+    ``now`` has a ``removed_reason`` for rows that are no longer in the ledger; these are shown as saved.
+    """
+    columns = ["id", "user_id", *CORRECTED_FIELDS]
+    before = saved.select("receipt_id", F.struct(*columns).alias("before"))
+    after = now.select("receipt_id", F.struct(*columns).alias("after"), F.col("removed_reason").isNull().alias("kept"))
+    was = F.col("before").isNotNull()
+    action = (F.when(was & ~F.col("kept"), "removed").when(~was & F.col("kept"), "added")
+              .when(was & F.col("kept") & (F.col("before") != F.col("after")), "updated"))
+    shown = F.when(F.col("kept"), F.col("after")).otherwise(F.col("before"))
+    return (after.join(before, "receipt_id", "left").withColumn("action", action).filter("action is not null")
+            .withColumn("shown", shown)
+            .select("receipt_id", "shown.id", "shown.user_id", "action", *[f"shown.{f}" for f in CORRECTED_FIELDS]))
+
+
 def receipt_reject_summary(classified: DataFrame) -> DataFrame:
     """Per user: receipts, and how many failed, were rejected or were accepted."""
     def n(status: str) -> Column:

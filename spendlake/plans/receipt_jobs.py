@@ -120,6 +120,36 @@ def receipts_ingest(spark: SparkSession, tables_dir: str, vocabulary: str = DEFA
     return store.loaded(t.receipt_responses, "receipt_id").select(*INGEST_COLUMNS)
 
 
+def apply_corrections(store: LedgerStore, answers: DataFrame, corrections: DataFrame, vocab) -> DataFrame:
+    """Bring reviewers' ``corrections`` into a ledger that already holds the receipts.
+
+    The store keeps all corrections that it was given, so they may arrive in any order and any number of
+    runs. Returns what became of the corrected receipts since they were first saved: one row for each
+    that was updated, added or removed.
+    """
+    touched = corrections.select("receipt_id").filter(F.col("receipt_id").isNotNull()).distinct()
+    known = store.known_corrections(corrections)
+    corrected = stage(receipts.classify_receipts(answers.join(touched, "receipt_id", "left_semi"), known, vocab))
+    store.revise(corrected.select(*LEDGER_FIELDS, "reject_reason"), receipts.CORRECTED_FIELDS, load_time())
+    return receipts.changed_receipts(store.first_saved(touched), store.receipt_states(touched))
+
+
+def late_corrections_apply(spark: SparkSession, tables_dir: str, vocabulary: str = DEFAULT_VOCABULARY,
+                           ledger_dir: str | None = None) -> DataFrame:
+    """Save receipts as the extractor read them, then apply the corrections that came later.
+
+    Returns the receipts whose ledger rows the corrections changed. Running it again changes
+    nothing and returns the same rows.
+    """
+    t = tables(spark, tables_dir)
+    root = out_dir(spark, "ledger", ledger_dir)
+    vocab = load_vocabulary(t.categories, vocabulary)
+    store = LedgerStore(spark, t.expenses, f"{root}/appended", f"{root}/quarantine")
+    ingest_answers(store, t.receipt_responses, t.receipt_corrections.limit(0), vocab,
+                   failed_path=f"{root}/failed_receipts")
+    return apply_corrections(store, t.receipt_responses, t.receipt_corrections, vocab)
+
+
 def failed_receipts(store: LedgerStore, failed_path: str) -> DataFrame:
     """Receipts without any usable answer so far; later successes are left out."""
     return store.undecided(read_or_empty(store.spark, failed_path, FAILED_RECEIPTS), "receipt_id")
