@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.common import read
+from spendlake.session import stage
 
 #: Texts that fit the scorer, at most, half of them probably bad.
 TRAIN_TEXTS = 6_000
@@ -182,14 +183,18 @@ def train(texts: list[str], good: list[float], rounds: int = 300) -> np.ndarray:
 
 
 def fit(df: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
-    """Fit the scorer on ``df``: vote patterns of all texts, then a bounded sample of texts."""
-    voted = df.select(key, text, votes(F.col(text)).alias("__votes"))
-    counts = {r["__votes"]: r["n"] for r in voted.filter(F.length(text) > 0)
-              .groupBy("__votes").agg(F.count("*").alias("n")).collect()}  # 2 * 3 ^ labellers at most
+    """Fit the scorer on ``df``: vote patterns of all texts, then a bounded sample of texts.
+
+    Rows without a key count for the patterns, but are never in the sample. The votes are stored, as
+    the labellers take longer than all the rest.
+    """
+    voted = stage(df.select(key, (F.length(text) > 0).alias("__written"), votes(F.col(text)).alias("__votes")))
+    known = voted.filter("__written")
+    counts = {r["__votes"]: r["n"] for r in known.groupBy("__votes").agg(F.count("*").alias("n"))
+              .collect()}  # 2 * 3 ^ labellers at most
     quality, _ = pattern_quality(counts)
     bad = [p for p, good in quality.items() if good < 0.5]
     order = [F.xxhash64(key), F.col(key)]
-    known = voted.filter(F.length(text) > 0)
     is_bad = F.col("__votes").isin(bad)
     share = TRAIN_TEXTS // 2
     # Keys alone are ranked; the chosen texts are fetched afterwards.

@@ -13,8 +13,8 @@ from typing import Callable
 from unicodedata import is_normalized
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Distinct words whose ids a worker remembers: some 50 MB.
-CACHED_WORDS = 250_000
+#: Distinct words whose ids a worker remembers: some 20 MB.
+CACHED_WORDS = 100_000
 #: Marks that often end a word.
 MARKS = frozenset(".,;:!?")
 
