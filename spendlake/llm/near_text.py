@@ -232,8 +232,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                .select(F.explode("prefix").alias("shingle"), "doc", F.col("n").cast("int").alias("n"), "m"))
     entries = stage(_shared(entries))
 
-    near = spark.createDataFrame([], "a bigint, b bigint")
-    groups = spark.createDataFrame([], "node bigint, component bigint")
+    near = spark.range(0).selectExpr("id as a", "id as b")
+    groups = spark.range(0).selectExpr("id as node", "id as component")
     for turn in range(TURNS):
         whole = turn == TURNS - 1
         placed = _placed(entries, groups)
