@@ -15,7 +15,7 @@ import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -262,6 +262,8 @@ class Mapper:
 
 #: Ledger rows that one call of ``assign`` gets, at most.
 PAGE_ROWS = 500
+#: Answers that a task holds before it passes them on.
+ASKED_TOGETHER = 16
 ASSIGNED = "array<struct<id:bigint,section:string,key:string>>"
 
 
@@ -279,18 +281,19 @@ def transaction_pages(tx: DataFrame, rows: int) -> DataFrame:
             .select("user_id", "page", F.to_json(F.col("_rows.row")).alias("transactions")))
 
 
-def _ask(inputs: DataFrame, call: Callable[[str, str], str], about: str) -> DataFrame:
-    """Call once per row with ``template`` and ``about``; keep the answer or error and the other columns."""
-    kept = [f for f in inputs.schema.fields if f.name not in ("template", about)]
-    schema = T.StructType([*kept, T.StructField("response", T.StringType()), T.StructField("error", T.StringType())])
-    names = [f.name for f in kept]
+def answers(batches: Iterator[pa.RecordBatch], call: Callable[[str, str], str], about: str,
+            kept: list[str]) -> Iterator[pa.RecordBatch]:
+    """``kept`` columns with the answer or error to each row's ``template`` and ``about``.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    Pages are long, so few are taken out of a batch at a time, and their answers passed on.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, ASKED_TOGETHER):
+            part = batch.slice(start, ASKED_TOGETHER)
             responses, errors = [], []
-            for template, given in zip(pdf["template"], pdf[about]):
+            for template, given in zip(part["template"], part[about]):
                 try:
-                    text = call(template, given)
+                    text = call(template.as_py(), given.as_py())
                     if text is None:
                         raise ValueError("mapper returned no text")
                     responses.append(str(text))
@@ -298,9 +301,17 @@ def _ask(inputs: DataFrame, call: Callable[[str, str], str], about: str) -> Data
                 except Exception as err:  # a failed call is recorded, never fatal
                     responses.append(None)
                     errors.append(f"{type(err).__name__}: {err}")
-            yield pdf[names].assign(response=responses, error=errors)
+            yield pa.RecordBatch.from_arrays(
+                [*(part[name] for name in kept), pa.array(responses, pa.string()), pa.array(errors, pa.string())],
+                names=[*kept, "response", "error"])
 
-    return stage(inputs.mapInPandas(run, schema))
+
+def _ask(inputs: DataFrame, call: Callable[[str, str], str], about: str) -> DataFrame:
+    """Call once per row with ``template`` and ``about``; keep the answer or error and the other columns."""
+    kept = [f for f in inputs.schema.fields if f.name not in ("template", about)]
+    schema = T.StructType([*kept, T.StructField("response", T.StringType()), T.StructField("error", T.StringType())])
+    names = [f.name for f in kept]
+    return stage(inputs.mapInArrow(lambda batches: answers(batches, call, about, names), schema))
 
 
 def tax_model_map(templates: DataFrame, tx: DataFrame, mapper: Mapper) -> DataFrame:

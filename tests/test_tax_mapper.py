@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
 
 from spendlake.operators import tax
@@ -61,3 +62,11 @@ def test_failures_belong_to_their_user(spark, monkeypatch):
     assert {r.user_id: (r.response, r.error) for r in found} == {
         1: (None, "ValueError: mapper returned no text"), 2: (None, "ValueError: no"),
         3: (None, "the answer is not a JSON list")}
+
+
+def test_answers_leave_a_large_batch_in_small_parts():
+    batch = pa.RecordBatch.from_pydict({"user_id": list(range(100)), "template": ["{}"] * 100, "amounts": ["[]"] * 100})
+    asked = []
+    parts = tax.answers(iter([batch]), lambda template, amounts: asked.append(amounts) or template, "amounts", ["user_id"])
+    assert next(parts).num_rows == len(asked) == tax.ASKED_TOGETHER < 100
+    assert sum(part.num_rows for part in parts) + tax.ASKED_TOGETHER == len(asked) == 100
