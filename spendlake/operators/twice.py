@@ -7,7 +7,8 @@ is the best one left for both of its rows can be taken at once, and so can all s
 
 Rows that agree in all that counts are one group, taken in order of their ids, so a purchase entered a
 thousand times is one candidate and not a million pairs. Candidates meet by user, week and band of amounts,
-which spreads a busy user over many tasks.
+which spreads a busy user over many tasks. Most purchases are recorded once; rows without any of the other
+kind nearby are left out before all that.
 """
 
 from __future__ import annotations
@@ -32,23 +33,41 @@ def _numbered(rows: DataFrame, keys: list[str]) -> DataFrame:
     return stage(dense_ids(rows.select(*keys, "id"), 0, "at", [*keys, "id"]))
 
 
-def _candidates(typed: DataFrame, scanned: DataFrame, same: list[str], max_days: int, max_difference: float) -> DataFrame:
-    """Pairs of groups that are close enough, with their first rows and numbers of rows."""
-    step = max(2 * max_difference, 0.001)
-    width = 2 * max_days + 1
+def _cells(side: str, max_days: int, max_difference: float, scale: int = 1) -> Column:
+    """Cells of days and amounts: that of a typed row ("t"), or all those within reach of a scanned one ("s")."""
+    step = scale * max(2 * max_difference, 0.001)
+    width = scale * (2 * max_days + 1)
     day, amount = F.unix_date("transaction_date"), F.col("amount").cast("double")
 
     def band(value: Column, slack: float) -> Column:
         return F.floor(F.log(F.greatest(value, F.lit(0.005))) / step + slack)
 
+    if side == "t":
+        return F.array(F.struct(F.floor(day / width).alias("week"), band(amount, 0).alias("band")))
+    weeks = F.array_distinct(F.array(F.floor((day - max_days) / width), F.floor((day + max_days) / width)))
+    bands = F.sequence(band(amount * (1 - max_difference), -1e-6), band(amount * (1 + max_difference), 1e-6))
+    return F.flatten(F.transform(weeks, lambda week: F.transform(
+        bands, lambda b: F.struct(week.alias("week"), b.alias("band")))))
+
+
+def near_other_kind(rows: DataFrame, max_days: int, max_difference: float) -> DataFrame:
+    """Typed and scanned rows that share a cell with one of the other kind; no other row can pair.
+
+    The cells are larger than those in which candidates meet, so that fewer copies of rows are shuffled.
+    """
+    cells = (F.when(F.col("source_type") == TYPED, _cells("t", max_days, max_difference, 2))
+             .otherwise(_cells("s", max_days, max_difference, 2)))
+    cell = Window.partitionBy("user_id", "cell")
+    return (rows.withColumn("row", F.monotonically_increasing_id()).withColumn("cell", F.explode(cells))
+            .withColumn("low", F.min("source_type").over(cell)).withColumn("high", F.max("source_type").over(cell))
+            .filter("low < high").dropDuplicates(["row"]).select(rows.columns))
+
+
+def _candidates(typed: DataFrame, scanned: DataFrame, same: list[str], max_days: int, max_difference: float) -> DataFrame:
+    """Pairs of groups that are close enough, with their first rows and numbers of rows."""
     def groups(rows: DataFrame, side: str) -> DataFrame:
         found = rows.groupBy(*same, "transaction_date", "amount").agg(F.min("at").alias("at"), F.count("*").alias("left"))
-        cells = (F.array(F.struct(F.floor(day / width).alias("week"), band(amount, 0).alias("band"))) if side == "t" else
-                 F.flatten(F.transform(F.array_distinct(F.array(F.floor((day - max_days) / width), F.floor((day + max_days) / width))),
-                                       lambda week: F.transform(
-                     F.sequence(band(amount * (1 - max_difference), -1e-6), band(amount * (1 + max_difference), 1e-6)),
-                     lambda b: F.struct(week.alias("week"), b.alias("band"))))))
-        return found.select(*same, F.explode(cells).alias("cell"), F.col("transaction_date").alias(f"{side}_date"),
+        return found.select(*same, F.explode(_cells(side, max_days, max_difference)).alias("cell"), F.col("transaction_date").alias(f"{side}_date"),
                             F.col("amount").alias(f"{side}_amount"), F.col("at").alias(side), F.col("at").alias(f"{side}_at"),
                             F.col("left").alias(f"{side}_left"))
 
@@ -98,10 +117,11 @@ def purchases_recorded_twice(tx: DataFrame, max_days: int = MAX_DAYS, max_differ
     Pairs are at most ``max_days`` apart, and their amounts differ by at most ``max_difference`` times the scanned one.
     Rows without user or date, or with an amount of 0 or less, take no part.
     """
-    rows = stage(tx.filter(F.col("source_type").isin(TYPED, SCANNED) & F.col("user_id").isNotNull()
-                           & F.col("transaction_date").isNotNull() & (F.col("amount") > 0))
-                 .select("id", "user_id", "amount", "transaction_date", "source_type",
-                         F.coalesce(vendor_key(F.col("vendor")), F.lit("")).alias("vendor")))
+    rows = (tx.filter(F.col("source_type").isin(TYPED, SCANNED) & F.col("user_id").isNotNull()
+                      & F.col("transaction_date").isNotNull() & (F.col("amount") > 0))
+            .select("id", "user_id", "amount", "transaction_date", "source_type",
+                    F.coalesce(vendor_key(F.col("vendor")), F.lit("")).alias("vendor")))
+    rows = stage(near_other_kind(rows, max_days, max_difference))
     typed, scanned = (rows.filter(F.col("source_type") == kind) for kind in (TYPED, SCANNED))
     named = stage(_match(typed.filter("vendor <> ''"), scanned.filter("vendor <> ''"), ["user_id", "vendor"],
                          max_days, max_difference))

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from spendlake import schemas
-from spendlake.operators.twice import purchases_recorded_twice
+from spendlake.operators.twice import near_other_kind, purchases_recorded_twice
 from spendlake.plans import spending_jobs
 from spendlake.sources.tables import Tables
 
@@ -64,3 +64,11 @@ def test_ledger(spark, sf_dir):
     expected = in_order(Tables(spark, sf_dir).expenses.select(
         "id", "user_id", "vendor", "amount", "transaction_date", "source_type").collect())
     assert expected and found(spending_jobs.purchases_recorded_twice(spark, sf_dir)) == expected
+
+
+def test_only_rows_near_the_other_kind_are_compared(spark):
+    tx = spark.createDataFrame(
+        [(i, 1, D(100 + 50 * i), dt.date(2024, 1, 1), "manual_entry") for i in range(100)]
+        + [(200, 1, D("99.50"), dt.date(2024, 1, 4), "receipt_scan"), (201, 2, D("150"), dt.date(2024, 1, 1), "receipt_scan")],
+        "id bigint, user_id bigint, amount decimal(10,2), transaction_date date, source_type string")
+    assert sorted(r.id for r in near_other_kind(tx, 3, 0.01).collect()) == [0, 200]
