@@ -17,6 +17,9 @@ Groups of near copies can be very large, and only their components are wanted. S
    with all of its members, in blocks, and the smaller component asks the larger, unless the two met
    in the last turn. This leaves no link between different sets out.
 
+Once all documents with a shingle are in one component, it can't lead to another one, so every turn goes on
+with fewer shingles.
+
 The order only decides speed. It puts shingles last that are frequent in some part of
 the documents; at most ``MOST_FREQUENT`` of them are sent to the tasks. Null, blank
 and empty texts have no shingles and link with nothing. Documents without a key get one of
@@ -29,7 +32,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.ids import dense_ids
@@ -227,28 +230,31 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     order = np.argsort(values)
     sent = spark.sparkContext.broadcast((values[order], frequent["count"].to_numpy(np.int64)[order]))
 
-    prefixes = stage(texts.mapInPandas(_prefixes(sent), "doc bigint, m int, prefix array<bigint>"))
+    prefixes = texts.mapInPandas(_prefixes(sent), "doc bigint, m int, prefix array<bigint>")
     entries = (prefixes.join(classes.select(F.col("class").alias("doc"), "n"), "doc")
                .select(F.explode("prefix").alias("shingle"), "doc", F.col("n").cast("int").alias("n"), "m"))
-    entries = stage(_shared(entries))
+    # Columns that follow from others are added after the shuffle.
+    placed = entries.repartition("shingle").withColumn("own", F.col("doc")).withColumn("size", F.lit(1))
 
     near = spark.range(0).selectExpr("id as a", "id as b")
-    groups = spark.range(0).selectExpr("id as node", "id as component")
     for turn in range(TURNS):
         whole = turn == TURNS - 1
-        placed = _placed(entries, groups)
-        asking = stage(_votes(placed, turn, "own" if whole else "doc"))
+        entries = stage(_aimed(placed, turn, "own" if whole else "doc"))
+        asking = stage(_votes(entries))
         members = asking.select("target", F.col("target").alias("doc")).distinct()
         if whole:  # those that ask the same component meet each other as well
-            members = _members(entries, groups).unionByName(asking.select("target", "doc"))
-            met = stage(placed.select("doc", "own").distinct().join(asking, "doc", "left")
-                        .select("doc", F.coalesce("target", "own").alias("met")))
+            members = (entries.select(F.col("own").alias("target"), "doc").distinct()
+                       .unionByName(asking.select("target", "doc")))
+            met = asking.select("doc", F.col("target").alias("met"))
         near = near.unionByName(stage(_links(asking, members, texts)))
         groups = stage(components(near))
+        placed = _placed(entries, groups)
 
     # What is still apart asks the larger component.
-    apart = stage(_apart(entries.join(met, "doc"), groups))
-    rest = stage(_links(apart, _members(entries, groups), texts))
+    entries = entries.join(met, "doc", "left").withColumn("met", F.coalesce("met", "own"))
+    entries = stage(_open(_placed(entries, groups, "met"), "own"))
+    members = entries.select(F.col("own").alias("target"), "doc").distinct()
+    rest = stage(_links(stage(_apart(entries)), members, texts))
     found = components(near.unionByName(rest))
 
     return (sets.join(classes, ["n", "x", "y"], "left")
@@ -257,55 +263,47 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     F.coalesce("component", "class", "doc").alias("component_id")))
 
 
-def _shared(entries: DataFrame) -> DataFrame:
-    """Entries whose shingle is in several prefixes."""
-    several = (entries.groupBy("shingle").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-               .filter("first < last").select("shingle"))
-    return entries.join(several, "shingle")
+def _open(entries: DataFrame, by: str) -> DataFrame:
+    """Entries whose shingle occurs with several values of ``by``."""
+    same = Window.partitionBy("shingle")
+    return (entries.withColumn("low", F.min(by).over(same)).withColumn("high", F.max(by).over(same))
+            .filter("low < high").drop("low", "high"))
 
 
-def _placed(entries: DataFrame, groups: DataFrame) -> DataFrame:
+def _placed(entries: DataFrame, groups: DataFrame, *more: str) -> DataFrame:
     """Entries with their document's component so far (``own``) and its ``size``."""
     size = groups.groupBy("component").agg(F.count("*").alias("size"))
     known = (groups.join(size, "component")
              .select(F.col("node").alias("doc"), F.col("component").alias("own"), "size"))
-    return (entries.join(known, "doc", "left").withColumn("own", F.coalesce("own", "doc"))
-            .withColumn("size", F.coalesce("size", F.lit(1))))
-
+    return (entries.select("shingle", "doc", "n", "m", *more).join(known, "doc", "left")
+            .withColumn("own", F.coalesce("own", "doc")).withColumn("size", F.coalesce("size", F.lit(1))))
 
-def _members(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """(target, doc): the documents of every component, those of one document included."""
-    return (entries.select("doc").distinct().join(groups, F.col("doc") == F.col("node"), "left")
-            .select(F.coalesce("component", "doc").alias("target"), "doc"))
 
-
-def _votes(placed: DataFrame, turn: int, what: str) -> DataFrame:
-    """(doc, target): for each document the head of most of its shingles, if it is in another component.
+def _aimed(placed: DataFrame, turn: int, what: str) -> DataFrame:
+    """Entries whose shingle occurs in several components, with its head as ``target`` if that is in another one.
 
     A shingle's head is in the largest component that has it; which member, changes by turn. The
     target is the head itself (``what`` is "doc") or its component ("own").
     """
-    heads = placed.groupBy("shingle").agg(
-        F.max(F.struct("size", F.xxhash64("doc", F.lit(turn)).alias("rank"), "doc", "own")).alias("head"))
-    return (placed.join(heads, "shingle").filter("own <> head.own")
-            .groupBy("doc", "m", F.col(f"head.{what}").alias("target")).agg(F.count("*").alias("votes"))
+    head = F.max(F.struct("size", F.xxhash64("doc", F.lit(turn)).alias("rank"), "doc", "own"))
+    return (_open(placed.withColumn("head", head.over(Window.partitionBy("shingle"))), "own")
+            .withColumn("target", F.when(F.col("own") != F.col("head.own"), F.col(f"head.{what}"))).drop("head"))
+
+
+def _votes(aimed: DataFrame) -> DataFrame:
+    """(doc, target): for each document the target of most of its shingles."""
+    return (aimed.filter("target is not null").groupBy("doc", "m", "target").agg(F.count("*").alias("votes"))
             .filter("votes >= m").groupBy("doc").agg(F.max_by("target", F.struct("votes", "target")).alias("target")))
 
 
-def _apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
+def _apart(placed: DataFrame) -> DataFrame:
     """(doc, target): documents and other components with which they share enough of their prefixes.
 
     Documents with the same ``met`` have been compared.
     """
-    placed = _placed(entries, groups)
-    by_group = placed.groupBy("shingle", "own", "size").agg(
+    there = placed.groupBy("shingle", F.col("own").alias("target"), F.col("size").alias("target_size")).agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.min("m").alias("matches"),
         F.min("met").alias("met_low"), F.max("met").alias("met_high"))
-    mixed = (by_group.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high"))
-             .filter("low < high").select("shingle"))
-    there = by_group.join(mixed, "shingle").select(
-        "shingle", F.col("own").alias("target"), F.col("size").alias("target_size"), "least", "most", "matches",
-        "met_low", "met_high")
     larger = F.struct("target_size", "target") > F.struct("size", "own")
     new = (F.col("met") != F.col("met_low")) | (F.col("met") != F.col("met_high"))
     fits = ((F.col("n") * 100 >= F.col("least") * PERCENT)

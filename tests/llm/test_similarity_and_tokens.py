@@ -179,3 +179,10 @@ def test_copies_on_either_side_of_the_limit(spark):
     assert 5 < len(set(first)) < 200
     got = near_text.near_duplicates(docs).orderBy("doc_id").collect()
     assert [r.component_id for r in got] == first
+
+
+def test_shingles_within_one_component_are_not_looked_up_again(spark):
+    placed = spark.createDataFrame(
+        [(1, 10, 10, 2), (1, 11, 10, 2), (2, 10, 10, 2), (2, 12, 12, 1)], "shingle bigint, doc bigint, own bigint, size bigint")
+    found = near_text._aimed(placed, 0, "own").select("shingle", "doc", "target").collect()
+    assert {tuple(r) for r in found} == {(2, 10, None), (2, 12, 10)}
