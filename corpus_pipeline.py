@@ -37,12 +37,13 @@ def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     small_batches(spark)
     columns = docs.columns
     docs, _ = near_text.keyed(docs)
-    firsts = stage(near_text.near_duplicates(docs, "key").groupBy("key")
-                   .agg(F.count("*").alias("copies"), F.bool_or(F.expr("key = component_id")).alias("first"))
-                   .filter("first"))
-    single = docs.join(firsts.filter("copies = 1"), "key", "left_semi")
-    repeated = docs.join(firsts.filter("copies > 1"), "key", "left_semi").dropDuplicates(["key"])
-    return single.unionByName(repeated).select(columns)
+    groups = stage(near_text.near_duplicates(docs, "key").groupBy("key")
+                   .agg(F.count("*").alias("copies"), F.bool_or(F.expr("key = component_id")).alias("first")))
+    # Most documents are kept as they are; only the others' texts, and a few more, are shuffled.
+    sifted = near_text.sieved(docs, groups.filter("copies > 1 or not first"), "key")
+    checked = (sifted.filter("among").join(groups.filter("first"), "key", "left_semi")
+               .dropDuplicates(["key"]))
+    return sifted.filter("not among").unionByName(checked).select(columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

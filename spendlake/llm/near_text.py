@@ -116,22 +116,23 @@ def _prefixes(frequent):
                 found = shingle_set(text)
                 if len(found):
                     prefix, matches = _prefix(found, values, counts)
-                    rows.append((doc, matches, prefix.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc", "m", "prefix"])
+                    rows.append((doc, len(found), matches, prefix.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc", "n", "m", "prefix"])
     return prefixes
 
 
-def _sieve(texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Most of the texts of other documents than ``docs`` removed, before any shuffle.
+def sieved(rows: DataFrame, docs: DataFrame, key: str = "doc") -> DataFrame:
+    """``rows`` with ``among``, which is false only for rows of other documents than ``docs``.
 
-    The wanted documents set bits of a table of fixed size, which all tasks get. With very many
-    wanted documents it lets more of the others pass.
+    This takes no shuffle of the rows: the documents set bits of a table of fixed size, which all
+    tasks get. ``among`` is also true for a few others, and for more of them with very many ``docs``.
     """
-    place = F.pmod(F.xxhash64("doc"), F.lit(SIEVE_BITS))
+    place = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(SIEVE_BITS))
     bits = (docs.select(F.shiftright(place, 6).alias("word"), place.bitwiseAND(63).cast("int").alias("bit"))
             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
-    return (texts.withColumn("word", F.shiftright(place, 6)).join(F.broadcast(bits), "word")
-            .filter(F.getbit("bits", place.bitwiseAND(63).cast("int")) == 1).drop("word", "bits"))
+    return (rows.withColumn("word", F.shiftright(place, 6)).join(F.broadcast(bits), "word", "left")
+            .withColumn("among", F.coalesce(F.getbit("bits", place.bitwiseAND(63).cast("int")) == 1, F.lit(False)))
+            .drop("word", "bits"))
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,7 +194,7 @@ def _links(asking: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame
         "target", "doc", spread("blocks").alias("block"), dealt("parts").alias("part"),
         F.lit(1).alias("asks"))
     involved = asking.select("doc").unionByName(there.select("doc")).distinct()
-    rows = there.unionByName(here).join(_sieve(texts, involved), "doc")
+    rows = there.unionByName(here).join(sieved(texts, involved).filter("among"), "doc")
     keys = ["target", "block", "part"]
     return (rows.repartition(*keys).sortWithinPartitions(*keys, "asks")
             .select(*keys, "asks", "doc", "text").mapInPandas(_compare, "a bigint, b bigint"))
@@ -230,9 +231,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     order = np.argsort(values)
     sent = spark.sparkContext.broadcast((values[order], frequent["count"].to_numpy(np.int64)[order]))
 
-    prefixes = texts.mapInPandas(_prefixes(sent), "doc bigint, m int, prefix array<bigint>")
-    entries = (prefixes.join(classes.select(F.col("class").alias("doc"), "n"), "doc")
-               .select(F.explode("prefix").alias("shingle"), "doc", F.col("n").cast("int").alias("n"), "m"))
+    def prefixes(rows: DataFrame) -> DataFrame:
+        return rows.select("doc", "text").mapInPandas(_prefixes(sent), "doc bigint, n int, m int, prefix array<bigint>")
+
+    # Only prefixes of documents that may stand behind another of their class are shuffled to find out.
+    firsts = classes.select(F.col("class").alias("doc"))
+    sifted = sieved(texts, sets.filter("n > 0").join(firsts, "doc", "left_anti"))
+    entries = (prefixes(sifted.filter("not among"))
+               .unionByName(prefixes(sifted.filter("among")).join(firsts, "doc", "left_semi"))
+               .select(F.explode("prefix").alias("shingle"), "doc", "n", "m"))
     # Columns that follow from others are added after the shuffle.
     placed = entries.repartition("shingle").withColumn("own", F.col("doc")).withColumn("size", F.lit(1))
 
@@ -310,7 +317,7 @@ def _apart(placed: DataFrame) -> DataFrame:
             & (F.col("most") * 100 >= F.col("n") * PERCENT))
     return (placed.join(there, "shingle").filter(larger & new & fits)
             .groupBy("doc", "target").agg(F.count("*").alias("shared"), F.min("matches").alias("matches"),
-                                          F.first("m").alias("m"))
+                                          F.min("m").alias("m"))
             .filter(F.col("shared") >= F.least("m", "matches")).select("doc", "target"))
 
 

@@ -62,6 +62,18 @@ def test_documents_without_or_with_repeated_keys_stay_once(spark, scratch):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, two), (1, one), (7, three)]
 
 
+def test_texts_of_kept_documents_are_not_shuffled(spark, scratch):
+    texts = [" ".join(f"t{i // 2 if i < 20 else i}w{j}" for j in range(30)) for i in range(300)]
+    docs = stage(spark.createDataFrame(list(enumerate(texts))[::-1], "doc_id bigint, text string").coalesce(1))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = [r.doc_id for r in corpus_pipeline.one_per_group(spark, docs, scratch).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert kept == [i for i in reversed(range(300)) if i >= 20 or i % 2 == 0]  # still in stored order
+
+
 def test_packing_keeps_large_keys_beside_null_ones(spark):
     large = 2 ** 62 + 1
     pieces = stage(spark.createDataFrame([(large, 5), (None, 7)], "doc_id bigint, length int").coalesce(1))
